@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedstar import datasets as ds
 from feedstar.functions.parse import display_label, grouped_megawatts, parse_period, row_json
+from feedstar.operators.joins import join_small
 from feedstar.operators.ordering import check_page_args, number_rows, page_rows
 from feedstar.plans.gold import (
     DIMENSION_ORDER,
@@ -172,3 +173,104 @@ def plant_outage_history(spark: SparkSession, folder: str, facility_id: str) ->
 def hot_plant_outage_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of plant '46', the plant with the most rows in the feeds."""
     return plant_outage_history(spark, folder, "46")
+
+
+# --- the whole request log in one batch ----------------------------------------
+
+def _relative(numbered: DataFrame, group: list[str], source: str, name: str) -> DataFrame:
+    """Number rows within ``group`` from a numbering ``source`` that sorts groups contiguously."""
+    starts = numbered.groupBy(*group).agg(F.min(source).alias("_start"))
+    return join_small(numbered, starts, group).withColumn(
+        name, (F.col(source) - F.col("_start") + 1).cast("int")).drop("_start")
+
+
+def _views(rows: DataFrame, order: list[Column], by_plant_order: list[Column] | None,
+           has_period: bool, has_facility: bool) -> dict[str, DataFrame]:
+    """Numbered views of one gold table, one per filter kind.
+
+    'all' numbers the whole table in the query order; 'period' numbers each
+    day's rows, which that same order keeps together.  'facility' and 'both'
+    come from a second numbering that sorts by plant first.
+    """
+    views = {}
+    first = number_rows(rows, order, "_n")
+    views["all"] = first.withColumn("rn", F.col("_n"))
+    if has_period:
+        views["period"] = _relative(first, ["period"], "_n", "rn")
+    if has_facility:
+        second = number_rows(rows, by_plant_order, "_m")
+        views["facility"] = _relative(second, ["facility_id"], "_m", "rn")
+        if has_period:
+            views["both"] = _relative(second, ["facility_id", "period"], "_m", "rn")
+    return views
+
+
+_KIND_KEYS = {"all": [], "period": ["period"], "facility": ["facility_id"], "both": ["facility_id", "period"]}
+_OUT = ["request_id", "row_no", "period", "plant_name", "generator", "outage", "facility_id"]
+_OUT_TYPES = {"period": "date", "plant_name": "string", "generator": "string", "outage": "double",
+              "facility_id": "string"}
+#: Columns each dataset returns; the others are NULL in a batch answer.
+_RETURNS = {
+    ds.FACILITY: ["period", "plant_name", "outage"],
+    ds.GENERATOR: ["period", "plant_name", "generator", "outage"],
+    ds.NATIONAL: ["period", "outage"],
+    ds.DIMENSION: ["facility_id", "plant_name"],
+}
+
+
+def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
+    """Answer every valid request: its filtered, ordered page of rows.
+
+    Each request asks for row numbers offset+1 .. offset+limit (at most 1000)
+    of one numbered view; the answer is an equi-join of those wanted numbers
+    with the view on (filter values, row number).  The view side is cut to the
+    deepest row any request wants, then joined with a size check (broadcast,
+    or salted so that a popular page does not land in a single task).
+    """
+    verdicts = request_verdicts(requests).where("valid").select("request_id")
+    has_period = F.col("period").isNotNull() & (F.col("period") != "")
+    has_facility = (F.col("facility_id").isNotNull() & (F.col("facility_id") != "")
+                    & (F.col("facility_id") != ds.ALL_FACILITIES))
+    kind = (F.when(has_period & has_facility, "both").when(has_period, "period")
+            .when(has_facility, "facility").otherwise("all"))
+    lim = F.coalesce(F.col("page_limit"), F.lit(ds.DEFAULT_LIMIT))
+    off = F.coalesce(F.col("page_offset"), F.lit(0)).cast("long")
+    wanted = (requests.join(verdicts, "request_id", "left_semi")
+              .select("request_id", "dataset", kind.alias("kind"),
+                      F.when(has_period, parse_period("period")).alias("period"),
+                      F.when(has_facility, F.col("facility_id")).alias("facility_id"),
+                      off.alias("off"), lim.alias("lim"))
+              .select("*", F.explode(F.sequence(F.col("off") + 1, F.col("off") + F.col("lim"))).alias("rn"))
+              .select("request_id", "dataset", "kind", "period", "facility_id",
+                      F.col("rn").cast("int").alias("rn"), (F.col("rn") - F.col("off")).cast("int").alias("row_no")))
+
+    tables = {
+        ds.FACILITY: (gold.facility_rows(), FACILITY_ORDER,
+                      [F.col("facility_id").asc(), F.col("period").desc()], True, True),
+        ds.GENERATOR: (gold.generator_rows(), GENERATOR_ORDER,
+                       [F.col("facility_id").asc(), F.col("period").desc(), F.col("generator").asc()], True, True),
+        ds.NATIONAL: (gold.national_fact(), NATIONAL_ORDER, None, True, False),
+        ds.DIMENSION: (gold.dimension, DIMENSION_ORDER, [F.col("facility_id").asc()], False, True),
+    }
+    answers = None
+    for dataset, (rows, order, by_plant, has_p, has_f) in tables.items():
+        mine = wanted.where(F.col("dataset") == dataset)
+        for kind_name, view in _views(rows, order, by_plant, has_p, has_f).items():
+            keys = _KIND_KEYS[kind_name]
+            asks = mine.where(F.col("kind") == kind_name).select("request_id", "row_no", "rn", *keys)
+            deepest = asks.select(F.max("rn")).scalar()
+            returned = _RETURNS[dataset]
+            payload = view.where(F.col("rn") <= deepest).select(
+                "rn", *keys, *[F.col(c).alias(f"_v_{c}") for c in returned])
+            hit = join_small(asks, payload, ["rn", *keys])
+            out = hit.select("request_id", "row_no", *[
+                (F.col(f"_v_{c}") if c in returned else F.lit(None)).cast(t).alias(c)
+                for c, t in _OUT_TYPES.items()])
+            answers = out if answers is None else answers.unionByName(out)
+    return answers.select("request_id", F.col("row_no").cast("int").alias("row_no"), *_OUT_TYPES)
+
+
+def answer_data_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the whole logged request table in one batch."""
+    g = Gold(spark, folder)
+    return answer_requests(landed.data_requests(spark, folder), g)

@@ -70,3 +70,39 @@ PLANT_46_HISTORY = f"""
 SELECT CAST(row_number() OVER (ORDER BY period DESC) AS INTEGER) AS row_no, period, plant_name, outage
 FROM ({FACILITY_ROWS}) WHERE facility_id = '46'
 """
+
+_REQUESTS = f"""
+SELECT q.request_id, q.dataset,
+       CASE WHEN q.period IS NOT NULL AND q.period <> '' THEN {period('q.period')} END AS day,
+       CASE WHEN q.facility_id IS NOT NULL AND q.facility_id <> '' AND q.facility_id <> 'facility-nuclear-outages'
+            THEN q.facility_id END AS fac,
+       coalesce(q.page_offset, 0) AS off, coalesce(q.page_limit, 100) AS lim
+FROM data_requests q JOIN ({REQUEST_VERDICTS}) v USING (request_id) WHERE v.valid
+"""
+
+
+def _answers(dataset: str, rows: str, order: str, cols: dict, day_col: str | None, fac_col: str | None) -> str:
+    day = f"(r.day IS NULL OR f.{day_col} = r.day)" if day_col else "true"
+    fac = f"(r.fac IS NULL OR f.{fac_col} = r.fac)" if fac_col else "true"
+    sel = ", ".join(f"{cols.get(c, 'NULL')}::{t} AS {c}" for c, t in
+                    [("period", "DATE"), ("plant_name", "VARCHAR"), ("generator", "VARCHAR"),
+                     ("outage", "DOUBLE"), ("facility_id", "VARCHAR")])
+    return f"""
+SELECT request_id, CAST(rn - off AS INTEGER) AS row_no, {sel} FROM (
+  SELECT r.request_id, r.off, r.lim, f.*, row_number() OVER (PARTITION BY r.request_id ORDER BY {order}) AS rn
+  FROM ({_REQUESTS}) r JOIN ({rows}) f ON r.dataset = '{dataset}' AND {day} AND {fac})
+WHERE rn > off AND rn <= off + lim
+"""
+
+
+ANSWERED_REQUESTS = " UNION ALL ".join([
+    _answers("facility-nuclear-outages", FACILITY_ROWS, "f.period DESC, f.facility_id",
+             {"period": "period", "plant_name": "plant_name", "outage": "outage"}, "period", "facility_id"),
+    _answers("generator-nuclear-outages", GENERATOR_ROWS, "f.period DESC, f.facility_id, f.generator",
+             {"period": "period", "plant_name": "plant_name", "generator": "generator", "outage": "outage"},
+             "period", "facility_id"),
+    _answers("us-nuclear-outages", NATIONAL_ROWS, "f.period DESC", {"period": "period", "outage": "outage"},
+             "period", None),
+    _answers("dim_facilities", UPSERTED_PLANTS, "f.facility_id",
+             {"plant_name": "plant_name", "facility_id": "facility_id"}, None, "facility_id"),
+])
