@@ -74,7 +74,18 @@ class Gold:
         return self.with_names(self.generator_fact())
 
 
-FACILITY_ORDER = [F.col("period").desc(), F.col("facility_id").asc()]
-GENERATOR_ORDER = [F.col("period").desc(), F.col("facility_id").asc(), F.col("generator").asc()]
-NATIONAL_ORDER = [F.col("period").desc()]
-DIMENSION_ORDER = [F.col("facility_id").asc()]
+def facility_order() -> list:
+    """Newest first, then plant id (binary order): a total order of the facility fact."""
+    return [F.col("period").desc(), F.col("facility_id").asc()]
+
+
+def generator_order() -> list:
+    return [F.col("period").desc(), F.col("facility_id").asc(), F.col("generator").asc()]
+
+
+def national_order() -> list:
+    return [F.col("period").desc()]
+
+
+def dimension_order() -> list:
+    return [F.col("facility_id").asc()]

@@ -19,13 +19,7 @@ from feedstar import datasets as ds
 from feedstar.functions.parse import display_label, grouped_megawatts, parse_period, row_json
 from feedstar.operators.joins import join_small
 from feedstar.operators.ordering import check_page_args, number_rows, page_rows
-from feedstar.plans.gold import (
-    DIMENSION_ORDER,
-    FACILITY_ORDER,
-    GENERATOR_ORDER,
-    NATIONAL_ORDER,
-    Gold,
-)
+from feedstar.plans.gold import Gold, dimension_order, facility_order, generator_order, national_order
 from feedstar.sources import landed
 
 VALID_DATASETS = (ds.FACILITY, ds.GENERATOR, ds.NATIONAL, ds.DIMENSION)
@@ -103,13 +97,13 @@ def get_data(spark: SparkSession, folder: str, dataset: str = ds.FACILITY, limit
     limit, offset, day, fac = check_request(dataset, limit, offset, period, facility_id)
     g = gold or Gold(spark, folder)
     if dataset == ds.FACILITY:
-        rows, order, cols = g.facility_rows(), FACILITY_ORDER, ["period", "plant_name", "outage"]
+        rows, order, cols = g.facility_rows(), facility_order(), ["period", "plant_name", "outage"]
     elif dataset == ds.GENERATOR:
-        rows, order, cols = g.generator_rows(), GENERATOR_ORDER, ["period", "plant_name", "generator", "outage"]
+        rows, order, cols = g.generator_rows(), generator_order(), ["period", "plant_name", "generator", "outage"]
     elif dataset == ds.NATIONAL:
-        rows, order, cols = g.national_fact(), NATIONAL_ORDER, ["period", "outage"]
+        rows, order, cols = g.national_fact(), national_order(), ["period", "outage"]
     else:
-        rows, order, cols = g.dimension, DIMENSION_ORDER, ["facility_id", "plant_name"]
+        rows, order, cols = g.dimension, dimension_order(), ["facility_id", "plant_name"]
     page = page_rows(_filtered(rows, day, fac), order, limit, offset)
     return page.select("row_no", *cols)
 
@@ -245,12 +239,12 @@ def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
                       F.col("rn").cast("int").alias("rn"), (F.col("rn") - F.col("off")).cast("int").alias("row_no")))
 
     tables = {
-        ds.FACILITY: (gold.facility_rows(), FACILITY_ORDER,
+        ds.FACILITY: (gold.facility_rows(), facility_order(),
                       [F.col("facility_id").asc(), F.col("period").desc()], True, True),
-        ds.GENERATOR: (gold.generator_rows(), GENERATOR_ORDER,
+        ds.GENERATOR: (gold.generator_rows(), generator_order(),
                        [F.col("facility_id").asc(), F.col("period").desc(), F.col("generator").asc()], True, True),
-        ds.NATIONAL: (gold.national_fact(), NATIONAL_ORDER, None, True, False),
-        ds.DIMENSION: (gold.dimension, DIMENSION_ORDER, [F.col("facility_id").asc()], False, True),
+        ds.NATIONAL: (gold.national_fact(), national_order(), None, True, False),
+        ds.DIMENSION: (gold.dimension, dimension_order(), [F.col("facility_id").asc()], False, True),
     }
     answers = None
     for dataset, (rows, order, by_plant, has_p, has_f) in tables.items():

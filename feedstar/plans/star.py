@@ -14,7 +14,6 @@ from feedstar.functions.parse import parse_outage, parse_period
 from feedstar.operators import checks, dimension, facts
 from feedstar.plans.gold import Gold
 
-_NULL_STR = F.lit(None).cast("string")
 
 
 # --- dimension -------------------------------------------------------------
@@ -62,11 +61,12 @@ def build_national_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def _unified(df: DataFrame, dataset: str, extra: list = ()) -> DataFrame:
     cols = {c: F.col(c) for c in df.columns}
+    null_text = F.lit(None).cast("string")
     return df.select(
         F.lit(dataset).alias("dataset"),
         F.col("period"),
-        cols.get("facility_id", _NULL_STR).alias("facility_id"),
-        cols.get("generator", _NULL_STR).alias("generator"),
+        cols.get("facility_id", null_text).alias("facility_id"),
+        cols.get("generator", null_text).alias("generator"),
         *extra)
 
 
