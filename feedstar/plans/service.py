@@ -171,35 +171,6 @@ def hot_plant_outage_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the whole request log in one batch ----------------------------------------
 
-def _relative(numbered: DataFrame, group: list[str], source: str, name: str) -> DataFrame:
-    """Number rows within ``group`` from a numbering ``source`` that sorts groups contiguously."""
-    starts = numbered.groupBy(*group).agg(F.min(source).alias("_start"))
-    return join_small(numbered, starts, group).withColumn(
-        name, (F.col(source) - F.col("_start") + 1).cast("int")).drop("_start")
-
-
-def _views(rows: DataFrame, order: list[Column], by_plant_order: list[Column] | None,
-           has_period: bool, has_facility: bool) -> dict[str, DataFrame]:
-    """Numbered views of one gold table, one per filter kind.
-
-    'all' numbers the whole table in the query order; 'period' numbers each
-    day's rows, which that same order keeps together.  'facility' and 'both'
-    come from a second numbering that sorts by plant first.
-    """
-    views = {}
-    first = number_rows(rows, order, "_n")
-    views["all"] = first.withColumn("rn", F.col("_n"))
-    if has_period:
-        views["period"] = _relative(first, ["period"], "_n", "rn")
-    if has_facility:
-        second = number_rows(rows, by_plant_order, "_m")
-        views["facility"] = _relative(second, ["facility_id"], "_m", "rn")
-        if has_period:
-            views["both"] = _relative(second, ["facility_id", "period"], "_m", "rn")
-    return views
-
-
-_KIND_KEYS = {"all": [], "period": ["period"], "facility": ["facility_id"], "both": ["facility_id", "period"]}
 _OUT = ["request_id", "row_no", "period", "plant_name", "generator", "outage", "facility_id"]
 _OUT_TYPES = {"period": "date", "plant_name": "string", "generator": "string", "outage": "double",
               "facility_id": "string"}
@@ -210,16 +181,97 @@ _RETURNS = {
     ds.NATIONAL: ["period", "outage"],
     ds.DIMENSION: ["facility_id", "plant_name"],
 }
+# Stand-ins for "no filter" in join keys; a request kind fixes which keys are real.
+_NO_DAY = "0001-01-01"
+_NO_PLANT = "\u0000"
+
+
+def _sort_view(view: int, rows: DataFrame, dataset: str, by_plant: bool) -> DataFrame:
+    """Rows of one view with shared sort columns (s1, l1, s2, s3) encoding its order.
+
+    Query order is newest day first, then plant id, then unit; the by-plant
+    order puts the plant id first.  Days sort descending through their negated
+    day number, so every view sorts ascending on the same columns.
+    """
+    cols = {c: F.col(c) for c in rows.columns}
+    null_s = F.lit(None).cast("string")
+    day = -F.datediff(cols.get("period", F.lit(None).cast("date")), F.lit("1970-01-01").cast("date"))
+    fac = cols.get("facility_id", null_s)
+    gen = cols.get("generator", null_s)
+    if dataset == ds.DIMENSION:
+        s1, l1, s2, s3 = fac, F.lit(0), null_s, null_s
+    elif by_plant:
+        s1, l1, s2, s3 = fac, day, gen, null_s
+    else:
+        s1, l1, s2, s3 = null_s, day, fac, gen
+    return rows.select(
+        F.lit(view).alias("view"), F.lit(dataset).alias("dataset"), s1.alias("s1"), l1.cast("long").alias("l1"),
+        s2.alias("s2"), s3.alias("s3"),
+        *[cols.get(c, F.lit(None)).cast(t).alias(c) for c, t in _OUT_TYPES.items()])
+
+
+def _starts(numbered: DataFrame, views: list[int], keys: list[str], name: str) -> DataFrame:
+    """Per (view, keys) group, the first global row number."""
+    return (numbered.where(F.col("view").isin(*views)).groupBy("view", *keys)
+            .agg(F.min("_n").alias(name)))
+
+
+def numbered_views(gold: Gold) -> DataFrame:
+    """Every row of every gold table, numbered for each filter kind it can serve.
+
+    One distributed sort numbers all views at once; a kind's row number is the
+    global number minus the first number of its group (the whole view, a day,
+    a plant, or a plant's day).  Returns dataset, kind, rn, key_day, key_plant
+    and the output columns.
+    """
+    # Each fact feeds two views and the sort reads its input twice (range
+    # sampling, then the shuffle): cut the lineage once so feeds are read once.
+    facility = gold.facility_rows().checkpoint(eager=True)
+    generator = gold.generator_rows().checkpoint(eager=True)
+    parts = [
+        (0, facility, ds.FACILITY, False), (1, facility, ds.FACILITY, True),
+        (2, generator, ds.GENERATOR, False), (3, generator, ds.GENERATOR, True),
+        (4, gold.national_fact(), ds.NATIONAL, False), (5, gold.dimension, ds.DIMENSION, False),
+    ]
+    allv = None
+    for view, rows, dataset, by_plant in parts:
+        one = _sort_view(view, rows, dataset, by_plant)
+        allv = one if allv is None else allv.unionByName(one)
+    numbered = number_rows(allv, [F.col(c).asc() for c in ("view", "s1", "l1", "s2", "s3")], "_n")
+    view_start = _starts(numbered, [0, 1, 2, 3, 4, 5], [], "_v")
+    day_start = _starts(numbered, [0, 2, 4], ["period"], "_d")
+    plant_start = _starts(numbered, [1, 3, 5], ["facility_id"], "_p")
+    both_start = _starts(numbered, [1, 3], ["facility_id", "period"], "_b")
+    with_starts = join_small(numbered, view_start, ["view"])
+    with_starts = join_small(with_starts, day_start, ["view", "period"], "left")
+    with_starts = join_small(with_starts, plant_start, ["view", "facility_id"], "left")
+    with_starts = join_small(with_starts, both_start, ["view", "facility_id", "period"], "left")
+    no_day, no_plant = F.lit(_NO_DAY).cast("date"), F.lit(_NO_PLANT)
+
+    def kind(name, start, day, plant):
+        rn = (F.col("_n") - F.col(start) + 1).cast("int")
+        return F.struct(F.lit(name).alias("kind"), rn.alias("rn"), day.alias("key_day"), plant.alias("key_plant"))
+
+    # Each row serves up to two kinds; one pass emits a row per kind it serves.
+    kinds = F.array(kind("all", "_v", no_day, no_plant),
+                    kind("period", "_d", F.col("period"), no_plant),
+                    kind("facility", "_p", no_day, F.col("facility_id")),
+                    kind("both", "_b", F.col("period"), F.col("facility_id")))
+    served = with_starts.select("dataset", *_OUT_TYPES, F.explode(
+        F.filter(kinds, lambda k: k["rn"].isNotNull() & ~((k["kind"] == "all") & F.col("view").isin(1, 3))))
+        .alias("k"))
+    return served.select("dataset", "k.kind", "k.rn", "k.key_day", "k.key_plant", *_OUT_TYPES)
 
 
 def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     """Answer every valid request: its filtered, ordered page of rows.
 
     Each request asks for row numbers offset+1 .. offset+limit (at most 1000)
-    of one numbered view; the answer is an equi-join of those wanted numbers
-    with the view on (filter values, row number).  The view side is cut to the
-    deepest row any request wants, then joined with a size check (broadcast,
-    or salted so that a popular page does not land in a single task).
+    of one numbered view; the answer is one equi-join of those wanted numbers
+    with the views on (dataset, filter kind, day, plant, row number).  The
+    view side is first cut to the deepest row any request of that kind wants,
+    then joined with a size check (broadcast, or salted so that a popular page
+    does not land in a single task).
     """
     verdicts = request_verdicts(requests).where("valid").select("request_id")
     has_period = F.col("period").isNotNull() & (F.col("period") != "")
@@ -231,37 +283,26 @@ def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     off = F.coalesce(F.col("page_offset"), F.lit(0)).cast("long")
     wanted = (requests.join(verdicts, "request_id", "left_semi")
               .select("request_id", "dataset", kind.alias("kind"),
-                      F.when(has_period, parse_period("period")).alias("period"),
-                      F.when(has_facility, F.col("facility_id")).alias("facility_id"),
+                      F.coalesce(F.when(has_period, parse_period("period")), F.lit(_NO_DAY).cast("date"))
+                      .alias("key_day"),
+                      F.coalesce(F.when(has_facility, F.col("facility_id")), F.lit(_NO_PLANT)).alias("key_plant"),
                       off.alias("off"), lim.alias("lim"))
-              .select("*", F.explode(F.sequence(F.col("off") + 1, F.col("off") + F.col("lim"))).alias("rn"))
-              .select("request_id", "dataset", "kind", "period", "facility_id",
-                      F.col("rn").cast("int").alias("rn"), (F.col("rn") - F.col("off")).cast("int").alias("row_no")))
-
-    tables = {
-        ds.FACILITY: (gold.facility_rows(), facility_order(),
-                      [F.col("facility_id").asc(), F.col("period").desc()], True, True),
-        ds.GENERATOR: (gold.generator_rows(), generator_order(),
-                       [F.col("facility_id").asc(), F.col("period").desc(), F.col("generator").asc()], True, True),
-        ds.NATIONAL: (gold.national_fact(), national_order(), None, True, False),
-        ds.DIMENSION: (gold.dimension, dimension_order(), [F.col("facility_id").asc()], False, True),
-    }
-    answers = None
-    for dataset, (rows, order, by_plant, has_p, has_f) in tables.items():
-        mine = wanted.where(F.col("dataset") == dataset)
-        for kind_name, view in _views(rows, order, by_plant, has_p, has_f).items():
-            keys = _KIND_KEYS[kind_name]
-            asks = mine.where(F.col("kind") == kind_name).select("request_id", "row_no", "rn", *keys)
-            deepest = asks.select(F.max("rn")).scalar()
-            returned = _RETURNS[dataset]
-            payload = view.where(F.col("rn") <= deepest).select(
-                "rn", *keys, *[F.col(c).alias(f"_v_{c}") for c in returned])
-            hit = join_small(asks, payload, ["rn", *keys])
-            out = hit.select("request_id", "row_no", *[
-                (F.col(f"_v_{c}") if c in returned else F.lit(None)).cast(t).alias(c)
-                for c, t in _OUT_TYPES.items()])
-            answers = out if answers is None else answers.unionByName(out)
-    return answers.select("request_id", F.col("row_no").cast("int").alias("row_no"), *_OUT_TYPES)
+              .select("*", F.explode(F.sequence(F.col("off") + 1, F.col("off") + F.col("lim"))).alias("_rn"))
+              .select("request_id", "dataset", "kind", "key_day", "key_plant",
+                      F.col("_rn").cast("int").alias("rn"), (F.col("_rn") - F.col("off")).cast("int").alias("row_no")))
+    keys = ["dataset", "kind", "key_day", "key_plant", "rn"]
+    # At most 16 (dataset, kind) pairs: a bounded table.
+    deepest = wanted.groupBy("dataset", "kind").agg(F.max("rn").alias("_deepest"))
+    views = numbered_views(gold)
+    payload = (views.join(F.broadcast(deepest), ["dataset", "kind"])
+               .where(F.col("rn") <= F.col("_deepest")).drop("_deepest"))
+    hit = join_small(wanted, payload, keys)
+    returned = F.create_map(*[x for d, cols in _RETURNS.items() for x in (F.lit(d), F.array(*map(F.lit, cols)))])
+    out = []
+    for c, t in _OUT_TYPES.items():
+        shown = F.array_contains(returned[F.col("dataset")], F.lit(c))
+        out.append(F.when(shown, F.col(c)).cast(t).alias(c))
+    return hit.select("request_id", F.col("row_no").cast("int").alias("row_no"), *out)
 
 
 def answer_data_requests(spark: SparkSession, folder: str) -> DataFrame:
