@@ -337,11 +337,14 @@ def refresh_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame
         return spark.createDataFrame([(dataset, False, 0, 0, 0)], schema)
     r = Refresh.from_folder(spark, folder, datasets=(dataset,))
     r.run()
-    # Both counts are one-row aggregates over a union: no join is needed.
-    runs = r.verdicts.select(F.lit(1).alias("run"), (F.col("outcome") == PUBLISHED).cast("int").alias("pub"),
-                             F.lit(0).alias("row"))
+    # Runs are the dataset's run ids in the page table; the three counts are
+    # one-row aggregates over a union, so no join is needed.
+    runs = (r.pages.where(F.col("dataset") == dataset).select("run_id").distinct()
+            .select(F.lit(1).alias("run"), F.lit(0).alias("pub"), F.lit(0).alias("row")))
+    published = r.verdicts.where(F.col("outcome") == PUBLISHED).select(
+        F.lit(0).alias("run"), F.lit(1).alias("pub"), F.lit(0).alias("row"))
     rows = r.fact(dataset).select(F.lit(0).alias("run"), F.lit(0).alias("pub"), F.lit(1).alias("row"))
-    return runs.unionByName(rows).agg(
+    return runs.unionByName(published).unionByName(rows).agg(
         F.lit(dataset).alias("dataset"), F.lit(True).alias("known"),
         F.coalesce(F.sum("run"), F.lit(0)).cast("long").alias("runs"),
         F.coalesce(F.sum("pub"), F.lit(0)).cast("long").alias("published"),

@@ -95,3 +95,13 @@ SELECT r.dataset, r.run_id, r.page, r.pos, r.period, r.facility, r.facility_name
        r.outage_value AS outage, r.outage_units
 FROM ({KEPT_RECORDS}) r JOIN g USING (run_id)
 """
+
+REFRESH_OUTCOMES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, true AS known,
+               (SELECT count(DISTINCT run_id) FROM feed_pages WHERE dataset = '{name}') AS runs,
+               (SELECT count(*) FROM ({RUN_VERDICTS}) WHERE dataset = '{name}' AND outcome = 'published') AS published,
+               (SELECT count(*) FROM ({fact})) AS fact_rows"""
+    for name, fact in [("facility-nuclear-outages", PUBLISHED_FACILITY_FACT),
+                       ("generator-nuclear-outages", PUBLISHED_GENERATOR_FACT),
+                       ("us-nuclear-outages", PUBLISHED_NATIONAL_FACT)]
+) + " UNION ALL SELECT 'invalid-set', false, 0, 0, 0"

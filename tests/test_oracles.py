@@ -62,6 +62,7 @@ CASES = [
     (refresh.refresh_run_log, refresh_sql.RUN_LOG),
     (refresh.resume_interrupted_refresh, refresh_sql.REFRESHED_PLANTS),
     (refresh.write_silver_snapshots, refresh_sql.LATEST_GATED_SNAPSHOTS),
+    (refresh.refresh_every_dataset, refresh_sql.REFRESH_OUTCOMES),
     (loading.load_star_schema, loading_sql.LOAD_REPORT),
     (loading.write_feed_snapshot, loading_sql.FEED_SNAPSHOTS),
 ]
