@@ -89,3 +89,37 @@ def national_order() -> list:
 
 def dimension_order() -> list:
     return [F.col("facility_id").asc()]
+
+
+class PublishedGold(Gold):
+    """Gold read from the tables a star-schema load published, not rebuilt from feeds.
+
+    This is how the query service runs in production: the load job publishes
+    the dimension and the facts (sorted by day inside each file, so day filters
+    skip row groups), and queries read the committed versions.
+    """
+
+    def __init__(self, spark: SparkSession, tables: dict[str, str]):
+        super().__init__(spark, "")
+        self.tables = tables
+
+    def _table(self, name: str) -> DataFrame:
+        path = self.tables.get(name)
+        if path is None:
+            raise ValueError(f"no published version of {name}")
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return self._table("dim_facilities")
+
+    def facility_fact(self) -> DataFrame:
+        return facts.without_null_keys(self._table("fact_facility_outages"), ["period", "facility_id"])
+
+    def generator_fact(self) -> DataFrame:
+        return facts.without_null_keys(self._table("fact_generator_outages"),
+                                       ["period", "facility_id", "generator"])
+
+    def national_fact(self) -> DataFrame:
+        return facts.keep_greatest(self._table("fact_us_outages").where(F.col("period").isNotNull()),
+                                   ["period"])

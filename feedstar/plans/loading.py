@@ -18,7 +18,7 @@ from feedstar.functions.parse import parse_outage
 from feedstar.operators import dimension, facts
 from feedstar.operators.checks import repeated_keys
 from feedstar.operators.joins import join_small
-from feedstar.plans.gold import Gold
+from feedstar.plans.gold import Gold, PublishedGold
 from feedstar.session import new_work_dir
 from feedstar.sinks.publish import TableStore
 
@@ -99,11 +99,21 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
                   "national": (ds.NATIONAL, facts.national_fact(g.national_feed))}
     for short, (dataset, fact) in candidates.items():
         if verdicts.get(short):
-            tables[ds.spec(dataset).fact_table] = store.publish(ds.spec(dataset).fact_table, fact, seq)
+            # Sorting by day inside each file lets day filters skip row groups.
+            tables[ds.spec(dataset).fact_table] = store.publish(
+                ds.spec(dataset).fact_table, fact.sortWithinPartitions("period"), seq)
     store.write_json("_commit.json", {"seq": seq, "tables": tables})
     return report, store
 
 
+def published_gold(store: TableStore) -> PublishedGold:
+    """The gold tables of the last committed star-schema load."""
+    state = store.read_json("_commit.json")
+    if state is None:
+        raise ValueError(f"nothing has been published under {store.root}")
+    return PublishedGold(store.spark, state["tables"])
+
+
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed feed into the star schema; report each load's verdict."""
     report, _ = load_star(spark, folder)

@@ -82,3 +82,25 @@ def test_plant_filter_reaches_the_scan(spark, small):
 def test_fact_scan_reads_only_needed_columns(spark, small):
     plan = _plan(Gold(spark, small).facility_fact())
     assert "ReadSchema: struct<period:string,facility:string,outage:string>" in plan
+
+
+def test_queries_over_published_gold_match_queries_over_feeds(spark, odd):
+    from feedstar.operators import facts
+    from feedstar.plans.gold import PublishedGold
+    from feedstar.session import new_work_dir
+    from feedstar.sinks.publish import TableStore
+
+    fresh = Gold(spark, odd)
+    store = TableStore(spark, new_work_dir(spark, "published-gold"))
+    tables = {
+        "dim_facilities": store.publish("dim_facilities", fresh.dimension),
+        "fact_facility_outages": store.publish("fact_facility_outages", facts.facility_fact(fresh.facility_feed)),
+        "fact_generator_outages": store.publish("fact_generator_outages",
+                                                facts.generator_fact(fresh.generator_feed)),
+        "fact_us_outages": store.publish("fact_us_outages", facts.national_fact(fresh.national_feed)),
+    }
+    pub = PublishedGold(spark, tables)
+    for dataset in (ds.FACILITY, ds.GENERATOR, ds.NATIONAL, ds.DIMENSION):
+        a = service.get_data(spark, odd, dataset, limit=500, offset=7, gold=pub).collect()
+        b = service.get_data(spark, odd, dataset, limit=500, offset=7, gold=fresh).collect()
+        assert a == b and len(a) > 0 or dataset == ds.DIMENSION
