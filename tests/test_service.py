@@ -103,4 +103,5 @@ def test_queries_over_published_gold_match_queries_over_feeds(spark, odd):
     for dataset in (ds.FACILITY, ds.GENERATOR, ds.NATIONAL, ds.DIMENSION):
         a = service.get_data(spark, odd, dataset, limit=500, offset=7, gold=pub).collect()
         b = service.get_data(spark, odd, dataset, limit=500, offset=7, gold=fresh).collect()
-        assert a == b and len(a) > 0 or dataset == ds.DIMENSION
+        assert a == b
+        assert len(a) > 0
