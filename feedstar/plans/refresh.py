@@ -34,7 +34,7 @@ from feedstar.operators import runs as R
 from feedstar.operators.joins import join_small
 from feedstar.plans.pages import PageSet
 from feedstar.session import new_work_dir
-from feedstar.sinks.publish import TableStore
+from feedstar.sinks.publish import TableStore, exists
 from feedstar.sources import landed
 
 KNOWN = (ds.FACILITY, ds.GENERATOR, ds.NATIONAL)
@@ -121,16 +121,29 @@ class Refresh:
         runs = self.pages.where(F.col("dataset").isin(*self.datasets)).select("run_id").distinct()
         return PageSet(self.spark, self.pages.join(runs, "run_id", "left_semi"))
 
+    def _saved(self, name: str, build) -> DataFrame:
+        """A table saved once under the refresh root and reused by every restart.
+
+        A restart therefore works from exactly the records and verdicts the
+        interrupted run used, and does not parse the pages again.
+        """
+        tag = "-".join(sorted(ds.spec(d).short for d in self.datasets))
+        path = f"{self.root}/_saved/{tag}/{name}"
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def records(self) -> DataFrame:
-        """Typed records of kept pages, written once and read back."""
-        path = new_work_dir(self.spark, "run-records")
-        self.page_set.run_records().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Typed records of kept pages, saved once and read back."""
+        return self._saved("records", self.page_set.run_records)
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per run: status, outcome, counts, accepted and its replay order."""
+        """One row per run: status, outcome, counts, accepted and its replay order (saved once)."""
+        return self._saved("verdicts", self._judge_runs)
+
+    def _judge_runs(self) -> DataFrame:
         first = self.pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetched"))
         runs = self.page_set.runs.where(F.col("dataset").isin(*self.datasets)).join(first, "run_id")
         checks = run_checks(self.records)
@@ -148,7 +161,7 @@ class Refresh:
                    .when(~clean, F.lit(REJECTED))
                    .otherwise(F.lit(PUBLISHED)))
         return v.select("*", gated.alias("gated"), outcome.alias("outcome"),
-                        (outcome == PUBLISHED).alias("accepted")).checkpoint(eager=True)
+                        (outcome == PUBLISHED).alias("accepted"))
 
     def run_log(self) -> DataFrame:
         return self.verdicts.select("run_id", "dataset", "status", "outcome", "records", "null_keys",
@@ -293,14 +306,21 @@ def refresh_plant_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    """What the replay does with every run: published, rejected, empty, partial or aborted."""
+    """What the replay does with every run: published, rejected, empty, partial or aborted.
+
+    Runs of a dataset outside the three known ones are reported as
+    unknown_dataset with their fetch status, and nothing of theirs is loaded.
+    """
     pages = landed.feed_pages(spark, folder)
     known = Refresh(spark, pages, landed.published_plants(spark, folder)).run_log()
-    unknown = (pages.where(~F.col("dataset").isin(*KNOWN) | F.col("dataset").isNull())
-               .groupBy("run_id").agg(F.max("dataset").alias("dataset"))
-               .select("run_id", "dataset", F.lit(None).cast("string").alias("status"),
-                       F.lit(UNKNOWN).alias("outcome"), F.lit(0).cast("long").alias("records"),
-                       F.lit(0).cast("long").alias("null_keys"), F.lit(0).cast("long").alias("repeated_keys")))
+    unknown_runs = (pages.where(~F.col("dataset").isin(*KNOWN) | F.col("dataset").isNull())
+                    .select("run_id").distinct())
+    others = pages.join(unknown_runs, "run_id", "left_semi")
+    unknown = (PageSet(spark, others, stage=False).runs
+               .where(~F.col("dataset").isin(*KNOWN) | F.col("dataset").isNull())
+               .select("run_id", "dataset", "status", F.lit(UNKNOWN).alias("outcome"),
+                       F.col("records_kept").alias("records"), F.lit(0).cast("long").alias("null_keys"),
+                       F.lit(0).cast("long").alias("repeated_keys")))
     return known.unionByName(unknown)
 
 

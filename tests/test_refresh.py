@@ -82,3 +82,17 @@ def test_unknown_dataset_is_rejected_before_work(spark):
     from feedstar.plans.refresh import refresh_dataset
     row = refresh_dataset(spark, "/nonexistent-folder", "invalid-set").first()
     assert (row["known"], row["runs"], row["published"], row["fact_rows"]) == (False, 0, 0, 0)
+
+
+def test_unknown_dataset_runs_are_logged_not_loaded(spark, tmp_path):
+    from feedstar.plans.refresh import refresh_run_log
+
+    good = [rec("1", "2026-03-01", "10")]
+    rows = [run_page(40, 0, good), run_page(41, 1, good, dataset="solar-outages")]
+    pages, plants = make(spark, rows)
+    folder = str(tmp_path)
+    pages.write.parquet(f"{folder}/feed_pages.parquet")
+    plants.write.parquet(f"{folder}/published_plants.parquet")
+    log = {r["run_id"]: (r["dataset"], r["status"], r["outcome"], r["records"])
+           for r in refresh_run_log(spark, folder).collect()}
+    assert log == {40: (FAC, "ok", "published", 1), 41: ("solar-outages", "ok", "unknown_dataset", 1)}
