@@ -14,18 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.session import checkpoint_root
+from feedstar.session import materialize
 
 _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` (a total order over the rows)."""
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    located = (ordered
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))))
+    """Add ``name`` = 1, 2, ... following ``order`` (a total order over the rows).
+
+    The range-partitioned sort is written once with each row's partition and
+    position inside it, so later reads can be split any way; partition counts
+    (one row per partition) then give each partition its starting offset.
+    """
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)).alias("_local"))
+    located = materialize(ordered, "sorted")
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, numbered in a single window.
     starts = counts.select(

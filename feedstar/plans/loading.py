@@ -19,7 +19,7 @@ from feedstar.operators import dimension, facts
 from feedstar.operators.checks import repeated_keys
 from feedstar.operators.joins import join_small
 from feedstar.plans.gold import Gold, PublishedGold
-from feedstar.session import new_work_dir
+from feedstar.session import materialize, new_work_dir
 from feedstar.sinks.publish import TableStore
 
 #: Typed silver snapshot of a landed feed; one schema for all three datasets.
@@ -88,7 +88,7 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
     """Check, then publish: the dimension, then every accepted fact, under one commit."""
     g = Gold(spark, folder)
     store = TableStore(spark, root or new_work_dir(spark, "star"))
-    report = load_report(g).checkpoint(eager=True)
+    report = materialize(load_report(g), "load-report")
     verdicts = {r["dataset"]: r["accepted"] for r in report.select("dataset", "accepted").collect()}
     state = store.read_json("_commit.json") or {"seq": 0, "tables": {}}
     seq = state["seq"] + 1

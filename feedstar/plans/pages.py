@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedstar.functions.parse import parse_outage
 from feedstar.operators import runs as R
 from feedstar.operators.joins import join_small
-from feedstar.session import new_work_dir
+from feedstar.session import materialize, new_work_dir
 from feedstar.sources import landed
 from feedstar.sources.pages import parsed_pages
 
@@ -58,8 +58,8 @@ class PageSet:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """One row per run (small: a row per run, not per page), checkpointed."""
-        return self._cutoffs[0].checkpoint(eager=True)
+        """One row per run (a row per run, not per page), written once and read back."""
+        return materialize(self._cutoffs[0], "runs")
 
     def run_status(self) -> DataFrame:
         return self.runs.select("run_id", "dataset", "status", "stop_page", "pages_kept", "records_kept")

@@ -20,6 +20,7 @@ from feedstar.functions.parse import display_label, grouped_megawatts, parse_per
 from feedstar.operators.joins import join_small
 from feedstar.operators.ordering import check_page_args, number_rows, page_rows
 from feedstar.plans.gold import Gold, dimension_order, facility_order, generator_order, national_order
+from feedstar.session import materialize
 from feedstar.sources import landed
 
 VALID_DATASETS = (ds.FACILITY, ds.GENERATOR, ds.NATIONAL, ds.DIMENSION)
@@ -226,8 +227,8 @@ def numbered_views(gold: Gold) -> DataFrame:
     """
     # Each fact feeds two views and the sort reads its input twice (range
     # sampling, then the shuffle): cut the lineage once so feeds are read once.
-    facility = gold.facility_rows().checkpoint(eager=True)
-    generator = gold.generator_rows().checkpoint(eager=True)
+    facility = materialize(gold.facility_rows(), "facility-rows")
+    generator = materialize(gold.generator_rows(), "generator-rows")
     parts = [
         (0, facility, ds.FACILITY, False), (1, facility, ds.FACILITY, True),
         (2, generator, ds.GENERATOR, False), (3, generator, ds.GENERATOR, True),

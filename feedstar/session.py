@@ -38,3 +38,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but stores columnar,
+    compressed files, which are faster to write and read than serialised rows.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
