@@ -23,8 +23,8 @@ from feedstar.operators.ordering import running_sums
 #: Seed and rate of the validation sample: a tenth of a page, at least one record.
 SAMPLE_SEED = 42
 SAMPLE_RATE = 0.1
-#: Record count at which a capped refresh stops (whole pages).
-REFERENCE_CAP = 5000
+#: Record count at which a capped refresh stops, at whole pages (the service client's safety brake).
+SAFETY_CAP = 5000
 
 FORBIDDEN, REQUEST_ERROR, INVALID, EMPTY, DATA = "forbidden", "request_error", "invalid", "empty", "data"
 OK, PARTIAL, ABORTED = "ok", "partial", "aborted"

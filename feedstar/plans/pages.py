@@ -138,9 +138,9 @@ def page_progress_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("run_id", "page", "records", F.col("records_through").alias("collected"), "total")
 
 
-def extract_with_reference_cap(spark: SparkSession, folder: str) -> DataFrame:
+def extract_with_record_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Run cutoffs with the 5,000-record safety cap, cut at whole pages."""
-    return _pages(spark, folder, cap=R.REFERENCE_CAP, stage=False).runs.select(
+    return _pages(spark, folder, cap=R.SAFETY_CAP, stage=False).runs.select(
         "run_id", "status", "pages_kept", "records_kept")
 
 

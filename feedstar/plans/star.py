@@ -50,7 +50,7 @@ def build_generator_fact(spark: SparkSession, folder: str) -> DataFrame:
     return facts.generator_fact(Gold(spark, folder).generator_feed)
 
 
-def build_generator_fact_reference_key(spark: SparkSession, folder: str) -> DataFrame:
+def build_generator_fact_on_plant_day(spark: SparkSession, folder: str) -> DataFrame:
     """The generator fact on a (period, facility_id) key: one unit per plant and day."""
     return facts.generator_fact_one_unit(Gold(spark, folder).generator_feed)
 

@@ -26,7 +26,7 @@ CASES = [
     (star.plant_upsert_changes, star_sql.PLANT_UPSERT_CHANGES),
     (star.build_facility_fact, star_sql.FACILITY_FACT),
     (star.build_generator_fact, star_sql.GENERATOR_FACT),
-    (star.build_generator_fact_reference_key, star_sql.GENERATOR_FACT_ONE_UNIT_PER_PLANT_DAY),
+    (star.build_generator_fact_on_plant_day, star_sql.GENERATOR_FACT_ONE_UNIT_PER_PLANT_DAY),
     (star.build_national_fact, star_sql.NATIONAL_FACT),
     (star.find_repeated_fact_keys, star_sql.REPEATED_FACT_KEYS),
     (star.find_repeated_feed_keys, star_sql.REPEATED_FEED_KEYS),
@@ -50,7 +50,7 @@ CASES = [
     (pages.validate_page_keys, pages_sql.PAGE_KEY_CHECKS),
     (pages.run_status, pages_sql.RUN_STATUS),
     (pages.page_progress_summary, pages_sql.KEPT_PAGE_PROGRESS),
-    (pages.extract_with_reference_cap, pages_sql.CAPPED_RUNS),
+    (pages.extract_with_record_cap, pages_sql.CAPPED_RUNS),
     (pages.explode_page_records, pages_sql.EXPLODED_RECORDS),
     (pages.parse_records_fixed_schema, pages_sql.FIXED_SCHEMA_RECORDS),
     (pages.classify_page_failures, pages_sql.PAGE_OUTCOME_COUNTS),
