@@ -102,7 +102,9 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
             # Sorting by day inside each file lets day filters skip row groups.
             tables[ds.spec(dataset).fact_table] = store.publish(
                 ds.spec(dataset).fact_table, fact.sortWithinPartitions("period"), seq)
-    store.write_json("_commit.json", {"seq": seq, "tables": tables})
+    rows = dict(state.get("rows", {}))
+    rows.update(store.rows)
+    store.write_json("_commit.json", {"seq": seq, "tables": tables, "rows": rows})
     return report, store
 
 

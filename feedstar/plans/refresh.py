@@ -247,8 +247,10 @@ class Refresh:
             tables[ds.spec(dataset).fact_table] = self.store.publish(ds.spec(dataset).fact_table, rows, seq)
         if fail_before_commit:
             raise RuntimeError("stopped before commit")
+        rows = dict(state.get("rows", {}))
+        rows.update(self.store.rows)
         new_state = {"seq": seq, "applied": state["applied"] + [r["run_id"] for r in batch],
-                     "tables": tables}
+                     "tables": tables, "rows": rows}
         self.store.write_json(f"_commits/{seq:010d}.json", new_state)
         return new_state
 

@@ -297,6 +297,8 @@ def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     views = numbered_views(gold)
     payload = (views.join(F.broadcast(deepest), ["dataset", "kind"])
                .where(F.col("rn") <= F.col("_deepest")).drop("_deepest"))
+    # The size check and the join both read the payload: write it once.
+    payload = materialize(payload, "request-payload")
     hit = join_small(wanted, payload, keys)
     returned = F.create_map(*[x for d, cols in _RETURNS.items() for x in (F.lit(d), F.array(*map(F.lit, cols)))])
     out = []

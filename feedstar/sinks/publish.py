@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(spark: SparkSession, path: str):
@@ -63,6 +66,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Rows written by the last publish of each table, counted during the write.
+        self.rows: dict[str, int] = {}
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -93,7 +98,9 @@ class TableStore:
             v = self.versions(table)
             version = (v[-1] + 1) if v else 1
         path = f"{self.table_dir(table)}/v={version:010d}"
-        df.write.mode("overwrite").parquet(path)
+        seen = Observation(f"publish-{uuid.uuid4().hex[:12]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.rows[table] = int(seen.get["rows"])
         return path
 
     def write_json(self, name: str, obj) -> None:

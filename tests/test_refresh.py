@@ -53,6 +53,8 @@ def test_later_accepted_run_replaces_the_whole_fact(spark):
     assert [tuple(x) for x in r.fact(FAC).collect()] == [(dt.date(2026, 3, 2), "1", 3.0)]
     dim = {x["facility_id"]: x["plant_name"] for x in r.dimension().collect()}
     assert dim == {"1": "Renamed", "2": "Plant 2"}
+    # The commit records the rows each published table holds.
+    assert r._commit()["rows"] == {"fact_facility_outages": 1, "dim_facilities": 2}
 
 
 def test_resume_after_a_stop_matches_a_straight_run(spark):
