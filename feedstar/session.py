@@ -3,7 +3,8 @@
 Written tables live under the shared folder the cluster names in
 ``spark.checkpoint.dir``; every run takes a fresh, uniquely named subfolder
 there, so a run never overwrites what another run (or its own input) reads.
-Only a local session without that setting gets a private temporary folder.
+Jobs cut long lineages by writing such a table and reading it back
+(``materialize``).
 """
 
 from __future__ import annotations
@@ -15,20 +16,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set on local sessions that lack one."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        root = tempfile.mkdtemp(prefix="feedstar-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared folder named by spark.checkpoint.dir.
+
+    Only a local session without that setting gets a private temporary
+    folder (one per application); a cluster session must name a shared one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="feedstar-")
+    return _LOCAL_ROOTS[app]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
