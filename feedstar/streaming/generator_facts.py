@@ -4,29 +4,36 @@ Records arrive as a stream, in any batch sizes, late ones and revisions
 included.  Each micro-batch is reduced to one row per (period, facility_id,
 generator) with its greatest outage, then merged into the fact: a key keeps
 the greater of its stored and its new outage (NaN above numbers), so a late or
-smaller revision never lowers it, and applying a batch twice changes nothing.
-
-The merged fact is published as version ``batch_id + 1`` of a versioned table
-(``TableStore``).  A batch that is replayed after a failure rewrites its own
-unpublished version, and the stream's checkpoint records which batches are
-done, so a restart continues where it stopped and the result is the same as an
-uninterrupted run.
+smaller revision never lowers it, and merging a batch twice changes nothing.
+
+The fact is kept in parts, one per year of the day (NULL days in a part of
+their own).  A batch rewrites only the parts it touches: it merges their
+current rows with its update into new folders named by the batch id, then
+publishes a manifest naming the current folder of every part.  Work per batch
+therefore follows the touched years, not the whole fact.  The manifest is
+written by create-then-rename, so readers see the fact before or after a
+batch, never half of one; a replayed batch rebuilds its own folders from the
+previous manifest, and the stream's checkpoint makes a restart continue where
+it stopped.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstar.operators.facts import generator_fact
-from feedstar.sinks.publish import TableStore
+from feedstar.sinks.publish import list_names, read_text, write_text_atomic
 
 FACT_TABLE = "fact_generator_outages"
 KEYS = ["period", "facility_id", "generator"]
 FEED_SCHEMA = ("period string, facility string, facility_name string, generator string, outage string, "
                "outage_units string, fetched_at timestamp")
 FACT_SCHEMA = "period date, facility_id string, generator string, outage double"
+NO_DAY_PART = "none"
 
 
 def merge_greatest(current: DataFrame, update: DataFrame) -> DataFrame:
@@ -38,27 +45,44 @@ def merge_greatest(current: DataFrame, update: DataFrame) -> DataFrame:
                          F.greatest(F.col("c.outage"), F.col("u.outage")).alias("outage"))
 
 
+def _part_of(period) -> F.Column:
+    return F.coalesce(F.year(period).cast("string"), F.lit(NO_DAY_PART))
+
+
 class GeneratorFactSink:
-    """foreachBatch sink: merge each batch into the versioned fact table."""
+    """foreachBatch sink: merge each batch into the touched parts of the fact."""
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = root.rstrip("/")
+        self.table = f"{self.root}/{FACT_TABLE}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = TableStore(spark, self.root)
-        update = generator_fact(batch)
-        current = self._current_before(store, batch_id)
-        merged = update if current is None else merge_greatest(current, update)
-        store.publish(FACT_TABLE, merged.select(*KEYS, "outage"), batch_id + 1)
-
-    @staticmethod
-    def _current_before(store: TableStore, batch_id: int) -> DataFrame | None:
-        """The newest published version from an earlier batch (never this batch's own)."""
-        earlier = [v for v in store.versions(FACT_TABLE) if v <= batch_id]
-        if not earlier:
-            return None
-        return store.spark.read.parquet(f"{store.table_dir(FACT_TABLE)}/v={earlier[-1]:010d}")
+        update = generator_fact(batch).withColumn("part", _part_of(F.col("period")))
+        # Distinct years of one batch: a handful of values.
+        touched = sorted(r["part"] for r in update.select("part").distinct().collect())
+        parts = manifest_before(spark, self.table, batch_id)
+        current = [parts[p] for p in touched if p in parts]
+        merged = update.drop("part")
+        if current:
+            merged = merge_greatest(spark.read.schema(FACT_SCHEMA).parquet(*current), merged)
+        out = f"{self.table}/b={batch_id:010d}"
+        (merged.withColumn("part", _part_of(F.col("period")))
+         .write.mode("overwrite").partitionBy("part").parquet(out))
+        new_parts = dict(parts)
+        new_parts.update({p: f"{out}/part={p}" for p in touched})
+        write_text_atomic(spark, f"{self.table}/_manifests/{batch_id + 1:010d}.json",
+                          json.dumps({"parts": new_parts}, sort_keys=True))
+
+
+def manifest_before(spark: SparkSession, table: str, batch_id: int | None = None) -> dict:
+    """Part folders of the newest manifest published before ``batch_id`` (or the newest)."""
+    names = [n for n in list_names(spark, f"{table}/_manifests") if n.endswith(".json")]
+    if batch_id is not None:
+        names = [n for n in names if int(n[:-5]) <= batch_id]
+    if not names:
+        return {}
+    return json.loads(read_text(spark, f"{table}/_manifests/{names[-1]}"))["parts"]
 
 
 def start(records: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -79,5 +103,8 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
 
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact as last published (empty before the first batch)."""
-    fact = TableStore(spark, root).read(FACT_TABLE)
-    return fact if fact is not None else spark.createDataFrame([], FACT_SCHEMA)
+    parts = manifest_before(spark, f"{root.rstrip('/')}/{FACT_TABLE}")
+    paths = sorted(parts.values())
+    if not paths:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(*paths)

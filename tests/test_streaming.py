@@ -64,3 +64,23 @@ def test_page_records_stream_drops_runs_shown_aborted_later(spark):
     want = sorted(tuple(r) for r in batch.select(*page_records.RECORD_COLUMNS).collect())
     assert got == want
     assert {r[0] for r in got} == {2} and len(got) == 6
+
+
+def test_replaying_a_batch_changes_nothing_and_touches_only_its_years(spark):
+    from feedstar.streaming.generator_facts import FACT_TABLE, GeneratorFactSink, manifest_before
+
+    root = tempfile.mkdtemp(prefix="sink-")
+    sink = GeneratorFactSink(root)
+    first = spark.createDataFrame([("2020-01-01", "1", "A", "1", "5", "MW", at(0)),
+                                   ("2026-03-01", "1", "A", "1", "7", "MW", at(0))], FEED)
+    second = spark.createDataFrame([("2026-03-01", "1", "A", "1", "9", "MW", at(1)),
+                                    (None, "2", "B", "1", "3", "MW", at(1))], FEED)
+    sink(first, 0)
+    sink(second, 1)
+    before = sorted(map(repr, generator_facts.current_fact(spark, root).collect()))
+    parts = manifest_before(spark, f"{root}/{FACT_TABLE}")
+    assert parts["2020"].endswith("b=0000000000/part=2020")
+    assert parts["2026"].endswith("b=0000000001/part=2026") and "none" in parts
+    sink(second, 1)
+    assert sorted(map(repr, generator_facts.current_fact(spark, root).collect())) == before
+    assert sorted(map(repr, generator_fact(first.unionByName(second)).collect())) == before
