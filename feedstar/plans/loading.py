@@ -90,7 +90,7 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
     store = TableStore(spark, root or new_work_dir(spark, "star"))
     report = materialize(load_report(g), "load-report")
     verdicts = {r["dataset"]: r["accepted"] for r in report.select("dataset", "accepted").collect()}
-    state = store.read_json("_commit.json") or {"seq": 0, "tables": {}}
+    state = store.last_commit() or {"seq": 0, "tables": {}}
     seq = state["seq"] + 1
     tables = dict(state["tables"])
     tables[ds.DIMENSION] = store.publish(ds.DIMENSION, g.dimension, seq)
@@ -104,13 +104,13 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
                 ds.spec(dataset).fact_table, fact.sortWithinPartitions("period"), seq)
     rows = dict(state.get("rows", {}))
     rows.update(store.rows)
-    store.write_json("_commit.json", {"seq": seq, "tables": tables, "rows": rows})
+    store.commit({"seq": seq, "tables": tables, "rows": rows})
     return report, store
 
 
 def published_gold(store: TableStore) -> PublishedGold:
     """The gold tables of the last committed star-schema load."""
-    state = store.read_json("_commit.json")
+    state = store.last_commit()
     if state is None:
         raise ValueError(f"nothing has been published under {store.root}")
     return PublishedGold(store.spark, state["tables"])

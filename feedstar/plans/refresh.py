@@ -22,6 +22,7 @@ previous tables current, and a restart resumes at the first unapplied run.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from feedstar.operators import runs as R
 from feedstar.operators.joins import join_small
 from feedstar.plans.pages import PageSet
 from feedstar.session import new_work_dir
-from feedstar.sinks.publish import TableStore, exists
+from feedstar.sinks.publish import TableStore, exists, list_names
 from feedstar.sources import landed
 
 KNOWN = (ds.FACILITY, ds.GENERATOR, ds.NATIONAL)
@@ -128,9 +129,12 @@ class Refresh:
         interrupted run used, and does not parse the pages again.
         """
         tag = "-".join(sorted(ds.spec(d).short for d in self.datasets))
-        path = f"{self.root}/_saved/{tag}/{name}"
-        if not exists(self.spark, f"{path}/_SUCCESS"):
-            build().write.mode("overwrite").parquet(path)
+        folder = f"{self.root}/_saved/{tag}/{name}"
+        done = [n for n in list_names(self.spark, folder) if exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+        if done:
+            return self.spark.read.parquet(f"{folder}/{sorted(done)[0]}")
+        path = f"{folder}/{uuid.uuid4().hex[:12]}"
+        build().write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -170,14 +174,7 @@ class Refresh:
     # --- publishing -----------------------------------------------------------
 
     def _commit(self) -> dict:
-        names = [n for n in self.store_names() if n.endswith(".json")]
-        if not names:
-            return {"seq": 0, "applied": [], "tables": {}}
-        return self.store.read_json(f"_commits/{names[-1]}")
-
-    def store_names(self) -> list[str]:
-        from feedstar.sinks.publish import list_names
-        return list_names(self.spark, f"{self.root}/_commits")
+        return self.store.last_commit() or {"seq": 0, "applied": [], "tables": {}}
 
     def table(self, name: str) -> DataFrame | None:
         """The committed version of a gold table, or None before its first load."""
@@ -225,9 +222,9 @@ class Refresh:
         tables = dict(state["tables"])
         order = self._runs_frame(batch, len(state["applied"]))
         recs = join_small(self.records, order.select("run_id", "ord"), "run_id")
-        # Silver: one snapshot folder per accepted run.
-        (recs.drop("ord").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(f"{self.root}/silver_runs"))
+        # Silver: one snapshot folder per accepted run, in a fresh folder per batch attempt.
+        silver = f"{self.root}/silver_runs/seq={seq:010d}-{uuid.uuid4().hex[:8]}"
+        recs.drop("ord").write.mode("errorifexists").partitionBy("run_id").parquet(silver)
         # Dimension first: names of facility and generator runs, later runs winning.
         named = recs.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR) & F.col("facility").isNotNull())
         if any(r["dataset"] in (ds.FACILITY, ds.GENERATOR) for r in batch):
@@ -251,7 +248,7 @@ class Refresh:
         rows.update(self.store.rows)
         new_state = {"seq": seq, "applied": state["applied"] + [r["run_id"] for r in batch],
                      "tables": tables, "rows": rows}
-        self.store.write_json(f"_commits/{seq:010d}.json", new_state)
+        self.store.commit(new_state)
         return new_state
 
     # --- silver snapshots -----------------------------------------------------

@@ -1,10 +1,11 @@
 """Versioned table folders with atomic publishing, on any Hadoop file system.
 
-A table is a folder of versions ``<root>/<table>/v=<NNNNNNNNNN>``.  A version
-is written whole by one Spark job; the job commit writes ``_SUCCESS`` last, and
-readers only ever see the newest version that has it.  Publishing a table is
+A table is a folder of versions ``<root>/<table>/v=<NNNNNNNNNN>-<attempt>``.
+A version is written whole by one Spark job into a fresh folder; the job
+commit writes ``_SUCCESS`` last, and readers only ever see a completed
+version, normally the one a commit file names.  Publishing a table is
 therefore all-or-nothing, a failed or rejected load leaves the previous
-version in place, and a new version never overwrites the folder being read.
+version in place, and no write ever overwrites a folder that exists.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file by creating a hidden sibling and renaming it."""
     p, fs = _path(spark, path)
-    tmp, _ = _path(spark, f"{path}.tmp")
-    out = fs.create(tmp, True)
+    tmp, _ = _path(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
     if not fs.rename(tmp, p):
@@ -74,32 +75,31 @@ class TableStore:
 
     def versions(self, table: str) -> list[int]:
         """Published (completed) versions of a table, oldest first."""
-        out = []
-        for name in list_names(self.spark, self.table_dir(table)):
-            if name.startswith("v=") and exists(self.spark, f"{self.table_dir(table)}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted({int(name[2:].split("-")[0]) for name in self._completed(table)})
+
+    def _completed(self, table: str) -> list[str]:
+        return [name for name in list_names(self.spark, self.table_dir(table))
+                if name.startswith("v=") and exists(self.spark, f"{self.table_dir(table)}/{name}/_SUCCESS")]
 
     def current_path(self, table: str) -> str | None:
-        v = self.versions(table)
-        return f"{self.table_dir(table)}/v={v[-1]:010d}" if v else None
+        names = sorted(self._completed(table))
+        return f"{self.table_dir(table)}/{names[-1]}" if names else None
 
     def read(self, table: str) -> DataFrame | None:
         path = self.current_path(table)
         return self.spark.read.parquet(path) if path else None
 
     def publish(self, table: str, df: DataFrame, version: int | None = None) -> str:
-        """Write ``df`` as a new version and return its folder.
+        """Write ``df`` as a new version in a fresh folder and return that folder.
 
-        ``version`` defaults to one above the newest; writing a version that
-        already exists replaces only that unpublished-or-identical version.
+        ``version`` defaults to one above the newest completed version.
         """
         if version is None:
             v = self.versions(table)
             version = (v[-1] + 1) if v else 1
-        path = f"{self.table_dir(table)}/v={version:010d}"
+        path = f"{self.table_dir(table)}/v={version:010d}-{uuid.uuid4().hex[:8]}"
         seen = Observation(f"publish-{uuid.uuid4().hex[:12]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self.rows[table] = int(seen.get["rows"])
         return path
 
@@ -109,3 +109,12 @@ class TableStore:
     def read_json(self, name: str):
         path = f"{self.root}/{name}"
         return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else None
+
+    def last_commit(self) -> dict | None:
+        """The newest commit file under ``_commits`` (numbered, written once each)."""
+        names = [n for n in list_names(self.spark, f"{self.root}/_commits") if n.endswith(".json")]
+        return self.read_json(f"_commits/{names[-1]}") if names else None
+
+    def commit(self, state: dict) -> None:
+        """Write commit number ``state['seq']``; it fails if that number was taken."""
+        self.write_json(f"_commits/{state['seq']:010d}.json", state)

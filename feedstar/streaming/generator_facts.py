@@ -12,21 +12,23 @@ current rows with its update into new folders named by the batch id, then
 publishes a manifest naming the current folder of every part.  Work per batch
 therefore follows the touched years, not the whole fact.  The manifest is
 written by create-then-rename, so readers see the fact before or after a
-batch, never half of one; a replayed batch rebuilds its own folders from the
-previous manifest, and the stream's checkpoint makes a restart continue where
-it stopped.
+batch, never half of one.  A replayed batch whose manifest exists is skipped;
+one interrupted before its manifest is rebuilt from the previous manifest in a
+fresh folder.  The stream's checkpoint makes a restart continue where it
+stopped.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstar.operators.facts import generator_fact
-from feedstar.sinks.publish import list_names, read_text, write_text_atomic
+from feedstar.sinks.publish import exists, list_names, read_text, write_text_atomic
 
 FACT_TABLE = "fact_generator_outages"
 KEYS = ["period", "facility_id", "generator"]
@@ -58,6 +60,9 @@ class GeneratorFactSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        manifest = f"{self.table}/_manifests/{batch_id + 1:010d}.json"
+        if exists(spark, manifest):
+            return  # already applied; a replayed batch carries the same rows
         update = generator_fact(batch).withColumn("part", _part_of(F.col("period")))
         # Distinct years of one batch: a handful of values.
         touched = sorted(r["part"] for r in update.select("part").distinct().collect())
@@ -66,13 +71,13 @@ class GeneratorFactSink:
         merged = update.drop("part")
         if current:
             merged = merge_greatest(spark.read.schema(FACT_SCHEMA).parquet(*current), merged)
-        out = f"{self.table}/b={batch_id:010d}"
+        # A fresh folder per attempt: an interrupted attempt is never overwritten.
+        out = f"{self.table}/b={batch_id:010d}-{uuid.uuid4().hex[:8]}"
         (merged.withColumn("part", _part_of(F.col("period")))
          .write.mode("overwrite").partitionBy("part").parquet(out))
         new_parts = dict(parts)
         new_parts.update({p: f"{out}/part={p}" for p in touched})
-        write_text_atomic(spark, f"{self.table}/_manifests/{batch_id + 1:010d}.json",
-                          json.dumps({"parts": new_parts}, sort_keys=True))
+        write_text_atomic(spark, manifest, json.dumps({"parts": new_parts}, sort_keys=True))
 
 
 def manifest_before(spark: SparkSession, table: str, batch_id: int | None = None) -> dict:

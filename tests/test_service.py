@@ -105,3 +105,12 @@ def test_queries_over_published_gold_match_queries_over_feeds(spark, odd):
         b = service.get_data(spark, odd, dataset, limit=500, offset=7, gold=fresh).collect()
         assert a == b
         assert len(a) > 0
+
+
+def test_a_second_star_load_commits_again(spark, odd):
+    from feedstar.plans.loading import load_star, published_gold
+
+    _, store = load_star(spark, odd)
+    load_star(spark, odd, root=store.root)
+    assert store.last_commit()["seq"] == 2
+    assert published_gold(store).dimension.count() == Gold(spark, odd).dimension.count()

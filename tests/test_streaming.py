@@ -79,8 +79,8 @@ def test_replaying_a_batch_changes_nothing_and_touches_only_its_years(spark):
     sink(second, 1)
     before = sorted(map(repr, generator_facts.current_fact(spark, root).collect()))
     parts = manifest_before(spark, f"{root}/{FACT_TABLE}")
-    assert parts["2020"].endswith("b=0000000000/part=2020")
-    assert parts["2026"].endswith("b=0000000001/part=2026") and "none" in parts
+    assert "/b=0000000000-" in parts["2020"] and parts["2020"].endswith("/part=2020")
+    assert "/b=0000000001-" in parts["2026"] and "none" in parts
     sink(second, 1)
     assert sorted(map(repr, generator_facts.current_fact(spark, root).collect())) == before
     assert sorted(map(repr, generator_fact(first.unionByName(second)).collect())) == before
