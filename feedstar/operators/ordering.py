@@ -20,7 +20,7 @@ _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index i
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` (a total order over the rows).
+    """Add ``name`` = 1, 2, ... (a 64-bit number) following ``order``, a total order.
 
     The range-partitioned sort is written once with each row's partition and
     position inside it, so later reads can be split any way; partition counts
@@ -38,7 +38,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
         .alias("_start"))
     numbered = located.join(F.broadcast(starts), "_part")
     return numbered.select(
-        (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local") + 1).cast("int").alias(name),
+        (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local") + 1).cast("long").alias(name),
         *[F.col(c) for c in df.columns])
 
 

@@ -133,7 +133,7 @@ def facility_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every plant for the plant picker: by name (NULL names last), then id, numbered."""
     dim = Gold(spark, folder).dimension
     return number_rows(dim, [F.col("plant_name").asc_nulls_last(), F.col("facility_id").asc()]).select(
-        "row_no", "facility_id", "plant_name")
+        F.col("row_no").cast("int").alias("row_no"), "facility_id", "plant_name")
 
 
 def format_outage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,8 @@ def latest_day_outages(spark: SparkSession, folder: str) -> DataFrame:
 def plant_outage_history(spark: SparkSession, folder: str, facility_id: str) -> DataFrame:
     """The whole history of one plant, newest first, numbered from 1 (no paging)."""
     rows = Gold(spark, folder).facility_rows().where(F.col("facility_id") == F.lit(facility_id))
-    return number_rows(rows, [F.col("period").desc()]).select("row_no", "period", "plant_name", "outage")
+    return number_rows(rows, [F.col("period").desc()]).select(
+        F.col("row_no").cast("int").alias("row_no"), "period", "plant_name", "outage")
 
 
 def hot_plant_outage_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +251,7 @@ def numbered_views(gold: Gold) -> DataFrame:
     no_day, no_plant = F.lit(_NO_DAY).cast("date"), F.lit(_NO_PLANT)
 
     def kind(name, start, day, plant):
-        rn = (F.col("_n") - F.col(start) + 1).cast("int")
+        rn = (F.col("_n") - F.col(start) + 1).cast("long")
         return F.struct(F.lit(name).alias("kind"), rn.alias("rn"), day.alias("key_day"), plant.alias("key_plant"))
 
     # Each row serves up to two kinds; one pass emits a row per kind it serves.
@@ -290,7 +291,7 @@ def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
                       off.alias("off"), lim.alias("lim"))
               .select("*", F.explode(F.sequence(F.col("off") + 1, F.col("off") + F.col("lim"))).alias("_rn"))
               .select("request_id", "dataset", "kind", "key_day", "key_plant",
-                      F.col("_rn").cast("int").alias("rn"), (F.col("_rn") - F.col("off")).cast("int").alias("row_no")))
+                      F.col("_rn").cast("long").alias("rn"), (F.col("_rn") - F.col("off")).cast("int").alias("row_no")))
     keys = ["dataset", "kind", "key_day", "key_plant", "rn"]
     # At most 16 (dataset, kind) pairs: a bounded table.
     deepest = wanted.groupBy("dataset", "kind").agg(F.max("rn").alias("_deepest"))

@@ -114,3 +114,13 @@ def test_a_second_star_load_commits_again(spark, odd):
     load_star(spark, odd, root=store.root)
     assert store.last_commit()["seq"] == 2
     assert published_gold(store).dimension.count() == Gold(spark, odd).dimension.count()
+
+
+def test_deep_offsets_answer_nothing_without_overflow(spark, small):
+    from feedstar.plans.service import answer_requests
+
+    reqs = spark.createDataFrame(
+        [(1, ds.FACILITY, 1000, 2147483647, None, None), (2, ds.NATIONAL, 3, 0, None, None)],
+        "request_id long, dataset string, page_limit int, page_offset int, period string, facility_id string")
+    got = answer_requests(reqs, Gold(spark, small)).collect()
+    assert sorted((r["request_id"], r["row_no"]) for r in got) == [(2, 1), (2, 2), (2, 3)]
