@@ -36,6 +36,14 @@ RECORD_SCHEMA = ("run_id bigint, page int, pos int, period string, facility stri
                  "generator string, outage double, outage_units string")
 
 
+#: Hash buckets of run ids in the bronze folder (at most this many are read per batch).
+RUN_BUCKETS = 256
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS)).cast("int")
+
+
 class RunRecordsSink:
     """foreachBatch sink maintaining run records under ``root``."""
 
@@ -45,11 +53,18 @@ class RunRecordsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"batch={batch_id:010d}"
-        batch.select(*PAGE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/bronze/{tag}")
-        touched = spark.read.parquet(f"{self.root}/bronze/{tag}").select("run_id").distinct()
-        pages = spark.read.schema(PAGE_SCHEMA).parquet(f"{self.root}/bronze")
+        # Bronze is partitioned by a hash bucket of the run, so re-deciding the
+        # touched runs reads only their buckets, not every page ever received.
+        (batch.select(*PAGE_COLUMNS).withColumn("run_bucket", _bucket())
+         .write.mode("overwrite").partitionBy("run_bucket").parquet(f"{self.root}/bronze/{tag}"))
+        mine = spark.read.schema(PAGE_SCHEMA + ", run_bucket int").parquet(f"{self.root}/bronze/{tag}")
+        touched = mine.select("run_id").distinct()
+        buckets = [r["run_bucket"] for r in mine.select("run_bucket").distinct().collect()]
+        pages = (spark.read.schema(PAGE_SCHEMA + ", batch long, run_bucket int").parquet(f"{self.root}/bronze")
+                 .where(F.col("run_bucket").isin(buckets)))
         pages = join_small(pages.select(*PAGE_COLUMNS), touched, "run_id", "left_semi")
-        records = PageSet(spark, pages).run_records().select(*RECORD_COLUMNS)
+        # The touched runs' pages are few: parse them in place rather than staging a copy.
+        records = PageSet(spark, pages, stage=False).run_records().select(*RECORD_COLUMNS)
         records.write.mode("overwrite").parquet(f"{self.root}/records/{tag}")
         touched.write.mode("overwrite").parquet(f"{self.root}/runs/{tag}")
 
