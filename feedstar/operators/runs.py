@@ -88,8 +88,10 @@ def run_cutoffs(judged: DataFrame, cap: int | None = None) -> tuple[DataFrame, D
     """Decide what a sequential fetch keeps; returns (runs, pages).
 
     ``runs``: run_id, dataset, status, stop_page, pages_kept, records_kept,
-    last_kept (last kept page, -1 when none).  ``pages``: the judged pages with
-    ``records_through`` (records on pages up to this one) and ``kept``.
+    last_kept (last kept page, -1 when none).  ``pages``: one summary row per
+    judged page with ``records_through`` (records on pages up to this one),
+    ``contiguous`` (every earlier page was fetched) and ``ends`` (the page
+    would stop a walk that reached it).
     With ``cap`` a data page also stops the run once (page+1)*page_length
     reaches it.
     """

@@ -93,6 +93,7 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
     state = store.last_commit() or {"seq": 0, "tables": {}}
     seq = state["seq"] + 1
     tables = dict(state["tables"])
+    store.rows = {}
     tables[ds.DIMENSION] = store.publish(ds.DIMENSION, g.dimension, seq)
     candidates = {"facility": (ds.FACILITY, facts.facility_fact(g.facility_feed)),
                   "generator": (ds.GENERATOR, facts.generator_fact(g.generator_feed)),

@@ -220,6 +220,7 @@ class Refresh:
     def _apply(self, state: dict, batch: list[dict], fail_before_commit: bool) -> dict:
         seq = state["seq"] + 1
         tables = dict(state["tables"])
+        self.store.rows = {}  # counts of this batch's writes only
         order = self._runs_frame(batch, len(state["applied"]))
         recs = join_small(self.records, order.select("run_id", "ord"), "run_id")
         # Silver: one snapshot folder per accepted run, in a fresh folder per batch attempt.
