@@ -106,3 +106,16 @@ ANSWERED_REQUESTS = " UNION ALL ".join([
     _answers("dim_facilities", UPSERTED_PLANTS, "f.facility_id",
              {"plant_name": "plant_name", "facility_id": "facility_id"}, None, "facility_id"),
 ])
+
+# Megawatts rounded to 3 decimals, thousands commas, no trailing zeros; NaN as 'NaN'.
+_GROUPED = """(CASE WHEN isnan(outage) THEN 'NaN'
+      WHEN round(outage, 3) = 0 THEN '0'
+      ELSE regexp_replace(regexp_replace(format('{:,.3f}', round(outage, 3)), '0+$', ''), '\\.$', '') END)"""
+
+GENERATOR_REPORT = f"""
+SELECT period, facility_id, generator,
+       coalesce(nullif(plant_name, ''), 'N/A') AS plant_label,
+       coalesce(nullif(generator, ''), 'N/A') AS generator_label,
+       {_GROUPED} AS outage_text
+FROM ({GENERATOR_ROWS})
+"""

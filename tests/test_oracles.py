@@ -44,6 +44,7 @@ CASES = [
     (service.latest_day_outages, service_sql.LATEST_DAY_OUTAGES),
     (service.hot_plant_outage_history, service_sql.PLANT_46_HISTORY),
     (service.answer_data_requests, service_sql.ANSWERED_REQUESTS),
+    (service.format_outage_report, service_sql.GENERATOR_REPORT),
     (pages.unwrap_page_envelopes, pages_sql.PAGE_ENVELOPES),
     (pages.plan_page_requests, pages_sql.REQUEST_PLAN),
     (pages.sample_page_records, pages_sql.SAMPLE_POSITIONS),
