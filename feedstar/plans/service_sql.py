@@ -119,3 +119,9 @@ SELECT period, facility_id, generator,
        {_GROUPED} AS outage_text
 FROM ({GENERATOR_ROWS})
 """
+
+OPENING_PAGE_JSON = f"""
+SELECT row_no, CAST(to_json(struct_pack(period := strftime(period, '%Y-%m-%d'), plant_name := plant_name,
+                                        outage := outage)) AS VARCHAR) AS json
+FROM ({LATEST_FACILITY_PAGE})
+"""

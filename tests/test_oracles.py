@@ -45,6 +45,7 @@ CASES = [
     (service.hot_plant_outage_history, service_sql.PLANT_46_HISTORY),
     (service.answer_data_requests, service_sql.ANSWERED_REQUESTS),
     (service.format_outage_report, service_sql.GENERATOR_REPORT),
+    (service.encode_query_rows_json, service_sql.OPENING_PAGE_JSON),
     (pages.unwrap_page_envelopes, pages_sql.PAGE_ENVELOPES),
     (pages.plan_page_requests, pages_sql.REQUEST_PLAN),
     (pages.sample_page_records, pages_sql.SAMPLE_POSITIONS),
