@@ -36,8 +36,8 @@ RANK = 128
 SAMPLE_DOCUMENTS = 1_000
 #: Words of the items that are searched together.
 BLOCK_WORDS = 16_384
-#: Least cosine of a candidate.
-CANDIDATE = 0.25
+#: Least cosine of a candidate that fills its passage; shorter items need less, as the root of their share of it.
+CANDIDATE = 0.3
 #: Share of an item's words that a leak holds in order; the lower one needs the answer too.
 VERBATIM, PARAPHRASE = 0.8, 0.5
 ANSWER = 0.6
@@ -78,6 +78,7 @@ class Block:
     latent: np.ndarray | None = None    # (words, rank), weighted by idf
     items: np.ndarray | None = None     # (item passages, rank)
     owners: np.ndarray | None = None    # the item of each of its passages
+    least: np.ndarray | None = None     # the cosine from which each of them is a candidate
 
     def tokens(self, words: list[str]) -> np.ndarray:
         return np.fromiter((self.vocabulary.get(w, 0) for w in words), np.int32, len(words))
@@ -120,7 +121,7 @@ class Block:
             norms[:-1][joined] += norms[1:][joined]
             n = min(HALVES_AT_ONCE, b - a)
             cosines = (sums[:n] @ self.items.T) / np.sqrt(norms[:n])[:, None]
-            for row, column in zip(*np.nonzero(cosines >= CANDIDATE)):
+            for row, column in zip(*np.nonzero(cosines >= self.least)):
                 yield int(owner[a + row]), int(start[a + row]), int(self.owners[column]), float(cosines[row, column])
 
 
@@ -164,6 +165,8 @@ def fit_latent_space(block: Block, sample: DataFrame, seed: int = 5) -> None:
     """Randomised SVD of the items' and the sample's passages: tasks return their part of A'A times a thin matrix."""
     own = [passages(block.tokens(w), block.idf) for w in block.words]
     block.owners = np.repeat(np.arange(len(own)), [len(p) for p in own])
+    filled = np.array([min(len(w), PASSAGE) / PASSAGE for w in block.words])
+    block.least = CANDIDATE * np.sqrt(filled)[block.owners]
     items = np.concatenate(own)
     basis = np.random.default_rng(seed).normal(size=(len(block.idf), min(RANK, len(block.idf)))).astype(np.float32)
     for _ in range(2):
