@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ class Block:
     least: np.ndarray | None = None     # the cosine from which each of them is a candidate
 
     def tokens(self, words: list[str]) -> np.ndarray:
-        return np.fromiter((self.vocabulary.get(w, 0) for w in words), np.int32, len(words))
+        return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text its leaks: (item, first word of the passage, cosine, share of the item in order)."""
@@ -101,6 +102,16 @@ class Block:
         return [[(self.ids[i], start, cosine, share) for i, (share, cosine, start) in sorted(leaks.items())]
                 for leaks in found]
 
+    def latent_sums(self, token: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The latent vectors of runs of words, added up.  Words outside the vocabulary have none and are skipped."""
+        known = np.flatnonzero(token)
+        begin = np.searchsorted(known, starts)
+        sums = np.zeros((len(starts), self.latent.shape[1]), np.float32)
+        filled = np.flatnonzero(np.diff(np.append(begin, len(known))))
+        if len(filled):
+            sums[filled] = np.add.reduceat(self.latent[token[known]], begin[filled])
+        return sums
+
     def candidates(self, split: list[list[str]]) -> Iterator[tuple[int, int, int, float]]:
         half = PASSAGE // 2
         owner = np.repeat(np.arange(len(split)), [-(-len(w) // half) for w in split])
@@ -114,7 +125,7 @@ class Block:
         for a in range(0, len(owner), HALVES_AT_ONCE):
             b = min(a + HALVES_AT_ONCE + 1, len(owner))       # one more, to complete the last passage
             token = ids[at[a]:at[b] if b < len(owner) else len(ids)]
-            sums = np.add.reduceat(self.latent[token], at[a:b] - at[a])
+            sums = self.latent_sums(token, at[a:b] - at[a])
             norms = np.add.reduceat(self.idf[token] ** 2, at[a:b] - at[a])
             joined = owner[a + 1:b] == owner[a:b - 1]
             sums[:-1][joined] += sums[1:][joined]
@@ -234,11 +245,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                                   StructField("first_word", LongType()), StructField("cosine", DoubleType()),
                                   StructField("in_order", DoubleType())]))
     found = F.array().cast(entry)
+    sample = materialize(texts.limit(SAMPLE_DOCUMENTS), "passages")
     for block in benchmark_blocks(benchmark, item_col, item_text_col):
         counts = document_frequencies(texts, block.vocabulary)
         block.idf = np.log((counts[0] + 1) / (counts + 1)).astype(np.float32) + np.float32(0.1)
         block.idf[0] = math.log(counts[0] + 1) + 0.1
-        fit_latent_space(block, texts.limit(SAMPLE_DOCUMENTS))
+        fit_latent_space(block, sample)
         found = F.concat(found, leak_search(block, entry)(text_or_empty(text_col)))
     return docs.withColumn(name, found)
 
