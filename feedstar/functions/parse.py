@@ -57,5 +57,7 @@ def grouped_megawatts(c) -> Column:
 
 
 def row_json(*cols: str) -> Column:
-    """A JSON object of the named columns, writing NULL fields explicitly."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
+    """A JSON object of the named columns, writing NULL fields explicitly; NaN, which JSON lacks, is null too."""
+    values = [F.when(~F.col(c).cast("string").eqNullSafe("NaN") | ~F.typeof(F.col(c)).isin("double", "float"),
+                     F.col(c)).alias(c) for c in cols]
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})

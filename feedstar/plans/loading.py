@@ -2,9 +2,9 @@
 
 ``load_star_schema`` checks every candidate fact before publishing anything:
 NULL key parts, repeated keys, over-long ids, unit labels and plant names,
-and plant ids missing from the upserted dimension.  It then publishes the
-upserted dimension first and each accepted fact as a whole new version, all
-named by one commit file, so a rejected fact leaves its previous version
+and plant ids missing from the upserted dimension.  It then publishes each
+accepted fact as a whole new version, and the dimension upserted with the names
+of accepted loads only, all named by one commit file, so a rejected fact leaves its previous version
 current and a reader never sees half a load.
 """
 
@@ -21,6 +21,7 @@ from feedstar.operators.joins import join_small
 from feedstar.plans.gold import Gold, PublishedGold
 from feedstar.session import materialize, new_work_dir
 from feedstar.sinks.publish import TableStore
+from feedstar.sources import landed
 
 #: Typed silver snapshot of a landed feed; one schema for all three datasets.
 SNAPSHOT_SCHEMA = ("dataset string, period string, facility string, facility_name string, generator string, "
@@ -85,7 +86,7 @@ def load_report(g: Gold) -> DataFrame:
 
 
 def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tuple[DataFrame, TableStore]:
-    """Check, then publish: the dimension, then every accepted fact, under one commit."""
+    """Check, then publish accepted facts and their plant names under one commit; if all are rejected, nothing."""
     g = Gold(spark, folder)
     store = TableStore(spark, root or new_work_dir(spark, "star"))
     report = materialize(load_report(g), "load-report")
@@ -94,7 +95,14 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
     seq = state["seq"] + 1
     tables = dict(state["tables"])
     store.rows = {}
-    tables[ds.DIMENSION] = store.publish(ds.DIMENSION, g.dimension, seq)
+    if not any(verdicts.values()):
+        return report, store
+    names = [dimension.plant_names(feed) for short, feed in (("facility", g.facility_feed), ("generator", g.generator_feed))
+             if verdicts.get(short)]
+    if names:
+        current = (spark.read.parquet(tables[ds.DIMENSION]) if ds.DIMENSION in tables
+                   else landed.published_plants(spark, folder))
+        tables[ds.DIMENSION] = store.publish(ds.DIMENSION, dimension.upsert_plants(current, names), seq)
     candidates = {"facility": (ds.FACILITY, facts.facility_fact(g.facility_feed)),
                   "generator": (ds.GENERATOR, facts.generator_fact(g.generator_feed)),
                   "national": (ds.NATIONAL, facts.national_fact(g.national_feed))}

@@ -13,28 +13,27 @@ them in order of their first fetch (then run id):
 * an accepted run upserts the plant dimension (facility and generator runs),
   then replaces its dataset's fact whole; a rejected run changes nothing.
 
-All checks are computed for every run at once with grouped aggregates.  The
-publishing step then walks the accepted runs in order, in batches: each batch
-writes new table versions and ends with a commit file naming the runs it
-applied and the versions now current.  A stop before the commit leaves the
-previous tables current, and a restart resumes at the first unapplied run.
+Runs can land at any time and in any order.  ``run`` judges the runs whose pages
+are new, saves their records and verdicts as one part, and merges the parts that
+no commit names yet.  Every plant name keeps the stamp (first fetch, run id) of
+the run that set it, and a fact belongs to its dataset's latest accepted run, so
+a late run changes only what no later run has set, and merging twice changes
+nothing.  A stop before the commit leaves the previous tables current.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import datasets as ds
 from feedstar.functions.parse import parse_period
-from feedstar.operators import dimension
 from feedstar.operators import runs as R
 from feedstar.operators.joins import join_small
 from feedstar.plans.pages import PageSet
-from feedstar.session import new_work_dir
+from feedstar.session import materialize, new_work_dir
 from feedstar.sinks.publish import TableStore, exists, list_names
 from feedstar.sources import landed
 
@@ -97,76 +96,85 @@ def run_checks(records: DataFrame) -> DataFrame:
 
 
 class Refresh:
-    """Replay of the saved refresh runs of some datasets into a table store."""
+    """The tables of some datasets, kept current from saved refresh runs under one root."""
 
     def __init__(self, spark: SparkSession, pages: DataFrame, plants: DataFrame, root: str | None = None,
-                 datasets: tuple[str, ...] = KNOWN, batch_runs: int | None = None):
+                 datasets: tuple[str, ...] = KNOWN):
         for d in datasets:
             ds.spec(d)
         self.spark = spark
-        self.pages = pages
+        self.datasets = tuple(datasets)
+        # A page that lost its dataset still belongs to its run.
+        self.pages = pages.where(F.col("dataset").isin(*self.datasets) | F.col("dataset").isNull())
         self.plants = plants.select("facility_id", "plant_name")
         self.root = root or new_work_dir(spark, "refresh")
-        self.datasets = tuple(datasets)
-        self.batch_runs = batch_runs
         self.store = TableStore(spark, self.root)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> Refresh:
         return cls(spark, landed.feed_pages(spark, folder), landed.published_plants(spark, folder), **kw)
 
-    @cached_property
-    def page_set(self) -> PageSet:
-        """Pages of every run that touches the datasets; whole runs, so a run's
-        dataset is decided by its latest fetches, as in a full replay."""
-        runs = self.pages.where(F.col("dataset").isin(*self.datasets)).select("run_id").distinct()
-        return PageSet(self.spark, self.pages.join(runs, "run_id", "left_semi"))
-
-    def _saved(self, name: str, build) -> DataFrame:
-        """A table saved once under the refresh root and reused by every restart.
-
-        A restart therefore works from exactly the records and verdicts the
-        interrupted run used, and does not parse the pages again.
-        """
-        tag = "-".join(sorted(ds.spec(d).short for d in self.datasets))
-        folder = f"{self.root}/_saved/{tag}/{name}"
-        done = [n for n in list_names(self.spark, folder) if exists(self.spark, f"{folder}/{n}/_SUCCESS")]
-        if done:
-            return self.spark.read.parquet(f"{folder}/{sorted(done)[0]}")
-        path = f"{folder}/{uuid.uuid4().hex[:12]}"
-        build().write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-    @cached_property
-    def records(self) -> DataFrame:
-        """Typed records of kept pages, saved once and read back."""
-        return self._saved("records", self.page_set.run_records)
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """One row per run: status, outcome, counts, accepted and its replay order (saved once)."""
-        return self._saved("verdicts", self._judge_runs)
-
-    def _judge_runs(self) -> DataFrame:
-        first = self.pages.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetched"))
-        runs = self.page_set.runs.where(F.col("dataset").isin(*self.datasets)).join(first, "run_id")
-        checks = run_checks(self.records)
-        v = runs.join(checks, "run_id", "left").select(
-            "run_id", "dataset", "status", "first_fetched",
+    # --- judging ---------------------------------------------------------------
+
+    def _parts(self) -> list[str]:
+        """Folders of the judged parts; a part counts once its verdicts are complete."""
+        folder = f"{self.root}/_parts"
+        return [f"{folder}/{n}" for n in list_names(self.spark, folder)
+                if exists(self.spark, f"{folder}/{n}/verdicts/_SUCCESS")]
+
+    def _read(self, name: str, parts: list[str]) -> DataFrame:
+        out = None
+        for part in parts:
+            one = self.spark.read.parquet(f"{part}/{name}").withColumn("part", F.lit(part))
+            out = one if out is None else out.unionByName(one)
+        return out
+
+    def judge_new_runs(self) -> None:
+        """Save records and verdicts of every run with pages that no part has seen."""
+        landed_runs = (self.pages.groupBy("run_id")
+                       .agg(F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched"),
+                            F.max("dataset").alias("named")).where(F.col("named").isNotNull()).drop("named"))
+        parts, pages = self._parts(), self.pages
+        if parts:
+            seen = self._read("verdicts", parts).select("run_id", "fetches")
+            landed_runs = materialize(landed_runs.join(seen, ["run_id", "fetches"], "left_anti"), "new-runs")
+            if landed_runs.isEmpty():
+                return
+            pages = join_small(pages, landed_runs.select("run_id"), "run_id", "left_semi")
+        part = f"{self.root}/_parts/{len(parts):06d}-{uuid.uuid4().hex[:8]}"
+        page_set = PageSet(self.spark, pages)
+        page_set.run_records().write.parquet(f"{part}/records")
+        verdicts = self._judged(page_set, landed_runs, self.spark.read.parquet(f"{part}/records"))
+        verdicts.write.parquet(f"{part}/verdicts")
+
+    def _judged(self, page_set: PageSet, landed_runs: DataFrame, records: DataFrame) -> DataFrame:
+        v = page_set.runs.join(landed_runs, "run_id").join(run_checks(records), "run_id", "left").select(
+            "run_id", "dataset", "status", "first_fetched", "fetches",
             F.col("records_kept").alias("records"),
             F.coalesce("null_keys", F.lit(0)).cast("long").alias("null_keys"),
             F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
             F.coalesce("overlong", F.lit(0)).cast("long").alias("overlong"))
         gated = (F.col("status") == R.OK) & (F.col("records") > 0)
         clean = (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0) & (F.col("overlong") == 0)
-        outcome = (F.when(~F.col("dataset").isin(*KNOWN), F.lit(UNKNOWN))
-                   .when(F.col("status") != R.OK, F.col("status"))
+        outcome = (F.when(F.col("status") != R.OK, F.col("status"))
                    .when(F.col("records") == 0, F.lit(EMPTY))
                    .when(~clean, F.lit(REJECTED))
                    .otherwise(F.lit(PUBLISHED)))
         return v.select("*", gated.alias("gated"), outcome.alias("outcome"),
                         (outcome == PUBLISHED).alias("accepted"))
 
+    @property
+    def verdicts(self) -> DataFrame:
+        """One row per run: status, outcome, counts and the part that holds its records."""
+        self.judge_new_runs()
+        parts = self._parts()
+        if len(parts) == 1:
+            return self._read("verdicts", parts)
+        # A run whose pages came in several deliveries is judged again; its fullest verdict holds.
+        every = self._read("verdicts", parts)
+        return (every.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in every.columns if c != "run_id"]),
+                                                     "fetches").alias("v")).select("run_id", "v.*"))
+
     def run_log(self) -> DataFrame:
         return self.verdicts.select("run_id", "dataset", "status", "outcome", "records", "null_keys",
                                     "repeated_keys")
@@ -174,7 +182,7 @@ class Refresh:
     # --- publishing -----------------------------------------------------------
 
     def _commit(self) -> dict:
-        return self.store.last_commit() or {"seq": 0, "applied": [], "tables": {}}
+        return self.store.last_commit() or {"seq": 0, "parts": [], "tables": {}, "runs": {}, "rows": {}}
 
     def table(self, name: str) -> DataFrame | None:
         """The committed version of a gold table, or None before its first load."""
@@ -183,86 +191,63 @@ class Refresh:
 
     def dimension(self) -> DataFrame:
         dim = self.table(ds.DIMENSION)
-        return dim if dim is not None else self.plants
+        return dim.select("facility_id", "plant_name") if dim is not None else self.plants
 
     def fact(self, dataset: str) -> DataFrame:
         fact = self.table(ds.spec(dataset).fact_table)
         return fact if fact is not None else self.spark.createDataFrame([], FACT_SCHEMAS[dataset])
 
-    def _ordered_runs(self) -> list[dict]:
-        """The replay order of accepted runs (a row per run: metadata, not data)."""
-        rows = (self.verdicts.where("accepted").select("run_id", "dataset", "first_fetched")
-                .orderBy("first_fetched", "run_id").collect())
-        return [{"run_id": r["run_id"], "dataset": r["dataset"]} for r in rows]
-
-    def _runs_frame(self, runs: list[dict], order_from: int) -> DataFrame:
-        data = [(r["run_id"], r["dataset"], order_from + i) for i, r in enumerate(runs)]
-        return self.spark.createDataFrame(data, "run_id long, dataset string, ord long")
-
-    def run(self, stop_after_runs: int | None = None, fail_before_commit: bool = False) -> dict:
-        """Apply every accepted run not yet applied; return the last commit.
-
-        ``stop_after_runs`` stops after that many runs have been applied in this
-        call, as an interruption would; ``fail_before_commit`` writes the next
-        batch's tables but raises before committing them.
-        """
+    def run(self) -> dict:
+        """Judge what has landed, merge it into the tables and return the last commit."""
+        verdicts = self.verdicts
         state = self._commit()
-        applied = set(state["applied"])
-        pending = [r for r in self._ordered_runs() if r["run_id"] not in applied]
-        if stop_after_runs is not None:
-            pending = pending[:stop_after_runs]
-        size = self.batch_runs or max(len(pending), 1)
-        for start in range(0, len(pending), size):
-            batch = pending[start:start + size]
-            state = self._apply(state, batch, fail_before_commit)
-        return state
-
-    def _apply(self, state: dict, batch: list[dict], fail_before_commit: bool) -> dict:
-        seq = state["seq"] + 1
-        tables = dict(state["tables"])
-        self.store.rows = {}  # counts of this batch's writes only
-        order = self._runs_frame(batch, len(state["applied"]))
-        recs = join_small(self.records, order.select("run_id", "ord"), "run_id")
-        # Silver: one snapshot folder per accepted run, in a fresh folder per batch attempt.
-        silver = f"{self.root}/silver_runs/seq={seq:010d}-{uuid.uuid4().hex[:8]}"
-        recs.drop("ord").write.mode("errorifexists").partitionBy("run_id").parquet(silver)
-        # Dimension first: names of facility and generator runs, later runs winning.
-        named = recs.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR) & F.col("facility").isNotNull())
-        if any(r["dataset"] in (ds.FACILITY, ds.GENERATOR) for r in batch):
-            per_run = named.groupBy("ord", F.col("facility").alias("facility_id")).agg(
-                F.max("facility_name").alias("plant_name"))
-            latest = per_run.groupBy("facility_id").agg(
-                F.max(F.struct("ord", "plant_name")).alias("u")).select("facility_id", "u.plant_name")
-            dim = dimension.upsert_plants(self.dimension(), [latest])
-            tables[ds.DIMENSION] = self.store.publish(ds.DIMENSION, dim, seq)
-        # Facts: each dataset's last accepted run of the batch replaces its fact.
-        for dataset in self.datasets:
-            mine = [r for r in batch if r["dataset"] == dataset]
-            if not mine:
+        pending = [p for p in self._parts() if p not in state["parts"]]
+        if not pending:
+            return state
+        accepted = materialize(verdicts.where("accepted").select("run_id", "dataset", "part", "first_fetched"), "accepted")
+        seq, tables, runs = state["seq"] + 1, dict(state["tables"]), dict(state["runs"])
+        self.store.rows = {}
+        fresh = accepted.where(F.col("part").isin(*pending))
+        if not fresh.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR)).isEmpty():
+            tables[ds.DIMENSION] = self.store.publish(ds.DIMENSION, self._renamed(fresh, pending), seq)
+        latest = accepted.groupBy("dataset").agg(F.max(F.struct("first_fetched", "run_id", "part")).alias("last"))
+        for row in latest.select("dataset", "last.run_id", "last.part").collect():   # one row per dataset
+            if runs.get(row.dataset) == row.run_id and row.part not in pending:
                 continue
-            last = mine[-1]["run_id"]
-            rows = load_rows(recs.where(F.col("run_id") == last), dataset).select(*FACT_COLUMNS[dataset])
-            tables[ds.spec(dataset).fact_table] = self.store.publish(ds.spec(dataset).fact_table, rows, seq)
-        if fail_before_commit:
-            raise RuntimeError("stopped before commit")
-        rows = dict(state.get("rows", {}))
-        rows.update(self.store.rows)
-        new_state = {"seq": seq, "applied": state["applied"] + [r["run_id"] for r in batch],
-                     "tables": tables, "rows": rows}
+            records = self.spark.read.parquet(f"{row.part}/records").where(F.col("run_id") == row.run_id)
+            name = ds.spec(row.dataset).fact_table
+            tables[name] = self.store.publish(name, load_rows(records, row.dataset).select(*FACT_COLUMNS[row.dataset]), seq)
+            runs[row.dataset] = row.run_id
+        new_state = {"seq": seq, "parts": state["parts"] + pending, "tables": tables, "runs": runs,
+                     "rows": state["rows"] | self.store.rows}
         self.store.commit(new_state)
         return new_state
 
+    def _renamed(self, accepted: DataFrame, parts: list[str]) -> DataFrame:
+        """The dimension with each plant's name from the latest run that names it, and that run's stamp."""
+        records = self._read("records", parts).where(F.col("facility").isNotNull()).drop("dataset", "part")
+        runs = accepted.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR)).select("run_id", "first_fetched")
+        names = (join_small(records, runs, "run_id")
+                 .groupBy("first_fetched", "run_id", F.col("facility").alias("facility_id"))
+                 .agg(F.max("facility_name").alias("plant_name")))
+        current = self.table(ds.DIMENSION)
+        if current is None:
+            current = self.plants.select("*", F.lit(None).cast("timestamp").alias("first_fetched"),
+                                         F.lit(None).cast("long").alias("run_id"))
+        return (current.unionByName(names).groupBy("facility_id")
+                .agg(F.max(F.struct("first_fetched", "run_id", "plant_name")).alias("last")).select("facility_id", "last.*"))
+
     # --- silver snapshots -----------------------------------------------------
 
     def silver_snapshots(self) -> DataFrame:
         """Overwrite silver/<dataset> with the latest gated run's records; read them back."""
-        gated = (self.verdicts.where("gated").select("run_id", "dataset", "first_fetched")
-                 .groupBy("dataset").agg(F.max(F.struct("first_fetched", "run_id")).alias("last"))
-                 .select("dataset", F.col("last.run_id").alias("run_id")).collect())
+        gated = (self.verdicts.where("gated").groupBy("dataset")
+                 .agg(F.max(F.struct("first_fetched", "run_id", "part")).alias("last"))
+                 .select("dataset", "last.run_id", "last.part").collect())
         out = None
         for row in gated:
             path = f"{self.root}/silver/{row['dataset']}"
-            (self.records.where(F.col("run_id") == row["run_id"])
+            (self.spark.read.parquet(f"{row['part']}/records").where(F.col("run_id") == row["run_id"])
              .select("dataset", "run_id", "page", "pos", "period", "facility", "facility_name", "generator",
                      "outage", "outage_units")
              .write.mode("overwrite").parquet(path))
@@ -325,19 +310,14 @@ def refresh_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The full replay, interrupted and restarted, ends with the same dimension.
+    """The dimension after national and facility runs were refreshed first and everything else later.
 
-    The job applies one run, stops; fails a batch before its commit; applies
-    two more runs a run at a time; then restarts and finishes the rest.
+    The second refresh resumes on the first one's root: it judges and merges
+    only what the first has not, and ends with the tables of one full refresh.
     """
-    r = Refresh.from_folder(spark, folder)
-    r.run(stop_after_runs=1)
-    try:
-        r.run(stop_after_runs=2, fail_before_commit=True)
-    except RuntimeError:
-        pass
-    Refresh.from_folder(spark, folder, root=r.root, batch_runs=1).run(stop_after_runs=2)
-    final = Refresh.from_folder(spark, folder, root=r.root)
+    first = Refresh.from_folder(spark, folder, datasets=(ds.NATIONAL, ds.FACILITY))
+    first.run()
+    final = Refresh.from_folder(spark, folder, root=first.root)
     final.run()
     return final.dimension()
 

@@ -9,7 +9,6 @@ Jobs cut long lineages by writing such a table and reading it back
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,12 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
+    """The path of a fresh folder under the checkpoint root; whoever writes there creates it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/feedstar/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/feedstar/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, purpose: str):

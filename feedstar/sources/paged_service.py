@@ -25,6 +25,7 @@ Usage::
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import importlib
 import math
 import os
@@ -49,7 +50,7 @@ def http_get(url: str, params: dict, timeout: float) -> tuple[int | None, str |
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, OSError):
+    except (OSError, http.client.HTTPException):      # also a body cut off while it was read
         return None, None
 
 

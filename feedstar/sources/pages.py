@@ -52,15 +52,16 @@ def _total_as_long(text) -> F.Column:
 def parse_envelopes(pages: DataFrame) -> DataFrame:
     """Add valid, data (raw record texts), records, total and error_message.
 
-    ``valid`` is true when the body is JSON; a body that does not fit the
-    envelope schema is re-checked as generic JSON, which only those rare rows
-    pay for.
+    ``valid`` is true when the body is exactly one JSON value: text after it or
+    single-quoted names make it invalid, and then it has no records.
     """
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = pages.withColumn("_env", env)
     clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
-    valid = clean | F.try_parse_json(F.col("body")).isNotNull()
-    data = F.when(clean, F.col("_env.response.data"))
+    # Between brackets, text after the first value is an error or a second element.
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    valid = F.coalesce(F.size(elements) == 1, F.lit(False))
+    data = F.when(clean & valid, F.col("_env.response.data"))
     # error is kept as text so an odd error value cannot invalidate the records.
     message = F.coalesce(F.get_json_object(F.col("_env.error"), "$.message"),
                          F.when(F.col("status") == 403, F.lit(FORBIDDEN_MESSAGE)))

@@ -12,10 +12,8 @@ current rows with its update into new folders named by the batch id, then
 publishes a manifest naming the current folder of every part.  Work per batch
 therefore follows the touched years, not the whole fact.  The manifest is
 written by create-then-rename, so readers see the fact before or after a
-batch, never half of one.  A replayed batch whose manifest exists is skipped;
-one interrupted before its manifest is rebuilt from the previous manifest in a
-fresh folder.  The stream's checkpoint makes a restart continue where it
-stopped.
+batch, never half of one.  A batch that is delivered again, by a restart or by
+a stream with a new checkpoint, is merged again and changes nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstar.operators.facts import generator_fact
-from feedstar.sinks.publish import exists, list_names, read_text, write_text_atomic
+from feedstar.sinks.publish import list_names, read_text, write_text_atomic
 
 FACT_TABLE = "fact_generator_outages"
 KEYS = ["period", "facility_id", "generator"]
@@ -60,13 +58,11 @@ class GeneratorFactSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        manifest = f"{self.table}/_manifests/{batch_id + 1:010d}.json"
-        if exists(spark, manifest):
-            return  # already applied; a replayed batch carries the same rows
+        # Manifests are numbered by themselves: a stream with a new checkpoint counts its batches from 0 again.
+        number, parts = newest_manifest(spark, self.table)
         update = generator_fact(batch).withColumn("part", _part_of(F.col("period")))
         # Distinct years of one batch: a handful of values.
         touched = sorted(r["part"] for r in update.select("part").distinct().collect())
-        parts = manifest_before(spark, self.table, batch_id)
         current = [parts[p] for p in touched if p in parts]
         merged = update.drop("part")
         if current:
@@ -77,17 +73,15 @@ class GeneratorFactSink:
          .write.mode("overwrite").partitionBy("part").parquet(out))
         new_parts = dict(parts)
         new_parts.update({p: f"{out}/part={p}" for p in touched})
-        write_text_atomic(spark, manifest, json.dumps({"parts": new_parts}, sort_keys=True))
+        write_text_atomic(spark, f"{self.table}/_manifests/{number + 1:010d}.json", json.dumps({"parts": new_parts}, sort_keys=True))
 
 
-def manifest_before(spark: SparkSession, table: str, batch_id: int | None = None) -> dict:
-    """Part folders of the newest manifest published before ``batch_id`` (or the newest)."""
-    names = [n for n in list_names(spark, f"{table}/_manifests") if n.endswith(".json")]
-    if batch_id is not None:
-        names = [n for n in names if int(n[:-5]) <= batch_id]
+def newest_manifest(spark: SparkSession, table: str) -> tuple[int, dict]:
+    """Number and part folders of the newest manifest; 0 and none before the first."""
+    names = sorted(n for n in list_names(spark, f"{table}/_manifests") if n.endswith(".json"))
     if not names:
-        return {}
-    return json.loads(read_text(spark, f"{table}/_manifests/{names[-1]}"))["parts"]
+        return 0, {}
+    return int(names[-1][:-5]), json.loads(read_text(spark, f"{table}/_manifests/{names[-1]}"))["parts"]
 
 
 def start(records: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -108,7 +102,7 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
 
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact as last published (empty before the first batch)."""
-    parts = manifest_before(spark, f"{root.rstrip('/')}/{FACT_TABLE}")
+    _, parts = newest_manifest(spark, f"{root.rstrip('/')}/{FACT_TABLE}")
     paths = sorted(parts.values())
     if not paths:
         return spark.createDataFrame([], FACT_SCHEMA)

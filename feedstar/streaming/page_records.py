@@ -4,17 +4,17 @@ Pages of a run can arrive in any order and batch split, and a late page can
 change its run's cutoff: it may show that the run stopped earlier, or was
 aborted.  So nothing is emitted on a page's own evidence.  Each micro-batch
 
-1. appends its pages to a bronze folder named by the batch id (replaying a
-   batch rewrites the same folder, so bronze holds each delivery once);
+1. appends its pages to a new bronze folder (a page delivered twice counts
+   once, like a page fetched twice);
 2. takes the runs it touched and re-decides each of them from all of that
    run's bronze pages (the same cutoff as the batch job, ``PageSet``);
 3. writes those runs' kept records, and one marker row per touched run, into
-   folders named by the batch id.
+   folders of the same number.
 
 The current result is, per run, the records written by the latest batch that
 touched it; a run that turned out aborted has a marker and no records.  Work
-per batch is proportional to the runs it touches, writes are idempotent per
-batch id, and the checkpoint lets a restart continue without duplicates.
+per batch is proportional to the runs it touches, and a batch delivered again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedstar.operators.joins import join_small
 from feedstar.plans.pages import PageSet
-from feedstar.sinks.publish import exists
+from feedstar.sinks.publish import exists, list_names
 from feedstar.sources.pages import PAGE_COLUMNS
 
 PAGE_SCHEMA = ("run_id bigint, dataset string, page int, page_offset bigint, page_length int, status int, "
@@ -52,7 +52,9 @@ class RunRecordsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"batch={batch_id:010d}"
+        # Deliveries are numbered by themselves: a stream with a new checkpoint counts its batches from 0 again.
+        earlier = [int(n.removeprefix("batch=")) for n in list_names(spark, f"{self.root}/bronze") if n.startswith("batch=")]
+        tag = f"batch={max(earlier, default=0) + 1:010d}"
         # Bronze is partitioned by a hash bucket of the run, so re-deciding the
         # touched runs reads only their buckets, not every page ever received.
         (batch.select(*PAGE_COLUMNS).withColumn("run_bucket", _bucket())

@@ -132,3 +132,14 @@ def test_capped_runs_stop_at_whole_pages(spark):
     ps = PageSet(spark, spark.createDataFrame(rows, SCHEMA), cap=5000, stage=False)
     r = ps.run_status().first()
     assert (r["status"], r["pages_kept"], r["records_kept"]) == ("ok", 2, 6000)
+
+
+def test_only_one_whole_json_value_is_valid(spark):
+    """Bodies damaged on purpose."""
+    from feedstar.sources.pages import parse_envelopes
+
+    good = '{"response":{"total":1,"data":[{"period":"2026-03-01"}]}}'
+    bodies = {good: (True, 1), f" {good} ": (True, 1), f"{good} trailing": (False, 0), f"{good},{good}": (False, 0),
+              good.replace('"', "'"): (False, 0), good[:-1]: (False, 0), "": (False, 0), "[]": (True, 0)}
+    rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, status int").withColumn("copy", F.col("body"))
+    assert {r.copy: (r.valid, r.records) for r in parse_envelopes(rows).collect()} == bodies

@@ -52,3 +52,11 @@ def test_row_json_writes_nulls_and_iso_dates(spark):
     df = df.select(F.to_date("p").alias("period"), "plant_name", "outage")
     text = df.select(row_json("period", "plant_name", "outage")).first()[0]
     assert json.loads(text) == {"period": "2026-03-01", "plant_name": None, "outage": 100.0}
+
+
+def test_rows_as_json_write_nan_as_null(spark):
+    from feedstar.functions.parse import row_json
+
+    rows = spark.createDataFrame([("NaN", float("nan")), (None, 1.5)], "name string, outage double")
+    assert [r[0] for r in rows.select(row_json("name", "outage")).collect()] == [
+        '{"name":"NaN","outage":null}', '{"name":null,"outage":1.5}']

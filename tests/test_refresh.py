@@ -6,6 +6,8 @@ Page bodies are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
+
 from feedstar.plans.refresh import Refresh
 from feedstar.sinks.publish import list_names
 
@@ -57,27 +59,65 @@ def test_later_accepted_run_replaces_the_whole_fact(spark):
     assert r._commit()["rows"] == {"fact_facility_outages": 1, "dim_facilities": 2}
 
 
-def test_resume_after_a_stop_matches_a_straight_run(spark):
-    runs = [run_page(30 + i, i, [rec(str(i % 3), f"2026-03-0{i + 1}", str(i), f"Name {i}")]) for i in range(5)]
+def tables_of(refresh):
+    return (sorted(map(tuple, refresh.dimension().collect())), sorted(map(tuple, refresh.fact(FAC).collect())))
+
+
+def five_runs():
+    return [run_page(30 + i, i, [rec(str(i % 3), f"2026-03-0{i + 1}", str(i), f"Name {i}")]) for i in range(5)]
+
+
+def test_runs_that_land_later_or_late_end_like_one_refresh(spark):
+    runs = five_runs()
     pages, plants = make(spark, runs)
     straight = Refresh(spark, pages, plants, datasets=(FAC,))
     straight.run()
-    resumed = Refresh(spark, pages, plants, datasets=(FAC,), batch_runs=1)
-    resumed.run(stop_after_runs=2)
-    try:
-        resumed.run(stop_after_runs=1, fail_before_commit=True)
-    except RuntimeError:
-        pass
-    again = Refresh(spark, pages, plants, root=resumed.root, datasets=(FAC,))
-    state = again.run()
-    assert sorted(state["applied"]) == list(range(30, 35))
-    assert len(state["applied"]) == len(set(state["applied"]))
-    assert sorted(map(tuple, again.dimension().collect())) == sorted(map(tuple, straight.dimension().collect()))
-    assert sorted(map(tuple, again.fact(FAC).collect())) == sorted(map(tuple, straight.fact(FAC).collect()))
-    # A further run applies nothing and writes no new commit.
-    commits = list_names(spark, f"{again.root}/_commits")
-    Refresh(spark, pages, plants, root=resumed.root, datasets=(FAC,)).run()
-    assert list_names(spark, f"{again.root}/_commits") == commits
+    root = None
+    for landed in ([2], [2, 4], [0, 2, 4], [0, 1, 2, 3, 4]):
+        pages, _ = make(spark, [runs[i] for i in landed])
+        step = Refresh(spark, pages, plants, root=root, datasets=(FAC,))
+        step.run()
+        root = step.root
+    assert tables_of(step) == tables_of(straight)
+    # Nothing new has landed: no new commit.
+    commits = list_names(spark, f"{root}/_commits")
+    Refresh(spark, pages, plants, root=root, datasets=(FAC,)).run()
+    assert list_names(spark, f"{root}/_commits") == commits
+
+
+def test_a_stop_before_the_commit_changes_nothing_and_is_made_up_for(spark, monkeypatch):
+    runs = five_runs()
+    pages, plants = make(spark, runs[:2])
+    refresh = Refresh(spark, pages, plants, datasets=(FAC,))
+    refresh.run()
+    before = tables_of(refresh)
+    pages, _ = make(spark, runs)
+    again = Refresh(spark, pages, plants, root=refresh.root, datasets=(FAC,))
+    with monkeypatch.context() as patch:
+        patch.setattr(again.store, "commit", lambda state: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            again.run()
+    assert tables_of(again) == before
+    again.run()
+    straight = Refresh(spark, pages, plants, datasets=(FAC,))
+    straight.run()
+    assert tables_of(again) == tables_of(straight)
+
+
+def test_a_run_completed_by_a_later_page_is_judged_again(spark):
+    """The first delivery ends with a refused request; the second brings that page."""
+    first, second = [rec("1", "2026-03-01", "10")], [rec("2", "2026-03-01", "5")]
+    page = lambda n, records, status: (50, FAC, n, n, 1, status, 1, dt.datetime(2026, 3, 1, 0, n, status % 7),
+                                       json.dumps({"response": {"total": 2, "data": records}}))
+    pages, plants = make(spark, [page(0, first, 200), page(1, [], 503)])
+    refresh = Refresh(spark, pages, plants, datasets=(FAC,))
+    refresh.run()
+    assert refresh.fact(FAC).count() == 0
+    later = (*page(1, second, 200)[:7], dt.datetime(2026, 3, 2), page(1, second, 200)[8])
+    pages, _ = make(spark, [page(0, first, 200), page(1, [], 503), later])
+    refresh = Refresh(spark, pages, plants, root=refresh.root, datasets=(FAC,))
+    refresh.run()
+    assert refresh.fact(FAC).count() == 2
 
 
 def test_unknown_dataset_is_rejected_before_work(spark):

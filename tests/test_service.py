@@ -107,13 +107,37 @@ def test_queries_over_published_gold_match_queries_over_feeds(spark, odd):
         assert len(a) > 0
 
 
-def test_a_second_star_load_commits_again(spark, odd):
-    from feedstar.plans.loading import load_star, published_gold
-
-    _, store = load_star(spark, odd)
-    load_star(spark, odd, root=store.root)
-    assert store.last_commit()["seq"] == 2
-    assert published_gold(store).dimension.count() == Gold(spark, odd).dimension.count()
+def star_tables(spark, folder, facility, generator):
+    """Made-up landed tables with the given facility and generator records."""
+    import datetime as dt
+
+    at = dt.datetime(2026, 1, 1)
+    feed = "period string, facility string, facility_name string, outage string, outage_units string, fetched_at timestamp"
+    spark.createDataFrame([(*r, "megawatts", at) for r in facility], feed).write.parquet(f"{folder}/facility_feed.parquet")
+    spark.createDataFrame([(*r, "1", "megawatts", at) for r in generator],
+                          feed.replace("outage_units", "generator string, outage_units")).write.parquet(
+        f"{folder}/generator_feed.parquet")
+    spark.createDataFrame([("junk", "1", "megawatts", at)],
+                          "period string, outage string, outage_units string, fetched_at timestamp").write.parquet(
+        f"{folder}/national_feed.parquet")
+    spark.createDataFrame([("1", "Old One", at)], "facility_id string, plant_name string, updated_at timestamp").write.parquet(
+        f"{folder}/published_plants.parquet")
+
+
+def test_a_rejected_star_load_leaves_no_trace(spark, tmp_path):
+    from feedstar.plans.loading import load_star
+
+    good, bad = [("2026-03-01", "1", "New One", "5")], [("junk", "2", "Two", "5")]
+    star_tables(spark, str(tmp_path / "a"), good, bad)
+    report, store = load_star(spark, str(tmp_path / "a"))
+    assert {r.dataset for r in report.collect() if r.accepted} == {"facility"}
+    tables = store.last_commit()["tables"]
+    assert set(tables) == {"dim_facilities", "fact_facility_outages"}
+    names = spark.read.parquet(tables["dim_facilities"]).collect()
+    assert {(r.facility_id, r.plant_name) for r in names} == {("1", "New One")}
+    star_tables(spark, str(tmp_path / "b"), bad, bad)
+    load_star(spark, str(tmp_path / "b"), root=store.root)
+    assert store.last_commit()["tables"] == tables
 
 
 def test_deep_offsets_answer_nothing_without_overflow(spark, small):

@@ -67,7 +67,7 @@ def test_page_records_stream_drops_runs_shown_aborted_later(spark):
 
 
 def test_replaying_a_batch_changes_nothing_and_touches_only_its_years(spark):
-    from feedstar.streaming.generator_facts import FACT_TABLE, GeneratorFactSink, manifest_before
+    from feedstar.streaming.generator_facts import FACT_TABLE, GeneratorFactSink, newest_manifest
 
     root = tempfile.mkdtemp(prefix="sink-")
     sink = GeneratorFactSink(root)
@@ -78,9 +78,30 @@ def test_replaying_a_batch_changes_nothing_and_touches_only_its_years(spark):
     sink(first, 0)
     sink(second, 1)
     before = sorted(map(repr, generator_facts.current_fact(spark, root).collect()))
-    parts = manifest_before(spark, f"{root}/{FACT_TABLE}")
+    _, parts = newest_manifest(spark, f"{root}/{FACT_TABLE}")
     assert "/b=0000000000-" in parts["2020"] and parts["2020"].endswith("/part=2020")
     assert "/b=0000000001-" in parts["2026"] and "none" in parts
     sink(second, 1)
     assert sorted(map(repr, generator_facts.current_fact(spark, root).collect())) == before
     assert sorted(map(repr, generator_fact(first.unionByName(second)).collect())) == before
+
+
+def test_a_new_checkpoint_on_an_existing_root_loses_nothing(spark, tmp_path):
+    """Batch numbers start again at 0, as they do for a stream with a new checkpoint.  Pages are made up."""
+    import datetime as dt
+
+    from feedstar.streaming import generator_facts, page_records
+
+    at = dt.datetime(2026, 1, 1)
+    sink = generator_facts.GeneratorFactSink(str(tmp_path / "fact"))
+    for facility in ("1", "2", "2"):
+        row = ("2026-03-01", facility, "Name", "1", "5", "megawatts", at)
+        sink(spark.createDataFrame([row], generator_facts.FEED_SCHEMA), 0)
+    assert {r.facility_id for r in generator_facts.current_fact(spark, str(tmp_path / "fact")).collect()} == {"1", "2"}
+
+    body = '{"response":{"total":1,"data":[{"period":"2026-03-01","facility":"1","outage":"5"}]}}'
+    sink = page_records.RunRecordsSink(str(tmp_path / "records"))
+    for run in (1, 2, 2):
+        row = (run, "facility-nuclear-outages", 0, 0, 1000, 200, 1, at, body)
+        sink(spark.createDataFrame([row], page_records.PAGE_SCHEMA), 0)
+    assert sorted(r.run_id for r in page_records.current_records(spark, str(tmp_path / "records")).collect()) == [1, 2]
