@@ -104,6 +104,7 @@ class Refresh:
             ds.spec(d)
         self.spark = spark
         self.datasets = tuple(datasets)
+        self.fetches = pages.select("run_id", "dataset", "fetched_at")
         # A page that lost its dataset still belongs to its run.
         self.pages = pages.where(F.col("dataset").isin(*self.datasets) | F.col("dataset").isNull())
         self.plants = plants.select("facility_id", "plant_name")
@@ -131,9 +132,11 @@ class Refresh:
 
     def judge_new_runs(self) -> None:
         """Save records and verdicts of every run with pages that no part has seen."""
-        landed_runs = (self.pages.groupBy("run_id")
-                       .agg(F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched"),
-                            F.max("dataset").alias("named")).where(F.col("named").isNotNull()).drop("named"))
+        # A run's first fetch counts whatever it asked for; its pages are read for these datasets only.
+        mine = F.count(F.when(F.col("dataset").isin(*self.datasets), 1))
+        landed_runs = (self.fetches.groupBy("run_id")
+                       .agg(F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched"), mine.alias("mine"))
+                       .where("mine > 0").drop("mine"))
         parts, pages = self._parts(), self.pages
         if parts:
             seen = self._read("verdicts", parts).select("run_id", "fetches")
