@@ -42,8 +42,9 @@ CANDIDATE = 0.3
 #: Share of an item's words that a leak holds in order; the lower one needs the answer too.
 VERBATIM, PARAPHRASE = 0.8, 0.5
 ANSWER = 0.6
-#: Half passages handled at a time, to bound a task's memory.
+#: Half passages and texts handled at a time, to bound a task's memory.
 HALVES_AT_ONCE = 2_048
+TEXTS_AT_ONCE = 512
 
 WORDS = re.compile(r"[^\W_]+")
 ANSWER_MARK = re.compile(r"(?i)\banswer\s*:|[.!?](?=\s)")
@@ -226,7 +227,9 @@ def leak_search(block: Block, entry: ArrayType):
 
     @F.arrow_udf(entry)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(names, leak)) for leak in leaks] for leaks in block.search(texts.to_pylist())], arrow)
+        found = [leaks for at in range(0, len(texts), TEXTS_AT_ONCE)
+                 for leaks in block.search(texts[at:at + TEXTS_AT_ONCE].to_pylist())]
+        return pa.array([[dict(zip(names, leak)) for leak in leaks] for leaks in found], arrow)
 
     return search
 
