@@ -19,6 +19,10 @@ no commit names yet.  Every plant name keeps the stamp (first fetch, run id) of
 the run that set it, and a fact belongs to its dataset's latest accepted run, so
 a late run changes only what no later run has set, and merging twice changes
 nothing.  A stop before the commit leaves the previous tables current.
+
+A run that a request error cut short is left out by default.  With
+``allow_partial`` it counts like an ``ok`` run, and what it fetched replaces the
+whole fact.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from feedstar import datasets as ds
 from feedstar.functions.parse import parse_period
 from feedstar.operators import runs as R
 from feedstar.operators.joins import join_small
+from feedstar.operators.ordering import number_rows
 from feedstar.plans.pages import PageSet
 from feedstar.session import materialize, new_work_dir
 from feedstar.sinks.publish import TableStore, exists, list_names
@@ -96,14 +101,18 @@ def run_checks(records: DataFrame) -> DataFrame:
 
 
 class Refresh:
-    """The tables of some datasets, kept current from saved refresh runs under one root."""
+    """The tables of some datasets, kept current from saved refresh runs under one root.
+
+    Verdicts are saved under the root, so use one root with one ``allow_partial``.
+    """
 
     def __init__(self, spark: SparkSession, pages: DataFrame, plants: DataFrame, root: str | None = None,
-                 datasets: tuple[str, ...] = KNOWN):
+                 datasets: tuple[str, ...] = KNOWN, allow_partial: bool = False):
         for d in datasets:
             ds.spec(d)
         self.spark = spark
         self.datasets = tuple(datasets)
+        self.loadable = (R.OK, R.PARTIAL) if allow_partial else (R.OK,)
         self.fetches = pages.select("run_id", "dataset", "fetched_at")
         # A page that lost its dataset still belongs to its run.
         self.pages = pages.where(F.col("dataset").isin(*self.datasets) | F.col("dataset").isNull())
@@ -157,9 +166,10 @@ class Refresh:
             F.coalesce("null_keys", F.lit(0)).cast("long").alias("null_keys"),
             F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
             F.coalesce("overlong", F.lit(0)).cast("long").alias("overlong"))
-        gated = (F.col("status") == R.OK) & (F.col("records") > 0)
+        complete = F.col("status").isin(*self.loadable)
+        gated = complete & (F.col("records") > 0)
         clean = (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0) & (F.col("overlong") == 0)
-        outcome = (F.when(F.col("status") != R.OK, F.col("status"))
+        outcome = (F.when(~complete, F.col("status"))
                    .when(F.col("records") == 0, F.lit(EMPTY))
                    .when(~clean, F.lit(REJECTED))
                    .otherwise(F.lit(PUBLISHED)))
@@ -240,6 +250,39 @@ class Refresh:
         return (current.unionByName(names).groupBy("facility_id")
                 .agg(F.max(F.struct("first_fetched", "run_id", "plant_name")).alias("last")).select("facility_id", "last.*"))
 
+    def changes(self) -> DataFrame:
+        """What each published run inserted, updated and deleted in its dataset's fact.
+
+        Every fact row counts as new for its own run and as old for the next
+        one; both meet in one aggregate per run and key.
+        """
+        published = number_rows(self.verdicts.where("accepted").select("dataset", "first_fetched", "run_id", "part"),
+                                [F.col("dataset"), F.col("first_fetched"), F.col("run_id")], "turn")
+        published = materialize(published, "published-runs")
+        parts = self._parts()
+        records = join_small(self._read("records", parts), published.select("run_id", "part"), ["run_id", "part"],
+                             "left_semi")
+        keys = ["period", "facility_id", "generator"]
+        rows = None
+        for d in self.datasets:
+            fact = load_rows(records, d)
+            one = fact.select("run_id", *[F.col(k) if k in fact.columns else F.lit(None).cast("string").alias(k)
+                                          for k in keys], F.struct("outage").alias("row"))
+            rows = one if rows is None else rows.unionByName(one)
+        none = F.lit(None).cast("struct<outage: double>")
+        sides = F.explode(F.array(F.struct(F.col("turn"), F.col("row").alias("new"), none.alias("old")),
+                                  F.struct((F.col("turn") + 1).alias("turn"), none.alias("new"), F.col("row").alias("old"))))
+        change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+                  .when(~F.col("new.outage").eqNullSafe(F.col("old.outage")), "update"))
+        changed = (join_small(rows, published.select("run_id", "dataset", "turn"), "run_id")
+                   .select("dataset", *keys, sides.alias("side")).select("dataset", *keys, "side.*")
+                   .groupBy("dataset", "turn", *keys).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+                   .withColumn("change", change).where("change is not null"))
+        # A dataset's last run has no next one, which this join leaves out.
+        return join_small(changed, published.select("dataset", "turn", "run_id"), ["dataset", "turn"]).select(
+            "dataset", "run_id", *keys, "change", F.col("old.outage").alias("old_outage"),
+            F.col("new.outage").alias("new_outage"))
+
     # --- silver snapshots -----------------------------------------------------
 
     def silver_snapshots(self) -> DataFrame:
@@ -330,6 +373,27 @@ def write_silver_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return Refresh.from_folder(spark, folder).silver_snapshots()
 
 
+def refresh_with_partial_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The three facts left published when runs cut short by a request error are loaded too."""
+    r = Refresh.from_folder(spark, folder, allow_partial=True)
+    publishers = r.run()["runs"]                                         # one run per dataset
+    runs = r.verdicts.where(F.col("run_id").isin(*publishers.values())).select(
+        "dataset", "run_id", (F.col("status") == R.PARTIAL).alias("partial"))
+    facts = None
+    for dataset in KNOWN:
+        fact = r.fact(dataset)
+        one = fact.select(F.lit(dataset).alias("dataset"),
+                          *[F.col(c) if c in fact.columns else F.lit(None).cast("string").alias(c)
+                            for c in FACT_COLUMNS[ds.GENERATOR]])
+        facts = one if facts is None else facts.unionByName(one)
+    return facts.join(F.broadcast(runs), "dataset").select("dataset", "run_id", "partial", *FACT_COLUMNS[ds.GENERATOR])
+
+
+def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row that a published run inserted, updated or deleted, for copies that follow along."""
+    return Refresh.from_folder(spark, folder).changes()
+
+
 def refresh_dataset(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """Refresh one named dataset end to end and return its outcome as one row.
 

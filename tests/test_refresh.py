@@ -17,9 +17,9 @@ PLANTS = "facility_id string, plant_name string, updated_at timestamp"
 FAC = "facility-nuclear-outages"
 
 
-def run_page(run, day_offset, records, dataset=FAC, page=0, status=200):
+def run_page(run, day_offset, records, dataset=FAC, page=0, status=200, total=None):
     at = dt.datetime(2026, 3, 1) + dt.timedelta(days=day_offset, seconds=page)
-    body = json.dumps({"response": {"total": len(records), "data": records}})
+    body = json.dumps({"response": {"total": total or len(records), "data": records}})
     return (run, dataset, page, 0, 1000, status, 1, at, body)
 
 
@@ -138,3 +138,30 @@ def test_unknown_dataset_runs_are_logged_not_loaded(spark, tmp_path):
     log = {r["run_id"]: (r["dataset"], r["status"], r["outcome"], r["records"])
            for r in refresh_run_log(spark, folder).collect()}
     assert log == {40: (FAC, "ok", "published", 1), 41: ("solar-outages", "ok", "unknown_dataset", 1)}
+
+
+def test_partial_run_replaces_the_fact_only_on_request(spark):
+    pages, plants = make(spark, [run_page(60, 0, [rec("1", "2026-03-01", "10"), rec("2", "2026-03-01", "5")]),
+                                 run_page(61, 1, [rec("1", "2026-03-02", "3")] * 1000, total=1500),
+                                 run_page(61, 1, [], page=1, status=503)])
+    by_default = Refresh(spark, pages, plants, datasets=(FAC,))
+    assert by_default.run()["runs"] == {FAC: 60}
+    on_request = Refresh(spark, pages, plants, datasets=(FAC,), allow_partial=True)
+    assert on_request.run()["runs"] == {FAC: 61}
+    assert [tuple(x) for x in on_request.fact(FAC).collect()] == [(dt.date(2026, 3, 2), "1", 3.0)]
+
+
+def test_changes_of_each_published_run(spark):
+    nation = "us-nuclear-outages"
+    pages, plants = make(spark, [
+        run_page(70, 0, [rec("1", "2026-03-01", "10"), rec("2", "2026-03-01", "5"), rec("3", "2026-03-01", None)]),
+        run_page(71, 1, [rec("1", "junk", "1")]),                       # rejected, so it changes nothing
+        run_page(72, 2, [rec("1", "2026-03-01", "11"), rec("3", "2026-03-01", None), rec("4", "2026-03-01", "1")]),
+        run_page(73, 3, [rec("x", "2026-03-01", "7")], dataset=nation)])
+    day = dt.date(2026, 3, 1)
+    got = {tuple(x) for x in Refresh(spark, pages, plants).changes().collect()}
+    assert got == {
+        (FAC, 70, day, "1", None, "insert", None, 10.0), (FAC, 70, day, "2", None, "insert", None, 5.0),
+        (FAC, 70, day, "3", None, "insert", None, None), (FAC, 72, day, "1", None, "update", 10.0, 11.0),
+        (FAC, 72, day, "2", None, "delete", 5.0, None), (FAC, 72, day, "4", None, "insert", None, 1.0),
+        (nation, 73, day, None, None, "insert", None, 7.0)}
