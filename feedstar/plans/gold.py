@@ -9,6 +9,7 @@ the join check its real size before broadcasting it.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,12 @@ from feedstar.sources import landed
 
 
 class Gold:
-    def __init__(self, spark: SparkSession, folder: str):
+    """Gold tables of one folder; with ``day``, the facts hold that day only."""
+
+    def __init__(self, spark: SparkSession, folder: str, day: date | None = None):
         self.spark = spark
         self.folder = folder
+        self.day = day
 
     @cached_property
     def facility_feed(self) -> DataFrame:
@@ -54,14 +58,18 @@ class Gold:
         self.upserted_dimension().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _asked(self, feed: DataFrame) -> DataFrame:
+        """The feed's rows of the asked day.  Only one text parses to a day, so the scan can filter on it."""
+        return feed if self.day is None else feed.where(F.col("period") == self.day.isoformat())
+
     def facility_fact(self) -> DataFrame:
-        return facts.gold_facility_fact(self.facility_feed)
+        return facts.gold_facility_fact(self._asked(self.facility_feed))
 
     def generator_fact(self) -> DataFrame:
-        return facts.gold_generator_fact(self.generator_feed)
+        return facts.gold_generator_fact(self._asked(self.generator_feed))
 
     def national_fact(self) -> DataFrame:
-        return facts.gold_national_fact(self.national_feed)
+        return facts.gold_national_fact(self._asked(self.national_feed))
 
     def with_names(self, fact: DataFrame) -> DataFrame:
         """Inner join to the dimension on exact facility_id: adds plant_name."""

@@ -96,7 +96,7 @@ def get_data(spark: SparkSession, folder: str, dataset: str = ds.FACILITY, limit
              gold: Gold | None = None) -> DataFrame:
     """One page of a dataset, as the service's data endpoint returns it, numbered by row_no."""
     limit, offset, day, fac = check_request(dataset, limit, offset, period, facility_id)
-    g = gold or Gold(spark, folder)
+    g = gold or Gold(spark, folder, day)
     if dataset == ds.FACILITY:
         rows, order, cols = g.facility_rows(), facility_order(), ["period", "plant_name", "outage"]
     elif dataset == ds.GENERATOR:

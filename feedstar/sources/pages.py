@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 ENVELOPE_SCHEMA = ("response struct<total string, data array<string>>, "
                    "error string, _corrupt string")
 
+#: A number in one of the record fields.  Inside a JSON string the quotes would be escaped, so it matches none.
+NUMBER_FIELD = r'("(?:period|facility|facilityName|generator|outage|outage-units)"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
+
 #: Message the service implies for a refused key when the body names none.
 FORBIDDEN_MESSAGE = "Invalid API Key"
 
@@ -55,7 +58,8 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
     ``valid`` is true when the body is exactly one JSON value: text after it or
     single-quoted names make it invalid, and then it has no records.
     """
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    # Quoted, a number keeps its text as written; the JSON reader would turn 450.50 into 450.5.
+    env = F.from_json(F.regexp_replace("body", NUMBER_FIELD, '$1"$2"'), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = pages.withColumn("_env", env)
     clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
     # Between brackets, text after the first value is an error or a second element.

@@ -143,3 +143,15 @@ def test_only_one_whole_json_value_is_valid(spark):
               good.replace('"', "'"): (False, 0), good[:-1]: (False, 0), "": (False, 0), "[]": (True, 0)}
     rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, status int").withColumn("copy", F.col("body"))
     assert {r.copy: (r.valid, r.records) for r in parse_envelopes(rows).collect()} == bodies
+
+
+def test_numbers_keep_their_text(spark):
+    """A made-up page with figures as a careless sender might write them."""
+    from feedstar.sources.pages import parse_envelopes
+
+    body = ('{"response":{"total":3,"data":[{"outage":450.50,"facility" : 7},{"outage":1e3,"period":null},'
+            '{"outage":"-0.10","facilityName":"say \\\\"outage\\\\": 5.0"}]}}')
+    body = body.replace('\\\\', '\\')
+    data = parse_envelopes(spark.createDataFrame([(body, 200)], "body string, status int")).select(F.explode("data").alias("r"))
+    got = [(r.outage, r.facility, r.facility_name) for r in data.select(*record_fields(F.col("r"))).collect()]
+    assert got == [("450.50", "7", None), ("1e3", None, None), ("-0.10", None, 'say "outage": 5.0')]

@@ -148,3 +148,8 @@ def test_deep_offsets_answer_nothing_without_overflow(spark, small):
         "request_id long, dataset string, page_limit int, page_offset int, period string, facility_id string")
     got = answer_requests(reqs, Gold(spark, small)).collect()
     assert sorted((r["request_id"], r["row_no"]) for r in got) == [(2, 1), (2, 2), (2, 3)]
+
+
+def test_day_filter_reaches_the_feed_scan(spark, small):
+    plan = _plan(service.get_data(spark, small, period="2026-03-01"))
+    assert "EqualTo(period,2026-03-01)" in plan
