@@ -26,6 +26,9 @@ SAMPLE_RATE = 0.1
 #: Record count at which a capped refresh stops, at whole pages (the service client's safety brake).
 SAFETY_CAP = 5000
 
+#: What the cutoff needs to know of a judged page.
+SUMMARY_COLUMNS = ["run_id", "page", "dataset", "outcome", "records", "total", "page_length"]
+
 FORBIDDEN, REQUEST_ERROR, INVALID, EMPTY, DATA = "forbidden", "request_error", "invalid", "empty", "data"
 OK, PARTIAL, ABORTED = "ok", "partial", "aborted"
 
@@ -95,8 +98,7 @@ def run_cutoffs(judged: DataFrame, cap: int | None = None) -> tuple[DataFrame, D
     With ``cap`` a data page also stops the run once (page+1)*page_length
     reaches it.
     """
-    summary = judged.select("run_id", "page", "dataset", "outcome", "records", "total", "page_length",
-                            F.lit(1).alias("present"))
+    summary = judged.select(*SUMMARY_COLUMNS, F.lit(1).alias("present"))
     sums = running_sums(summary, ["run_id"], "page", ["records", "present"])
     contiguous = F.col("present_through") == F.col("page") + 1
     stops = (F.col("records_through") >= F.col("total")) | (F.col("records") < F.col("page_length"))

@@ -1,7 +1,7 @@
 """Jobs over saved page responses (``feed_pages``): the bronze layer.
 
-``PageSet`` parses a page table once (latest fetch per page, envelope,
-validation sample, outcome), saves that parsed copy, and derives from it the
+``PageSet`` parses a page table (latest fetch per page, envelope, validation
+sample, outcome), saves a narrow summary of each page, and derives from it the
 per-run cutoff a sequential fetch would apply, the kept pages and their typed
 records.  Every public function takes (spark, folder) and returns a DataFrame.
 """
@@ -34,7 +34,11 @@ def record_fields(record) -> list:
 
 
 class PageSet:
-    """Parsed pages of one page table, with the sequential-fetch cutoff applied."""
+    """Parsed pages of one page table, with the sequential-fetch cutoff applied.
+
+    With ``stage`` the parsed pages are saved with their records, which pays off
+    where the records are read; the cutoff alone needs only the summary.
+    """
 
     def __init__(self, spark: SparkSession, pages: DataFrame, cap: int | None = None, stage: bool = True):
         self.spark = spark
@@ -42,9 +46,16 @@ class PageSet:
         self.cap = cap
         self.stage = stage
 
+    @classmethod
+    def from_judged(cls, spark: SparkSession, judged: DataFrame) -> PageSet:
+        """Over pages that were parsed and judged before, one row per run and page."""
+        page_set = cls(spark, judged, stage=False)
+        page_set.judged = judged
+        return page_set
+
     @cached_property
     def judged(self) -> DataFrame:
-        """Parsed, judged pages; written once and read back so bodies are parsed once."""
+        """Parsed, judged pages."""
         judged = R.judge_pages(parsed_pages(self.pages))
         if not self.stage:
             return judged
@@ -54,7 +65,7 @@ class PageSet:
 
     @cached_property
     def _cutoffs(self) -> tuple[DataFrame, DataFrame]:
-        return R.run_cutoffs(self.judged, cap=self.cap)
+        return R.run_cutoffs(materialize(self.judged.select(*R.SUMMARY_COLUMNS), "page-summary"), cap=self.cap)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -134,7 +145,7 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_progress_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per kept page: its records, records so far in the run, and the advertised total."""
-    kept = _pages(spark, folder).kept_pages()
+    kept = _pages(spark, folder, stage=False).kept_pages()
     return kept.select("run_id", "page", "records", F.col("records_through").alias("collected"), "total")
 
 

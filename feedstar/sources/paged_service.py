@@ -40,6 +40,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 SCHEMA = ("run_id bigint, dataset string, page int, page_offset bigint, page_length int, status int, "
           "attempts int, fetched_at timestamp, body string")
 RETRY_STATUSES = (500, 502, 503, 504)
+#: Environment variable that holds the API key.
+DEFAULT_KEY_ENV = "API_KEY"
 
 
 def http_get(url: str, params: dict, timeout: float) -> tuple[int | None, str | None]:
@@ -75,7 +77,7 @@ class _Options:
         self.length = int(options.get("length", "1000"))
         self.offset = int(options.get("offset", "0"))
         self.frequency = options.get("frequency", "daily")
-        self.key_env = options.get("api_key_env", "API_KEY")
+        self.key_env = options.get("api_key_env", DEFAULT_KEY_ENV)
         self.max_records = int(options["max_records"]) if options.get("max_records") else None
         self.pages_per_task = int(options.get("pages_per_task", "8"))
         self.timeout = float(options.get("timeout", "10"))

@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.operators.joins import join_small
+from feedstar.session import materialize
+
 #: Envelope of a response body; records are kept as raw JSON text.
 ENVELOPE_SCHEMA = ("response struct<total string, data array<string>>, "
                    "error string, _corrupt string")
@@ -37,13 +40,17 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     """One row per (run_id, page): the fetch with the latest fetched_at.
 
     Ties between identical fetch times resolve to the greatest row, so the
-    choice never depends on partitioning.
+    choice never depends on partitioning.  Only pages fetched more than once are
+    shuffled and compared whole; all others pass as they are.
     """
-    rest = [c for c in PAGE_COLUMNS if c not in ("run_id", "page", "fetched_at")]
-    best = (pages.groupBy("run_id", "page")
-            .agg(F.max(F.struct("fetched_at", *rest)).alias("b")))
-    return best.select("run_id", "page", *[F.col(f"b.{c}").alias(c) for c in PAGE_COLUMNS
-                                           if c not in ("run_id", "page")])
+    keys = ["run_id", "page"]
+    repeated = materialize(pages.groupBy(*keys).count().where("count > 1").select(*keys), "repeated-pages")
+    unnamed = F.col("run_id").isNull() | F.col("page").isNull()          # NULL keys match nothing in a join
+    named = pages.where(~unnamed)
+    again = join_small(named, repeated, keys, "left_semi").unionByName(pages.where(unnamed))
+    rest = [c for c in pages.columns if c not in (*keys, "fetched_at")]
+    best = again.groupBy(*keys).agg(F.max(F.struct("fetched_at", *rest)).alias("b")).select(*keys, "b.*")
+    return join_small(named, repeated, keys, "left_anti").select(*pages.columns).unionByName(best)
 
 
 def _total_as_long(text) -> F.Column:

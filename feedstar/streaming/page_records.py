@@ -2,31 +2,24 @@
 
 Pages of a run can arrive in any order and batch split, and a late page can
 change its run's cutoff: it may show that the run stopped earlier, or was
-aborted.  So nothing is emitted on a page's own evidence.  Each micro-batch
-
-1. appends its pages to a new bronze folder (a page delivered twice counts
-   once, like a page fetched twice);
-2. takes the runs it touched and re-decides each of them from all of that
-   run's bronze pages (the same cutoff as the batch job, ``PageSet``);
-3. writes those runs' kept records, and one marker row per touched run, into
-   folders of the same number.
-
-The current result is, per run, the records written by the latest batch that
-touched it; a run that turned out aborted has a marker and no records.  Work
-per batch is proportional to the runs it touches, and a batch delivered again
-changes nothing.
+aborted.  So nothing is decided when a page arrives.  Each micro-batch parses
+and judges its own pages and appends them, and readers apply the cutoff: they
+read a few narrow columns of every page, then the records of the kept ones.
+
+Work per batch is proportional to the batch, however long its runs are.  A batch
+delivered again changes nothing, because a page delivered twice counts once, like
+a page fetched twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedstar.operators.joins import join_small
+from feedstar.operators.runs import judge_pages
 from feedstar.plans.pages import PageSet
 from feedstar.sinks.publish import exists, list_names
-from feedstar.sources.pages import PAGE_COLUMNS
+from feedstar.sources.pages import PAGE_COLUMNS, latest_fetches, parse_envelopes
 
 PAGE_SCHEMA = ("run_id bigint, dataset string, page int, page_offset bigint, page_length int, status int, "
                "attempts int, fetched_at timestamp, body string")
@@ -36,39 +29,18 @@ RECORD_SCHEMA = ("run_id bigint, page int, pos int, period string, facility stri
                  "generator string, outage double, outage_units string")
 
 
-#: Hash buckets of run ids in the bronze folder (at most this many are read per batch).
-RUN_BUCKETS = 256
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS)).cast("int")
-
-
 class RunRecordsSink:
-    """foreachBatch sink maintaining run records under ``root``."""
+    """foreachBatch sink that appends parsed pages under ``root``."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # Deliveries are numbered by themselves: a stream with a new checkpoint counts its batches from 0 again.
-        earlier = [int(n.removeprefix("batch=")) for n in list_names(spark, f"{self.root}/bronze") if n.startswith("batch=")]
-        tag = f"batch={max(earlier, default=0) + 1:010d}"
-        # Bronze is partitioned by a hash bucket of the run, so re-deciding the
-        # touched runs reads only their buckets, not every page ever received.
-        (batch.select(*PAGE_COLUMNS).withColumn("run_bucket", _bucket())
-         .write.mode("overwrite").partitionBy("run_bucket").parquet(f"{self.root}/bronze/{tag}"))
-        mine = spark.read.schema(PAGE_SCHEMA + ", run_bucket int").parquet(f"{self.root}/bronze/{tag}")
-        touched = mine.select("run_id").distinct()
-        buckets = [r["run_bucket"] for r in mine.select("run_bucket").distinct().collect()]
-        pages = (spark.read.schema(PAGE_SCHEMA + ", batch long, run_bucket int").parquet(f"{self.root}/bronze")
-                 .where(F.col("run_bucket").isin(buckets)))
-        pages = join_small(pages.select(*PAGE_COLUMNS), touched, "run_id", "left_semi")
-        # The touched runs' pages are few: parse them in place rather than staging a copy.
-        records = PageSet(spark, pages, stage=False).run_records().select(*RECORD_COLUMNS)
-        records.write.mode("overwrite").parquet(f"{self.root}/records/{tag}")
-        touched.write.mode("overwrite").parquet(f"{self.root}/runs/{tag}")
+        earlier = [int(n.removeprefix("delivery="))
+                   for n in list_names(batch.sparkSession, f"{self.root}/pages") if n.startswith("delivery=")]
+        judged = judge_pages(parse_envelopes(batch.select(*PAGE_COLUMNS))).drop("sample")
+        judged.write.parquet(f"{self.root}/pages/delivery={max(earlier, default=0) + 1:010d}")
 
 
 def start(pages: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -86,11 +58,9 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
 
 
 def current_records(spark: SparkSession, root: str) -> DataFrame:
-    """Per run, the records of the latest batch that touched it."""
-    root = root.rstrip("/")
-    if not exists(spark, f"{root}/runs"):
+    """The records that a sequential fetch of the pages received so far would keep."""
+    path = f"{root.rstrip('/')}/pages"
+    if not exists(spark, path):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    runs = spark.read.parquet(f"{root}/runs")
-    recs = spark.read.schema(RECORD_SCHEMA + ", batch int").parquet(f"{root}/records")
-    latest = runs.groupBy("run_id").agg(F.max("batch").alias("batch"))
-    return recs.join(latest, ["run_id", "batch"], "left_semi").select(*RECORD_COLUMNS)
+    judged = latest_fetches(spark.read.parquet(path).drop("delivery"))
+    return PageSet.from_judged(spark, judged).run_records().select(*RECORD_COLUMNS)

@@ -4,6 +4,8 @@ The service below is made up for the test: it pages 23 invented records and
 fails some requests on purpose.
 """
 
+import http.client
+import io
 import json
 import os
 import sys
@@ -11,8 +13,9 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
+from feedstar.plans.live import fetch_run, refresh_from_service
 from feedstar.plans.pages import PageSet
-from feedstar.sources.paged_service import PagedFeedSource
+from feedstar.sources.paged_service import PagedFeedSource, http_get
 
 RECORDS = [{"period": f"2026-03-{d:02d}", "facility": "7", "facilityName": "Plant 7", "outage": float(d),
             "outage-units": "megawatts"} for d in range(1, 24)]
@@ -106,3 +109,46 @@ def test_missing_key_aborts_the_run(spark):
     rows = pages.collect()
     assert [(r["page"], r["status"]) for r in rows] == [(0, 403)]
     assert PageSet(spark, pages, stage=False).run_status().first()["status"] == "aborted"
+
+
+SERVED = {"length": "5", "api_key_env": "HOME", "backoff": "0"}
+URL = "http://service.invalid/{dataset}"
+
+
+def test_a_fetch_ends_in_a_published_fact(spark, tmp_path):
+    root, dataset = str(tmp_path), "facility-nuclear-outages"
+    plants = spark.createDataFrame([("7", "Old name"), ("8", "Plant 8")], "facility_id string, plant_name string")
+    first = refresh_from_service(spark, root, dataset, URL, plants, source=ServedFeed, run_id=1, **SERVED)
+    fact = sorted((r.period.isoformat(), r.facility_id, r.outage) for r in first.fact(dataset).collect())
+    assert fact == sorted((r["period"], "7", r["outage"]) for r in RECORDS)
+    assert {tuple(r) for r in first.dimension().collect()} == {("7", "Plant 7"), ("8", "Plant 8")}
+    # A later run that a request error cuts short is saved, but changes nothing.
+    later = refresh_from_service(spark, root, dataset, URL, plants, source=FlakyFeed, run_id=2, **SERVED)
+    assert {r.run_id: r.outcome for r in later.run_log().collect()} == {1: "published", 2: "partial"}
+    assert later.fact(dataset).count() == len(RECORDS)
+
+
+def test_a_partial_fetch_is_published_on_request(spark, tmp_path):
+    plants = spark.createDataFrame([], "facility_id string, plant_name string")
+    loaded = refresh_from_service(spark, str(tmp_path), "facility-nuclear-outages", URL, plants, allow_partial=True,
+                                  source=FlakyFeed, **SERVED)
+    assert loaded.fact("facility-nuclear-outages").count() == 10
+
+
+@pytest.mark.parametrize("dataset, key_env", [("facility-nuclear-outages", "FEEDSTAR_UNSET_KEY_VARIABLE"),
+                                              ("invalid-set", "HOME")])
+def test_a_fetch_without_key_or_dataset_stops_before_any_request(spark, tmp_path, dataset, key_env):
+    with pytest.raises(ValueError):
+        fetch_run(spark, str(tmp_path), dataset, URL, source=ServedFeed, api_key_env=key_env)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_body_cut_off_while_it_is_read_counts_as_a_connection_error(monkeypatch):
+    class CutOff(io.BytesIO):
+        status = 200
+
+        def read(self, *args):
+            raise http.client.IncompleteRead(b"{")
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda *args, **kwargs: CutOff())
+    assert http_get("http://service.invalid", {}, 1.0) == (None, None)
