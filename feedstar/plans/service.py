@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedstar import datasets as ds
 from feedstar.functions.parse import display_label, grouped_megawatts, parse_period, row_json
@@ -173,7 +174,6 @@ def hot_plant_outage_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the whole request log in one batch ----------------------------------------
 
-_OUT = ["request_id", "row_no", "period", "plant_name", "generator", "outage", "facility_id"]
 _OUT_TYPES = {"period": "date", "plant_name": "string", "generator": "string", "outage": "double",
               "facility_id": "string"}
 #: Columns each dataset returns; the others are NULL in a batch answer.
@@ -183,130 +183,83 @@ _RETURNS = {
     ds.NATIONAL: ["period", "outage"],
     ds.DIMENSION: ["facility_id", "plant_name"],
 }
-# Stand-ins for "no filter" in join keys; a request kind fixes which keys are real.
-_NO_DAY = "0001-01-01"
-_NO_PLANT = "\u0000"
+# Stand-ins for "no filter" in join keys.  No request can name this day, whose year has five digits.
+_NO_DAY, _NO_PLANT = "+10000-01-01", "\u0000"
+#: Positions that a page and a day are matched by.  A page, at most 1,000 rows long, touches two blocks.
+_BLOCK = 1000
 
 
-def _sort_view(view: int, rows: DataFrame, dataset: str, by_plant: bool) -> DataFrame:
-    """Rows of one view with shared sort columns (s1, l1, s2, s3) encoding its order.
-
-    Query order is newest day first, then plant id, then unit; the by-plant
-    order puts the plant id first.  Days sort descending through their negated
-    day number, so every view sorts ascending on the same columns.
-    """
-    cols = {c: F.col(c) for c in rows.columns}
-    null_s = F.lit(None).cast("string")
-    day = -F.datediff(cols.get("period", F.lit(None).cast("date")), F.lit("1970-01-01").cast("date"))
-    fac = cols.get("facility_id", null_s)
-    gen = cols.get("generator", null_s)
-    if dataset == ds.DIMENSION:
-        s1, l1, s2, s3 = fac, F.lit(0), null_s, null_s
-    elif by_plant:
-        s1, l1, s2, s3 = fac, day, gen, null_s
-    else:
-        s1, l1, s2, s3 = null_s, day, fac, gen
-    return rows.select(
-        F.lit(view).alias("view"), F.lit(dataset).alias("dataset"), s1.alias("s1"), l1.cast("long").alias("l1"),
-        s2.alias("s2"), s3.alias("s3"),
-        *[cols.get(c, F.lit(None)).cast(t).alias(c) for c, t in _OUT_TYPES.items()])
+def _every_row(gold: Gold) -> DataFrame:
+    """The rows of all four datasets in one written table.  The plant dimension counts as a single day."""
+    out = None
+    for dataset, rows in ((ds.FACILITY, gold.facility_rows()), (ds.GENERATOR, gold.generator_rows()),
+                          (ds.NATIONAL, gold.national_fact()), (ds.DIMENSION, gold.dimension)):
+        one = rows.select(F.lit(dataset).alias("dataset"), *[
+            F.col(c) if c in rows.columns else (F.lit(_NO_DAY).cast("date") if c == "period" else F.lit(None).cast(t)).alias(c)
+            for c, t in _OUT_TYPES.items()])
+        out = one if out is None else out.unionByName(one)
+    return materialize(out, "dataset-rows")
 
 
-def _starts(numbered: DataFrame, views: list[int], keys: list[str], name: str) -> DataFrame:
-    """Per (view, keys) group, the first global row number."""
-    return (numbered.where(F.col("view").isin(*views)).groupBy("view", *keys)
-            .agg(F.min("_n").alias(name)))
+def _day_positions(rows: DataFrame, plants: DataFrame) -> DataFrame:
+    """How many rows each day holds (``n``) and how many come ``before`` it, for every filter that requests use.
 
-
-def numbered_views(gold: Gold) -> DataFrame:
-    """Every row of every gold table, numbered for each filter kind it can serve.
-
-    One distributed sort numbers all views at once; a kind's row number is the
-    global number minus the first number of its group (the whole view, a day,
-    a plant, or a plant's day).  Returns dataset, kind, rn, key_day, key_plant
-    and the output columns.
+    ``plants`` are the requested (dataset, key_plant).  Days count from the
+    newest; a request for one day (``key_day``) starts at that day.
     """
-    # Each fact feeds two views and the sort reads its input twice (range
-    # sampling, then the shuffle): cut the lineage once so feeds are read once.
-    facility = materialize(gold.facility_rows(), "facility-rows")
-    generator = materialize(gold.generator_rows(), "generator-rows")
-    parts = [
-        (0, facility, ds.FACILITY, False), (1, facility, ds.FACILITY, True),
-        (2, generator, ds.GENERATOR, False), (3, generator, ds.GENERATOR, True),
-        (4, gold.national_fact(), ds.NATIONAL, False), (5, gold.dimension, ds.DIMENSION, False),
-    ]
-    allv = None
-    for view, rows, dataset, by_plant in parts:
-        one = _sort_view(view, rows, dataset, by_plant)
-        allv = one if allv is None else allv.unionByName(one)
-    numbered = number_rows(allv, [F.col(c).asc() for c in ("view", "s1", "l1", "s2", "s3")], "_n")
-    view_start = _starts(numbered, [0, 1, 2, 3, 4, 5], [], "_v")
-    day_start = _starts(numbered, [0, 2, 4], ["period"], "_d")
-    plant_start = _starts(numbered, [1, 3, 5], ["facility_id"], "_p")
-    both_start = _starts(numbered, [1, 3], ["facility_id", "period"], "_b")
-    with_starts = join_small(numbered, view_start, ["view"])
-    with_starts = join_small(with_starts, day_start, ["view", "period"], "left")
-    with_starts = join_small(with_starts, plant_start, ["view", "facility_id"], "left")
-    with_starts = join_small(with_starts, both_start, ["view", "facility_id", "period"], "left")
-    no_day, no_plant = F.lit(_NO_DAY).cast("date"), F.lit(_NO_PLANT)
-
-    def kind(name, start, day, plant):
-        rn = (F.col("_n") - F.col(start) + 1).cast("long")
-        return F.struct(F.lit(name).alias("kind"), rn.alias("rn"), day.alias("key_day"), plant.alias("key_plant"))
-
-    # Each row serves up to two kinds; one pass emits a row per kind it serves.
-    kinds = F.array(kind("all", "_v", no_day, no_plant),
-                    kind("period", "_d", F.col("period"), no_plant),
-                    kind("facility", "_p", no_day, F.col("facility_id")),
-                    kind("both", "_b", F.col("period"), F.col("facility_id")))
-    served = with_starts.select("dataset", *_OUT_TYPES, F.explode(
-        F.filter(kinds, lambda k: k["rn"].isNotNull() & ~((k["kind"] == "all") & F.col("view").isin(1, 3))))
-        .alias("k"))
-    return served.select("dataset", "k.kind", "k.rn", "k.key_day", "k.key_plant", *_OUT_TYPES)
+    counts = rows.groupBy("dataset", "facility_id", "period").agg(F.count("*").alias("n"))
+    keyed = counts.select("dataset", "period", "n", F.explode(F.array(F.lit(_NO_PLANT), "facility_id")).alias("key_plant"))
+    days = (join_small(keyed, plants, ["dataset", "key_plant"], "left_semi")
+            .groupBy("dataset", "key_plant", "period").agg(F.sum("n").alias("n")))
+    newer = (Window.partitionBy("dataset", "key_plant").orderBy(F.col("period").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    none = F.lit(0).cast("long")
+    starts = F.array_distinct(F.array(F.struct(F.lit(_NO_DAY).cast("date").alias("key_day"), F.col("before")),
+                                      F.struct(F.col("period").alias("key_day"), none.alias("before"))))
+    return (days.withColumn("before", F.coalesce(F.sum("n").over(newer), none))
+            .select("dataset", "key_plant", "period", "n", F.inline(starts)))
 
 
 def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     """Answer every valid request: its filtered, ordered page of rows.
 
-    Each request asks for row numbers offset+1 .. offset+limit (at most 1000)
-    of one numbered view; the answer is one equi-join of those wanted numbers
-    with the views on (dataset, filter kind, day, plant, row number).  The
-    view side is first cut to the deepest row any request of that kind wants,
-    then joined with a size check (broadcast, or salted so that a popular page
-    does not land in a single task).
+    Row counts per day tell which days a page covers and which of their rows it
+    takes.  Only the rows of those days are sorted and numbered, day by day, so a
+    deep offset costs no more than the first page.
     """
     verdicts = request_verdicts(requests).where("valid").select("request_id")
     has_period = F.col("period").isNotNull() & (F.col("period") != "")
     has_facility = (F.col("facility_id").isNotNull() & (F.col("facility_id") != "")
                     & (F.col("facility_id") != ds.ALL_FACILITIES))
-    kind = (F.when(has_period & has_facility, "both").when(has_period, "period")
-            .when(has_facility, "facility").otherwise("all"))
-    lim = F.coalesce(F.col("page_limit"), F.lit(ds.DEFAULT_LIMIT))
-    off = F.coalesce(F.col("page_offset"), F.lit(0)).cast("long")
-    wanted = (requests.join(verdicts, "request_id", "left_semi")
-              .select("request_id", "dataset", kind.alias("kind"),
-                      F.coalesce(F.when(has_period, parse_period("period")), F.lit(_NO_DAY).cast("date"))
-                      .alias("key_day"),
-                      F.coalesce(F.when(has_facility, F.col("facility_id")), F.lit(_NO_PLANT)).alias("key_plant"),
-                      off.alias("off"), lim.alias("lim"))
-              .select("*", F.explode(F.sequence(F.col("off") + 1, F.col("off") + F.col("lim"))).alias("_rn"))
-              .select("request_id", "dataset", "kind", "key_day", "key_plant",
-                      F.col("_rn").cast("long").alias("rn"), (F.col("_rn") - F.col("off")).cast("int").alias("row_no")))
-    keys = ["dataset", "kind", "key_day", "key_plant", "rn"]
-    # At most 16 (dataset, kind) pairs: a bounded table.
-    deepest = wanted.groupBy("dataset", "kind").agg(F.max("rn").alias("_deepest"))
-    views = numbered_views(gold)
-    payload = (views.join(F.broadcast(deepest), ["dataset", "kind"])
-               .where(F.col("rn") <= F.col("_deepest")).drop("_deepest"))
-    # The size check and the join both read the payload: write it once.
-    payload = materialize(payload, "request-payload")
-    hit = join_small(wanted, payload, keys)
+    pages = materialize(requests.join(verdicts, "request_id", "left_semi").select(
+        "request_id", "dataset",
+        F.when(has_period, parse_period("period")).otherwise(F.lit(_NO_DAY).cast("date")).alias("key_day"),
+        F.when(has_facility, F.col("facility_id")).otherwise(F.lit(_NO_PLANT)).alias("key_plant"),
+        F.coalesce("page_offset", F.lit(0)).cast("long").alias("off"),
+        F.coalesce("page_limit", F.lit(ds.DEFAULT_LIMIT)).cast("long").alias("lim")), "request-pages")
+    rows = _every_row(gold)
+    days = _day_positions(rows, materialize(pages.select("dataset", "key_plant").distinct(), "request-plants"))
+
+    blocks = lambda first, end: F.explode(F.expr(f"sequence({first} div {_BLOCK}, ({end} - 1) div {_BLOCK})"))
+    taken = (pages.withColumn("block", blocks("off", "off + lim"))
+             .join(days.withColumn("block", blocks("before", "before + n")), ["dataset", "key_plant", "key_day", "block"])
+             .where(f"block = greatest(off, before) div {_BLOCK}")            # the first block that both touch
+             .withColumn("first", F.expr("greatest(off, before) - before + 1"))
+             .withColumn("last", F.expr("least(off + lim, before + n) - before")).where("first <= last")
+             .select("request_id", "dataset", "key_plant", "period", "first", "last",
+                     (F.col("before") - F.col("off")).alias("shift")))
+    taken = materialize(taken, "request-days")
+
+    day = ["dataset", "key_plant", "period"]
+    keyed = rows.withColumn("key_plant", F.explode(F.array(F.lit(_NO_PLANT), "facility_id")))
+    asked = join_small(keyed, materialize(taken.select(*day).distinct(), "asked-days"), day, "left_semi")
+    in_day = F.row_number().over(Window.partitionBy(*day).orderBy("facility_id", "generator"))
+    numbered = materialize(asked.withColumn("place", in_day.cast("long")), "asked-rows")
+    places = taken.select("request_id", *day, "shift", F.explode(F.sequence("first", "last")).alias("place"))
+    hit = join_small(places, numbered, [*day, "place"])
     returned = F.create_map(*[x for d, cols in _RETURNS.items() for x in (F.lit(d), F.array(*map(F.lit, cols)))])
-    out = []
-    for c, t in _OUT_TYPES.items():
-        shown = F.array_contains(returned[F.col("dataset")], F.lit(c))
-        out.append(F.when(shown, F.col(c)).cast(t).alias(c))
-    return hit.select("request_id", F.col("row_no").cast("int").alias("row_no"), *out)
+    shown = [F.when(F.array_contains(returned[F.col("dataset")], F.lit(c)), F.col(c)).alias(c) for c in _OUT_TYPES]
+    return hit.select("request_id", (F.col("shift") + F.col("place")).cast("int").alias("row_no"), *shown)
 
 
 def answer_data_requests(spark: SparkSession, folder: str) -> DataFrame:
