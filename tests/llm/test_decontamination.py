@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from feedstar.llm.decontamination import common_subsequence, with_leaks, word_bits
+from feedstar.llm.decontamination import Block, common_subsequence, passage_sums, with_leaks, word_bits
 
 
 def words(draw, n):
@@ -34,6 +34,30 @@ def test_planted_items_are_found_and_nothing_else(spark):
     assert {(r.doc_id, leak.item_id) for r in found for leak in r.leaks} == planted | {(None, 3)}
 
 
+def made_up_block(items):
+    vocabulary = {w: n for n, w in enumerate(sorted({w for item in items for w in item}), 1)}
+    return Block(list(range(len(items))), items, [set(item[-3:]) for item in items], vocabulary)
+
+
+def test_candidates_do_not_depend_on_the_number_of_documents():
+    """Made-up items, 60% of whose words stand in ordinary text."""
+    draw = random.Random(6)
+    common = words(draw, 400)
+    items = [[draw.choice(common) if draw.random() < .5 else w for w in words(draw, 40)] for _ in range(50)]
+    texts = []
+    for item in items:
+        body = [draw.choice(common) if draw.random() < .4 else w for w in words(draw, 150)]
+        kept = set(draw.sample(range(40), 24))
+        texts.append(body[:70] + [w if n in kept else "other" for n, w in enumerate(item)] + body[70:])
+    sums = passage_sums(made_up_block(items), [[" ".join(t) for t in texts]])
+    found = []
+    for times in (1, 1_000, 1_000_000):
+        block = made_up_block(items)
+        block.fit(sums[0, 0] * times, sums[:, 0] * times, sums[:, 1:])
+        found.append({(text, item) for text, _, item, _ in block.candidates(texts)})
+    assert found[0] == found[1] == found[2] >= {(n, n) for n in range(50)}
+
+
 def test_no_benchmark_and_no_documents(spark, docs, no_docs, corpus_rows):
     none = spark.createDataFrame([], "item_id long, text string")
     assert with_leaks(docs, none).where("size(leaks) = 0").count() == len(corpus_rows)
