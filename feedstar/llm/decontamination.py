@@ -2,7 +2,8 @@
 
 Benchmark items and document passages are TF-IDF vectors over the items' words.
 A randomised decomposition over the passages of all documents gives the main
-directions of the latent space.  Every passage of every document is compared
+directions of the latent space; those of the items are added until the space
+keeps nearly all of every item.  Every passage of every document is compared
 with every item there, and what looks similar is checked word by word: the
 longest common subsequence with the item, and for looser matches also whether
 the item's answer is present.
@@ -37,6 +38,8 @@ from feedstar.session import materialize
 PASSAGE = 64
 #: Directions of the latent space that come from the documents' passages.
 RANK = 128
+#: Least share of every item's squared length that the latent space keeps.
+KEPT = 0.95
 #: Words held by a smaller share of the documents weigh little more than those held by this share.
 RAREST = 0.001
 #: Words of the items that are searched together.
@@ -216,7 +219,13 @@ class Block:
         self.shared = PARAPHRASE * lengths - np.maximum(0, lengths - PASSAGE * 3 // 4)
         items = np.concatenate(own)
         basis = np.linalg.qr(self.idf[:, None] * directions)[0].astype(np.float32)
-        space = items @ basis @ basis.T
+        inside = items @ basis
+        rest = items - inside @ basis.T
+        left, size, more = np.linalg.svd(rest, full_matrices=False)
+        kept = (inside ** 2).sum(axis=1)[:, None] + np.cumsum((left * size) ** 2, axis=1)
+        enough = np.flatnonzero(kept.min(axis=0) >= KEPT)
+        more = more[:enough[0] + 1 if len(enough) else None]
+        space = inside @ basis.T + (rest @ more.T) @ more
         space /= np.maximum(np.linalg.norm(space, axis=1, keepdims=True), 1e-9)
         self.latent = np.ascontiguousarray((space * self.idf).T)
 

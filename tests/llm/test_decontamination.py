@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from feedstar.llm.decontamination import Block, common_subsequence, passage_sums, with_leaks, word_bits
+from feedstar.llm.decontamination import WORDS, Block, common_subsequence, passage_sums, with_leaks, word_bits
 
 
 def words(draw, n):
@@ -58,6 +58,24 @@ def test_candidates_do_not_depend_on_the_number_of_documents():
     assert found[0] == found[1] == found[2] >= {(n, n) for n in range(50)}
 
 
+def test_many_short_items_are_all_found(spark):
+    """Made-up: 580 items of 12 words in one block, each copied into a document; compared with a search of all pairs."""
+    draw = random.Random(7)
+    common = words(draw, 2_000)
+    items = [draw.choices(common, k=12) for _ in range(580)]
+    docs = []
+    for item in items:
+        body = draw.choices(common, k=100)
+        at = draw.randint(0, 100)
+        docs.append(" ".join(body[:at] + item + body[at:]))
+    bits = [word_bits(item) for item in items]
+    expected = {(d, i) for d, text in enumerate(docs) for i in range(580)
+                if common_subsequence(bits[i], 12, WORDS.findall(text)) >= .8 * 12}
+    found = with_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                       spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, leak.item_id) for r in found.collect() for leak in r.leaks} >= expected >= {(n, n) for n in range(580)}
+
+
 def test_no_benchmark_and_no_documents(spark, docs, no_docs, corpus_rows):
     none = spark.createDataFrame([], "item_id long, text string")
     assert with_leaks(docs, none).where("size(leaks) = 0").count() == len(corpus_rows)
