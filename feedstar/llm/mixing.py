@@ -4,7 +4,9 @@ The documents of each source are shuffled and laid end to end, and this line of
 words is cut into equal blocks.  The schedule is a list of slots: the golden
 ratio sequence visits the interval of cumulative weights evenly, so every
 stretch of the schedule holds each source in its target share.  The n-th slot
-of a source takes its n-th block, starting over after the last one.
+of a source takes its n-th block, starting over after the last one.  Slots are
+then added or left out, and the last one shortened, so that every source gives
+exactly its target, however long the blocks are.
 """
 
 from __future__ import annotations
@@ -56,32 +58,44 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 
 def block_schedule(targets: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
-    """The slots of the mix: ``slot``, ``source_no``, ``block`` and ``round`` (how often the source started over).
+    """The slots of the mix: ``slot``, ``source_no``, ``block``, ``round`` (how often the source started over) and ``until``.
 
-    Its size depends on the number of blocks, not of documents.
+    ``until`` is the word of the source at which its last slot ends; it is NULL
+    for whole blocks.  The size depends on the number of blocks, not of documents.
     """
     spark = targets.sparkSession
     want = F.when(F.col("blocks") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The target's last word, counted over all rounds, tells how many slots there are and where the last one ends.
+    needed = targets.where("source_size > 0 and round(target) > 0").selectExpr(
+        "source_no", "blocks", "source_size", f"least(cast(round(target) as long), source_size * {repeats}) - 1 as _last"
+    ).selectExpr("source_no", "blocks", "_last % source_size + 1 as _until",
+                 "_last div source_size * blocks + ((_last % source_size + 1) * blocks - 1) div source_size + 1 as _slots")
     ranges = (targets.withColumn("_want", want).withColumn("_end", F.sum("_want").over(upto))
-              .select("source_no", "blocks", (F.col("_end") - F.col("_want")).alias("at"), "_end", "_want"))
+              .select("source_no", (F.col("_end") - F.col("_want")).alias("at"), "_end", "_want"))
     total = ranges.agg(F.max("_end")).first()[0] or 0.0
     points = spark.range(int(round(total))).select(
         F.col("id").alias("slot"), (F.pmod((F.col("id") + 0.5) * GOLDEN, F.lit(1.0)) * total).alias("at"))
     # Each point belongs to the last range that starts at or before it.
-    both = (ranges.where("_want > 0").select("at", F.struct("source_no", "blocks").alias("_source"),
-                                            F.lit(None).cast("long").alias("slot"))
-            .unionByName(points.select("at", F.lit(None).cast("struct<source_no:int,blocks:bigint>").alias("_source"),
-                                       "slot")))
+    both = (ranges.where("_want > 0").select("at", F.col("source_no").alias("_source"), F.lit(None).cast("long").alias("slot"))
+            .unionByName(points.select("at", F.lit(None).cast("int").alias("_source"), "slot")))
     owner = F.last("_source", ignorenulls=True).over(
-        Window.orderBy("at", F.col("slot").asc_nulls_first(), F.col("_source.source_no"))
+        Window.orderBy("at", F.col("slot").asc_nulls_first(), "_source")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rank = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    return (both.withColumn("_owner", owner).where(F.col("slot").isNotNull())
-            .select("slot", "_owner.source_no", "_owner.blocks").withColumn("_rank", rank)
-            .where(F.col("_rank") < F.col("blocks") * repeats)
+    dealt = materialize(both.withColumn("source_no", owner).where(F.col("slot").isNotNull())
+                        .select("slot", "source_no").withColumn("_rank", rank.cast("long")), "mix-slots")
+    # Slots that a source still lacks follow after all others, the sources taking turns.
+    had = F.coalesce("_had", F.lit(0))
+    lacking = (needed.join(dealt.groupBy("source_no").agg(F.count("*").alias("_had")), "source_no", "left")
+               .where(had < F.col("_slots"))
+               .select("source_no", had.alias("_had"), F.explode(F.sequence(had, F.col("_slots") - 1)).alias("_rank"))
+               .select((int(round(total)) + (F.col("_rank") - F.col("_had")) * targets.count() + F.col("source_no")).alias("slot"),
+                       "source_no", "_rank"))
+    return (dealt.unionByName(lacking).join(needed, "source_no").where("_rank < _slots")
             .select("slot", "source_no", (F.col("_rank") % F.col("blocks")).alias("block"),
-                    F.floor(F.col("_rank") / F.col("blocks")).alias("round")))
+                    F.floor(F.col("_rank") / F.col("blocks")).alias("round"),
+                    F.when(F.col("_rank") == F.col("_slots") - 1, F.col("_until")).alias("until")))
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -131,6 +145,7 @@ def mix_sources(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS,
               .withColumn("_from", F.greatest("_start", F.expr("block * source_size div blocks")))
               .withColumn("_to", F.least("_end", F.expr("(block + 1) * source_size div blocks"))))
     mix = (pieces.join(schedule, ["source_no", "block"])
+           .withColumn("_to", F.least("_to", "until")).where("_from < _to")
            .select("slot", "round", "uid", (F.col("_from") - F.col("_start")).alias("from_word"),
                    (F.col("_to") - F.col("_from")).alias("words")))
     return placed.select("uid", "size", "source_size", "target"), mix

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from feedstar.llm import mixing
 from feedstar.llm.mixing import measured, mix_documents, mix_sources, source_targets
 from feedstar.llm.tables import written_rows
 
@@ -50,6 +51,22 @@ def test_mix_meets_the_targets(spark, folder, corpus_rows):
     assert sorted(map(str, rows)) == sorted(map(str, again))
 
 
+@pytest.mark.parametrize("blocks", [7, 40])
+def test_tiny_sources_beside_a_large_one_meet_their_targets(spark, monkeypatch, blocks):
+    """Blocks longer than whole sources: each source still gives exactly its target."""
+    monkeypatch.setattr(mixing, "BLOCKS", blocks)
+    sizes = {"a": 30, "b": 20_000, "c": 11, "d": 1_900, "e": 45, "f": 3}
+    rows = [(n, "word " * min(100, size - at), s) for s, size in sizes.items()
+            for n, at in enumerate(range(0, size, 100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    written = written_rows(measured(docs), "test")
+    placed, mix = mix_sources(written)
+    taken = {r.source: r.words for r in mix.join(written, "uid").groupBy("source").agg({"words": "sum"})
+             .toDF("source", "words").collect()}
+    target = {r.source: r.target for r in placed.join(written, "uid").select("source", "target").distinct().collect()}
+    assert taken == {s: round(t) for s, t in target.items()}
+
+
 def test_parts_of_a_round_join_without_gaps(docs):
     _, mix = mix_sources(written_rows(measured(docs), "test"))
     parts = defaultdict(list)
