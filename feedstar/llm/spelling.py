@@ -134,7 +134,8 @@ def near_words(words: DataFrame, least_length: int = 1) -> DataFrame:
     size = F.char_length("word")
     classes = (words.select("word", "n", F.explode(F.array(size, size - 1)).alias("length"))
                .where(F.col("length") >= least_length).withColumn("_planned", F.least("length", F.lit(LONG_WORD))))
-    blocks = classes.groupBy("_planned").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("_blocks"))   # at most LONG_WORD rows
+    # At most LONG_WORD rows.
+    blocks = classes.groupBy("_planned").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("_blocks"))
     pieces = F.least(F.ceil(F.col("length") / PIECE_LETTERS), F.lit(MOST_PIECES))
     edge = lambda piece: F.floor(piece * F.col("length") / F.col("_pieces")).cast("int")
     longer = (size > F.col("length")).cast("int")
@@ -144,7 +145,8 @@ def near_words(words: DataFrame, least_length: int = 1) -> DataFrame:
            .select("word", "n", "length", edge(F.col("_piece")).alias("start"), edge(F.col("_piece") + 1).alias("end"),
                    (F.col("_piece") == F.col("_pieces") - 1).alias("last"), "_blocks")
            .withColumn("_block", F.pmod(F.xxhash64(*agreeing), "_blocks")).drop("_blocks"))
-    found = cut.groupBy("length", "start", "_block").applyInArrow(_near_in_block, "word string, n_near long, form_n long, form string")
+    found = cut.groupBy("length", "start", "_block").applyInArrow(
+        _near_in_block, "word string, n_near long, form_n long, form string")
     best = F.min(F.struct((-F.col("form_n")).alias("rank"), "form"))
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
             .select("word", "n_near", F.col("best.form").alias("form"), (-F.col("best.rank")).alias("form_n")))
@@ -178,8 +180,8 @@ def spelling_variants(words: DataFrame, least_length: int = LEAST_LENGTH, least_
     near = near_words(counted, least_length)
     right = F.col("form_n") >= F.col("n") * times
     variants = materialize(counted.join(near, "word", "left").select(
-        "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(right, F.col("form")).alias("form"),
-        F.when(right, F.col("form_n")).alias("form_n")), "spelling-variants")
+        "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
+        F.when(right, F.col("form")).alias("form"), F.when(right, F.col("form_n")).alias("form_n")), "spelling-variants")
     most = counted.agg(F.max("n")).first()[0] or 1
     roots = last_forms(variants.where("form is not null"), math.ceil(math.log(most, times)))
     return variants.join(roots, "word", "left").select(
