@@ -38,7 +38,7 @@ LEAST_RATIO = 20.0
 #: The models treat all separators as one character.
 SEPARATORS = "+/=-"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_"
-#: Random strings of each alphabet, and documents (of at most so many characters) whose words are samples.
+#: Random strings of each alphabet, and about how many documents (of at most so many characters) lend their words.
 SAMPLE_STRINGS, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2_000, 1_000, 10_000
 
 
@@ -65,9 +65,12 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digest = F.sha2(F.col("id").cast("string"), 256)
     keys = docs.sparkSession.range(SAMPLE_STRINGS).select(F.explode(F.array(
         digest, F.base64(F.unhex(digest)), F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)))).alias("value"))
+    # Hashes are even, so their lowest share picks about as many documents as it should, without a sort.
+    lowest = min(int(SAMPLE_DOCUMENTS / max(docs.count(), 1) * 2**64) - 2**63, 2**63 - 1)
     text = text_or_empty(text_col)
-    teachers = (docs.where(F.char_length(text) <= SAMPLE_CHARS).orderBy(F.xxhash64(id_col, text_col))
-                .limit(SAMPLE_DOCUMENTS).select(text.alias("_text")))
+    teachers = (docs.select(F.xxhash64(id_col, text_col).alias("_hash"), text.alias("_text"))
+                .where(F.col("_hash") <= lowest)
+                .where(F.char_length("_text") <= SAMPLE_CHARS).dropDuplicates(["_hash"]))
     ordinary = F.col("_text")
     for pattern, _, _ in PATTERNS.values():
         ordinary = F.regexp_replace(ordinary, pattern, " ")
