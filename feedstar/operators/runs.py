@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedstar.datasets import NATIONAL
 from feedstar.operators.ordering import running_sums
+from feedstar.sources.pages import computed_once
 
 #: Seed and rate of the validation sample: a tenth of a page, at least one record.
 SAMPLE_SEED = 42
@@ -56,11 +57,10 @@ def sample_positions(seed: int = SAMPLE_SEED, rate: float = SAMPLE_RATE) -> Colu
 
 
 def has_keys(record: Column, keys: list[str]) -> Column:
-    """True when the raw record is a JSON object holding every key (null values count)."""
-    names = F.json_object_keys(record)
+    """True when the record (VARIANT) is a JSON object holding every key (null values count)."""
     cond = F.lit(True)
     for k in keys:
-        cond = cond & F.coalesce(F.array_contains(names, F.lit(k)), F.lit(False))
+        cond = cond & F.try_variant_get(record, f"$['{k}']", "variant").isNotNull()
     return cond
 
 
@@ -73,7 +73,7 @@ def required_keys_present(record: Column, dataset: Column) -> Column:
 
 def judge_pages(parsed: DataFrame) -> DataFrame:
     """Add sample (positions), sampled, missing and outcome to parsed pages."""
-    with_sample = parsed.withColumn("sample", sample_positions())
+    with_sample = computed_once(parsed, "sample", sample_positions())
     missing = F.size(F.filter(
         F.col("sample"),
         lambda p: ~required_keys_present(F.element_at(F.col("data"), p + 1), F.col("dataset"))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.functions.parse import parse_outage
@@ -18,19 +18,23 @@ from feedstar.operators import runs as R
 from feedstar.operators.joins import join_small
 from feedstar.session import materialize, new_work_dir
 from feedstar.sources import landed
-from feedstar.sources.pages import parsed_pages
+from feedstar.sources.pages import NUMBER_MARK, parsed_pages
 
-#: The fixed six-field record schema; JSON keys as the service spells them.
-RECORD_SCHEMA = ("period string, facility string, facilityName string, generator string, "
-                 "outage string, `outage-units` string")
+#: The fixed six-field record schema: JSON keys as the service spells them, and our names.
+RECORD_FIELDS = {"period": "period", "facility": "facility", "facilityName": "facility_name", "generator": "generator",
+                 "outage": "outage", "outage-units": "outage_units"}
 
 
 def record_fields(record) -> list:
-    """The six text fields of a raw JSON record (NULL when absent, null or not an object)."""
-    r = F.from_json(record, RECORD_SCHEMA)
-    return [r["period"].alias("period"), r["facility"].alias("facility"),
-            r["facilityName"].alias("facility_name"), r["generator"].alias("generator"),
-            r["outage"].alias("outage"), r["outage-units"].alias("outage_units")]
+    """The six text fields of a record (VARIANT); NULL when absent, null or not an object."""
+    text = lambda key: F.replace(F.try_variant_get(record, f"$['{key}']", "string"), F.lit(NUMBER_MARK))
+    return [text(key).alias(name) for key, name in RECORD_FIELDS.items()]
+
+
+def judged_records(parsed: DataFrame) -> DataFrame:
+    """Judged pages whose ``data`` holds the fixed schema's text fields instead of whole records."""
+    fields = F.transform("data", lambda record: F.struct(*record_fields(record)))
+    return R.judge_pages(parsed).drop("sample").withColumn("data", fields)
 
 
 class PageSet:
@@ -56,7 +60,7 @@ class PageSet:
     @cached_property
     def judged(self) -> DataFrame:
         """Parsed, judged pages."""
-        judged = R.judge_pages(parsed_pages(self.pages))
+        judged = judged_records(parsed_pages(self.pages))
         if not self.stage:
             return judged
         path = new_work_dir(self.spark, "pages")
@@ -82,7 +86,7 @@ class PageSet:
         return join_small(flagged, verdicts, "run_id").where(F.col("page") <= F.col("last_kept"))
 
     def kept_records(self) -> DataFrame:
-        """Raw records of kept pages: run_id, dataset, page, pos, record."""
+        """Records of kept pages: run_id, dataset, page, pos, record (the six text fields)."""
         verdicts = self.runs.where(F.col("status") != R.ABORTED).select("run_id", "last_kept")
         pages = (join_small(self.judged.select("run_id", "dataset", "page", "data"), verdicts, "run_id")
                  .where(F.col("page") <= F.col("last_kept")))
@@ -90,10 +94,8 @@ class PageSet:
 
     def run_records(self) -> DataFrame:
         """Typed six-field records of kept pages (outage as DOUBLE)."""
-        raw = self.kept_records()
-        fields = record_fields(F.col("record"))
-        rec = raw.select("run_id", "dataset", "page", F.col("pos").cast("int").alias("pos"), *fields)
-        return rec.withColumn("outage", parse_outage("outage"))
+        return (self.kept_records().select("run_id", "dataset", "page", F.col("pos").cast("int").alias("pos"), "record.*")
+                .withColumn("outage", parse_outage("outage")))
 
 
 def _pages(spark: SparkSession, folder: str, **kw) -> PageSet:
@@ -172,6 +174,38 @@ def parse_records_fixed_schema(spark: SparkSession, folder: str) -> DataFrame:
     return e.select("run_id", "page", F.col("pos").cast("int").alias("pos"), *record_fields(F.col("record")))
 
 
+def json_type(value) -> Column:
+    """The JSON type of a VARIANT value: string, number, boolean, null, object or array."""
+    kind = F.schema_of_variant(value)
+    marked = F.coalesce(F.startswith(F.try_variant_get(value, "$", "string"), F.lit(NUMBER_MARK)), F.lit(False))
+    return (F.when(kind == "STRING", F.when(marked, "number").otherwise("string"))
+            .when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT<"), "object").when(kind.startswith("ARRAY<"), "array").otherwise("number"))
+
+
+def key_profile(pages: DataFrame) -> DataFrame:
+    """Every key of the records with the types of its values: how many records and runs hold it, and since when.
+
+    Records that are no objects count under a NULL key with their own type.
+    """
+    records = parsed_pages(pages).where(R.fetched_ok()).select("dataset", "run_id", "fetched_at", F.explode("data").alias("record"))
+    keys = F.map_entries(F.try_variant_get("record", "$", "map<string,variant>"))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("record").alias("value")))
+    held = records.select("dataset", "run_id", "fetched_at", F.explode(F.coalesce(keys, itself)).alias("held")).select(
+        "dataset", "run_id", "fetched_at", F.col("held.key").alias("key_name"), json_type(F.col("held.value")).alias("json_type"))
+    # Runs are grouped first, so that counting them needs no set of run ids.
+    per_run = held.groupBy("dataset", "key_name", "json_type", "run_id").agg(
+        F.count("*").alias("records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    return per_run.groupBy("dataset", "key_name", "json_type").agg(
+        F.sum("records").alias("records"), F.count("*").alias("runs"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen")).withColumn("in_schema", F.coalesce(F.col("key_name").isin(*RECORD_FIELDS), F.lit(False)))
+
+
+def profile_record_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key that the service sends, with value types and dates: what the fixed schema drops or converts."""
+    return key_profile(landed.feed_pages(spark, folder))
+
+
 def classify_page_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched pages per dataset and outcome, how many needed a retry, and their records."""
     j = R.judge_pages(parsed_pages(landed.feed_pages(spark, folder)))

@@ -5,8 +5,8 @@ Every response lands as a row (run, page, request, HTTP status, attempts,
 fetch time, body).  This module turns that table into parsed pages:
 
 * a page fetched twice counts once, the latest fetch winning;
-* the body is parsed once, with an explicit envelope schema: records stay raw
-  JSON text (``data``), so absent and null keys remain distinguishable;
+* the body is parsed once, and its records stay VARIANT values (``data``), so
+  absent and null keys, numbers and strings remain distinguishable;
 * ``valid`` tells whether the body is JSON at all, ``records`` and ``total``
   give the page's record count and the advertised total.
 
@@ -16,19 +16,18 @@ beyond the one that removes repeated fetches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.operators.joins import join_small
 from feedstar.session import materialize
 
-#: Envelope of a response body; records are kept as raw JSON text.
-ENVELOPE_SCHEMA = ("response struct<total string, data array<string>>, "
-                   "error string, _corrupt string")
-
 #: A number in one of the record fields.  Inside a JSON string the quotes would be escaped, so it matches none.
 NUMBER_FIELD = r'("(?:period|facility|facilityName|generator|outage|outage-units)"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
 
+#: Stands before a number that was turned into a string to keep its text.  Unicode never uses this code point.
+NUMBER_MARK = "\uFFFF"
+
 #: Message the service implies for a refused key when the body names none.
 FORBIDDEN_MESSAGE = "Invalid API Key"
 
@@ -59,31 +58,34 @@ def _total_as_long(text) -> F.Column:
     return F.coalesce(as_long, via_double, F.lit(0)).cast("long")
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later expressions read.  The optimizer would copy a plain projection into each of them."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_envelopes(pages: DataFrame) -> DataFrame:
-    """Add valid, data (raw record texts), records, total and error_message.
+    """Add valid, data (the records, as VARIANT), records, total and error_message.
 
     ``valid`` is true when the body is exactly one JSON value: text after it or
-    single-quoted names make it invalid, and then it has no records.
+    single-quoted names make it invalid, and then it has no records.  Where a key
+    is repeated, its last value counts.
     """
-    # Quoted, a number keeps its text as written; the JSON reader would turn 450.50 into 450.5.
-    env = F.from_json(F.regexp_replace("body", NUMBER_FIELD, '$1"$2"'), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = pages.withColumn("_env", env)
-    clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The JSON reader would turn 450.50 into 450.5; as a marked string, a number keeps its text.
+    text = F.regexp_replace("body", NUMBER_FIELD, f'$1"{NUMBER_MARK}$2"')
     # Between brackets, text after the first value is an error or a second element.
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    valid = F.coalesce(F.size(elements) == 1, F.lit(False))
-    data = F.when(clean & valid, F.col("_env.response.data"))
-    # error is kept as text so an odd error value cannot invalidate the records.
-    message = F.coalesce(F.get_json_object(F.col("_env.error"), "$.message"),
-                         F.when(F.col("status") == 403, F.lit(FORBIDDEN_MESSAGE)))
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    valid = F.coalesce(F.size("_values") == 1, F.lit(False))
+    found = lambda path, kind: F.when(valid, F.try_variant_get(F.get("_values", F.lit(0)), path, kind))
+    envelope = F.struct(
+        valid.alias("valid"), found("$.response.data", "array<variant>").alias("data"),
+        found("$.response.total", "string").alias("total"), found("$.error.message", "string").alias("message"))
+    parsed = computed_once(computed_once(pages, "_values", values), "_envelope", envelope)
     return parsed.select(
-        *[c for c in pages.columns if c != "body"],
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        data.alias("data"),
-        F.coalesce(F.size(data), F.lit(0)).cast("int").alias("records"),
-        _total_as_long(F.col("_env.response.total")).alias("total"),
-        message.alias("error_message"),
-    ).withColumn("records", F.when(F.col("records") < 0, 0).otherwise(F.col("records")))
+        *[c for c in pages.columns if c != "body"], "_envelope.valid", "_envelope.data",
+        F.when(F.col("_envelope.data").isNull(), 0).otherwise(F.size("_envelope.data")).cast("int").alias("records"),
+        _total_as_long(F.col("_envelope.total")).alias("total"),
+        F.coalesce("_envelope.message", F.when(F.col("status") == 403, F.lit(FORBIDDEN_MESSAGE))).alias("error_message"))
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedstar.operators.runs import judge_pages
-from feedstar.plans.pages import PageSet
+from feedstar.plans.pages import PageSet, judged_records
 from feedstar.sinks.publish import exists, list_names
 from feedstar.sources.pages import PAGE_COLUMNS, latest_fetches, parse_envelopes
 
@@ -39,7 +38,7 @@ class RunRecordsSink:
         # Deliveries are numbered by themselves: a stream with a new checkpoint counts its batches from 0 again.
         earlier = [int(n.removeprefix("delivery="))
                    for n in list_names(batch.sparkSession, f"{self.root}/pages") if n.startswith("delivery=")]
-        judged = judge_pages(parse_envelopes(batch.select(*PAGE_COLUMNS))).drop("sample")
+        judged = judged_records(parse_envelopes(batch.select(*PAGE_COLUMNS)))
         judged.write.parquet(f"{self.root}/pages/delivery={max(earlier, default=0) + 1:010d}")
 
 

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstar.functions.parse import parse_outage
-from feedstar.plans.pages import PageSet, record_fields
+from feedstar.operators.runs import has_keys
+from feedstar.plans.pages import PageSet, key_profile, record_fields
+from feedstar.sources.pages import parse_envelopes
 
 SCHEMA = ("run_id bigint, dataset string, page int, page_offset bigint, page_length int, status int, "
           "attempts int, fetched_at timestamp, body string")
@@ -103,7 +105,7 @@ def test_records_keep_text_and_parse_outage(spark):
                "not an object"]
     raw = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "pos int, record string")
     got = {r["pos"]: r for r in raw.select(
-        "pos", *record_fields(F.col("record"))).withColumn("outage", parse_outage("outage")).collect()}
+        "pos", *record_fields(F.parse_json("record"))).withColumn("outage", parse_outage("outage")).collect()}
     first = got[0]
     assert (first["period"], first["facility"], first["facility_name"], first["generator"], first["outage"],
             first["outage_units"]) == ("2026-03-01", "7", "Ünit Plant", "2A", 12.0, "MW")
@@ -136,8 +138,6 @@ def test_capped_runs_stop_at_whole_pages(spark):
 
 def test_only_one_whole_json_value_is_valid(spark):
     """Bodies damaged on purpose."""
-    from feedstar.sources.pages import parse_envelopes
-
     good = '{"response":{"total":1,"data":[{"period":"2026-03-01"}]}}'
     bodies = {good: (True, 1), f" {good} ": (True, 1), f"{good} trailing": (False, 0), f"{good},{good}": (False, 0),
               good.replace('"', "'"): (False, 0), good[:-1]: (False, 0), "": (False, 0), "[]": (True, 0)}
@@ -147,11 +147,38 @@ def test_only_one_whole_json_value_is_valid(spark):
 
 def test_numbers_keep_their_text(spark):
     """A made-up page with figures as a careless sender might write them."""
-    from feedstar.sources.pages import parse_envelopes
-
     body = ('{"response":{"total":3,"data":[{"outage":450.50,"facility" : 7},{"outage":1e3,"period":null},'
             '{"outage":"-0.10","facilityName":"say \\\\"outage\\\\": 5.0"}]}}')
     body = body.replace('\\\\', '\\')
     data = parse_envelopes(spark.createDataFrame([(body, 200)], "body string, status int")).select(F.explode("data").alias("r"))
     got = [(r.outage, r.facility, r.facility_name) for r in data.select(*record_fields(F.col("r"))).collect()]
     assert got == [("450.50", "7", None), ("1e3", None, None), ("-0.10", None, 'say "outage": 5.0')]
+
+
+def test_strings_that_hold_object_text_lack_every_key(spark):
+    """A made-up page whose sender encoded its records twice."""
+    rows = [page(1, 0, [json.dumps(rec()), json.dumps(rec())], 2), page(2, 0, [rec(), 5], 2)]
+    verdicts = {r.run_id: (r.status, r.stop_page) for r in PageSet(spark, spark.createDataFrame(rows, SCHEMA)).run_status().collect()}
+    assert verdicts[1] == ("aborted", 0)
+    checked = parse_envelopes(spark.createDataFrame(rows, SCHEMA)).select("run_id", F.posexplode("data").alias("pos", "r"))
+    assert sorted((r.run_id, r.pos) for r in checked.where(has_keys(F.col("r"), ["period"])).collect()) == [(2, 0)]
+
+
+def test_key_profile(spark):
+    """Records made up to mix value types, repeat a key and be no objects at all."""
+    first = [rec(outage=5, extra={"period": 1}), rec(outage=None), {"Period": True, "extra": [1]}, json.dumps(rec()), None]
+    twice = '{"response":{"data":[{"outage":1,"outage":"x"},{"outage":450.50}]}}'
+    rows = [page(1, 0, first), page(1, 1, raw=twice), page(2, 0, raw=twice, at=60), page(3, 0, raw=twice, status=503),
+            page(4, 0, raw=twice, dataset="us-nuclear-outages")]
+    found = {(r.dataset, r.key_name, r.json_type): (r.records, r.runs, r.first_seen, r.last_seen, r.in_schema)
+             for r in key_profile(spark.createDataFrame(rows, SCHEMA)).collect()}
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    once = (1, 1, at(0), at(0))
+    plants, nation = "facility-nuclear-outages", "us-nuclear-outages"
+    assert found == {
+        **{(plants, key, "string"): (2, 1, at(0), at(0), True) for key in ("period", "facility", "facilityName", "outage-units")},
+        (plants, "outage", "number"): (3, 2, at(0), at(60), True), (plants, "outage", "null"): (*once, True),
+        (plants, "outage", "string"): (2, 2, at(1), at(60), True), (plants, "extra", "object"): (*once, False),
+        (plants, "extra", "array"): (*once, False), (plants, "Period", "boolean"): (*once, False),
+        (plants, None, "string"): (*once, False), (plants, None, "null"): (*once, False),
+        (nation, "outage", "number"): (*once, True), (nation, "outage", "string"): (*once, True)}
