@@ -14,11 +14,14 @@ them in order of their first fetch (then run id):
   then replaces its dataset's fact whole; a rejected run changes nothing.
 
 Runs can land at any time and in any order.  ``run`` judges the runs whose pages
-are new, saves their records and verdicts as one part, and merges the parts that
-no commit names yet.  Every plant name keeps the stamp (first fetch, run id) of
-the run that set it, and a fact belongs to its dataset's latest accepted run, so
-a late run changes only what no later run has set, and merging twice changes
-nothing.  A stop before the commit leaves the previous tables current.
+are new and saves their records, plant names and verdicts.  A run whose pages
+arrive late is judged again, and only its newest verdict holds.  Names and facts
+are then derived from the runs that are accepted now, so a run that turns out
+aborted leaves no trace, and merging twice changes nothing.  A stop before the
+commit leaves the previous tables current.
+
+With ``lasting`` the runs of a dataset are merged instead of replacing each other:
+every key keeps the figure of the last accepted run that holds it.
 
 A run that a request error cut short is left out by default.  With
 ``allow_partial`` it counts like an ``ok`` run, and what it fetched replaces the
@@ -42,6 +45,8 @@ from feedstar.session import materialize, new_work_dir
 from feedstar.sinks.publish import TableStore, exists, list_names
 from feedstar.sources import landed
 
+#: The published table of lasting facts.
+LASTING = "lasting_outages"
 KNOWN = (ds.FACILITY, ds.GENERATOR, ds.NATIONAL)
 PUBLISHED, REJECTED, EMPTY, UNKNOWN = "published", "rejected", "empty", "unknown_dataset"
 
@@ -50,6 +55,7 @@ FACT_COLUMNS = {
     ds.GENERATOR: ["period", "facility_id", "generator", "outage"],
     ds.NATIONAL: ["period", "outage"],
 }
+KEYS = ["period", "facility_id", "generator"]
 FACT_SCHEMAS = {
     ds.FACILITY: "period date, facility_id string, outage double",
     ds.GENERATOR: "period date, facility_id string, generator string, outage double",
@@ -103,11 +109,11 @@ def run_checks(records: DataFrame) -> DataFrame:
 class Refresh:
     """The tables of some datasets, kept current from saved refresh runs under one root.
 
-    Verdicts are saved under the root, so use one root with one ``allow_partial``.
+    Verdicts are saved under the root, so use one root with the same options.
     """
 
     def __init__(self, spark: SparkSession, pages: DataFrame, plants: DataFrame, root: str | None = None,
-                 datasets: tuple[str, ...] = KNOWN, allow_partial: bool = False):
+                 datasets: tuple[str, ...] = KNOWN, allow_partial: bool = False, lasting: bool = False):
         for d in datasets:
             ds.spec(d)
         self.spark = spark
@@ -119,6 +125,7 @@ class Refresh:
         self.plants = plants.select("facility_id", "plant_name")
         self.root = root or new_work_dir(spark, "refresh")
         self.store = TableStore(spark, self.root)
+        self.lasting = lasting
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> Refresh:
@@ -126,18 +133,16 @@ class Refresh:
 
     # --- judging ---------------------------------------------------------------
 
-    def _parts(self) -> list[str]:
-        """Folders of the judged parts; a part counts once its verdicts are complete."""
-        folder = f"{self.root}/_parts"
-        return [f"{folder}/{n}" for n in list_names(self.spark, folder)
-                if exists(self.spark, f"{folder}/{n}/verdicts/_SUCCESS")]
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """Names of the judged parts, complete and not; a part counts once its verdicts are complete."""
+        folder = f"{self.root}/verdicts"
+        names = [n.removeprefix("part=") for n in list_names(self.spark, folder)]
+        complete = [n for n in names if exists(self.spark, f"{folder}/part={n}/_SUCCESS")]
+        return complete, sorted(set(names) - set(complete))
 
-    def _read(self, name: str, parts: list[str]) -> DataFrame:
-        out = None
-        for part in parts:
-            one = self.spark.read.parquet(f"{part}/{name}").withColumn("part", F.lit(part))
-            out = one if out is None else out.unionByName(one)
-        return out
+    def _read(self, name: str) -> DataFrame:
+        """The saved records, names or verdicts of all parts, as one table partitioned by ``part``."""
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
     def judge_new_runs(self) -> None:
         """Save records and verdicts of every run with pages that no part has seen."""
@@ -146,18 +151,21 @@ class Refresh:
         landed_runs = (self.fetches.groupBy("run_id")
                        .agg(F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched"), mine.alias("mine"))
                        .where("mine > 0").drop("mine"))
-        parts, pages = self._parts(), self.pages
-        if parts:
-            seen = self._read("verdicts", parts).select("run_id", "fetches")
+        (complete, broken), pages = self._parts(), self.pages
+        if complete:
+            seen = self._read("verdicts").where(~F.col("part").isin(broken)).select("run_id", "fetches")
             landed_runs = materialize(landed_runs.join(seen, ["run_id", "fetches"], "left_anti"), "new-runs")
             if landed_runs.isEmpty():
                 return
             pages = join_small(pages, landed_runs.select("run_id"), "run_id", "left_semi")
-        part = f"{self.root}/_parts/{len(parts):06d}-{uuid.uuid4().hex[:8]}"
+        part = f"part=p{len(complete) + len(broken):06d}-{uuid.uuid4().hex[:8]}"
         page_set = PageSet(self.spark, pages)
-        page_set.run_records().write.parquet(f"{part}/records")
-        verdicts = self._judged(page_set, landed_runs, self.spark.read.parquet(f"{part}/records"))
-        verdicts.write.parquet(f"{part}/verdicts")
+        page_set.run_records().write.parquet(f"{self.root}/records/{part}")
+        records = self.spark.read.parquet(f"{self.root}/records/{part}")
+        (records.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR) & F.col("facility").isNotNull())
+         .groupBy("run_id", F.col("facility").alias("facility_id")).agg(F.max("facility_name").alias("plant_name"))
+         .write.parquet(f"{self.root}/names/{part}"))
+        self._judged(page_set, landed_runs, records).write.parquet(f"{self.root}/verdicts/{part}")
 
     def _judged(self, page_set: PageSet, landed_runs: DataFrame, records: DataFrame) -> DataFrame:
         v = page_set.runs.join(landed_runs, "run_id").join(run_checks(records), "run_id", "left").select(
@@ -180,13 +188,13 @@ class Refresh:
     def verdicts(self) -> DataFrame:
         """One row per run: status, outcome, counts and the part that holds its records."""
         self.judge_new_runs()
-        parts = self._parts()
-        if len(parts) == 1:
-            return self._read("verdicts", parts)
+        complete, broken = self._parts()
+        every = self._read("verdicts").where(~F.col("part").isin(broken))
+        if len(complete) == 1:
+            return every
         # A run whose pages came in several deliveries is judged again; its fullest verdict holds.
-        every = self._read("verdicts", parts)
         return (every.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in every.columns if c != "run_id"]),
-                                                     "fetches").alias("v")).select("run_id", "v.*"))
+                                                     F.struct("fetches", "part")).alias("v")).select("run_id", "v.*"))
 
     def run_log(self) -> DataFrame:
         return self.verdicts.select("run_id", "dataset", "status", "outcome", "records", "null_keys",
@@ -195,7 +203,7 @@ class Refresh:
     # --- publishing -----------------------------------------------------------
 
     def _commit(self) -> dict:
-        return self.store.last_commit() or {"seq": 0, "parts": [], "tables": {}, "runs": {}, "rows": {}}
+        return self.store.last_commit() or {"seq": 0, "part": None, "tables": {}, "runs": {}, "judged": {}, "rows": {}}
 
     def table(self, name: str) -> DataFrame | None:
         """The committed version of a gold table, or None before its first load."""
@@ -211,44 +219,65 @@ class Refresh:
         return fact if fact is not None else self.spark.createDataFrame([], FACT_SCHEMAS[dataset])
 
     def run(self) -> dict:
-        """Judge what has landed, merge it into the tables and return the last commit."""
+        """Judge what has landed, derive the tables from the accepted runs and return the last commit."""
         verdicts = self.verdicts
-        state = self._commit()
-        pending = [p for p in self._parts() if p not in state["parts"]]
-        if not pending:
+        state, newest = self._commit(), max(self._parts()[0])
+        if state["part"] == newest:
             return state
         accepted = materialize(verdicts.where("accepted").select("run_id", "dataset", "part", "first_fetched"), "accepted")
-        seq, tables, runs = state["seq"] + 1, dict(state["tables"]), dict(state["runs"])
+        seq, tables, last = state["seq"] + 1, dict(state["tables"]), {}
         self.store.rows = {}
-        fresh = accepted.where(F.col("part").isin(*pending))
-        if not fresh.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR)).isEmpty():
-            tables[ds.DIMENSION] = self.store.publish(ds.DIMENSION, self._renamed(fresh, pending), seq)
-        latest = accepted.groupBy("dataset").agg(F.max(F.struct("first_fetched", "run_id", "part")).alias("last"))
-        for row in latest.select("dataset", "last.run_id", "last.part").collect():   # one row per dataset
-            if runs.get(row.dataset) == row.run_id and row.part not in pending:
-                continue
-            records = self.spark.read.parquet(f"{row.part}/records").where(F.col("run_id") == row.run_id)
-            name = ds.spec(row.dataset).fact_table
-            tables[name] = self.store.publish(name, load_rows(records, row.dataset).select(*FACT_COLUMNS[row.dataset]), seq)
-            runs[row.dataset] = row.run_id
-        new_state = {"seq": seq, "parts": state["parts"] + pending, "tables": tables, "runs": runs,
-                     "rows": state["rows"] | self.store.rows}
+        if set(self.datasets) & {ds.FACILITY, ds.GENERATOR}:
+            tables[ds.DIMENSION] = self.store.publish(ds.DIMENSION, self._renamed(accepted), seq)
+        if self.lasting:
+            tables[LASTING] = self.store.publish(LASTING, self._merged(accepted), seq)
+        else:
+            latest = accepted.groupBy("dataset").agg(F.max(F.struct("first_fetched", "run_id", "part")).alias("last"))
+            last = {r.dataset: (r.run_id, r.part) for r in
+                    latest.select("dataset", "last.run_id", "last.part").collect()}      # one row per dataset
+        for dataset in self.datasets if not self.lasting else ():
+            name = ds.spec(dataset).fact_table
+            if dataset not in last:
+                tables.pop(name, None)
+            elif last[dataset] != (state["runs"].get(dataset), state["judged"].get(dataset)):
+                loaded = load_rows(self._snapshot(dataset, *last[dataset]), dataset)
+                tables[name] = self.store.publish(name, loaded.select(*FACT_COLUMNS[dataset]), seq)
+        rows = {name: n for name, n in (state["rows"] | self.store.rows).items() if name in tables}
+        new_state = {"seq": seq, "part": newest, "tables": tables, "rows": rows,
+                     "runs": {d: run for d, (run, _) in last.items()}, "judged": {d: part for d, (_, part) in last.items()}}
         self.store.commit(new_state)
         return new_state
 
-    def _renamed(self, accepted: DataFrame, parts: list[str]) -> DataFrame:
-        """The dimension with each plant's name from the latest run that names it, and that run's stamp."""
-        records = self._read("records", parts).where(F.col("facility").isNotNull()).drop("dataset", "part")
-        runs = accepted.where(F.col("dataset").isin(ds.FACILITY, ds.GENERATOR)).select("run_id", "first_fetched")
-        names = (join_small(records, runs, "run_id")
-                 .groupBy("first_fetched", "run_id", F.col("facility").alias("facility_id"))
-                 .agg(F.max("facility_name").alias("plant_name")))
-        current = self.table(ds.DIMENSION)
-        if current is None:
-            current = self.plants.select("*", F.lit(None).cast("timestamp").alias("first_fetched"),
-                                         F.lit(None).cast("long").alias("run_id"))
-        return (current.unionByName(names).groupBy("facility_id")
-                .agg(F.max(F.struct("first_fetched", "run_id", "plant_name")).alias("last")).select("facility_id", "last.*"))
+    def _renamed(self, accepted: DataFrame) -> DataFrame:
+        """The dimension with each plant's name from the latest accepted run that names it."""
+        names = join_small(self._read("names"), accepted.select("run_id", "part", "first_fetched"), ["run_id", "part"])
+        current = self.plants.select("*", F.lit(None).cast("timestamp").alias("first_fetched"),
+                                     F.lit(None).cast("long").alias("run_id"))
+        return (current.unionByName(names.drop("part")).groupBy("facility_id")
+                .agg(F.max(F.struct("first_fetched", "run_id", "plant_name")).alias("last"))
+                .select("facility_id", "last.plant_name"))
+
+    def _fact_rows(self, accepted: DataFrame) -> DataFrame:
+        """The fact rows of every accepted run: run_id, period, facility_id, generator (NULL where unused), outage."""
+        records = join_small(self._read("records"), accepted.select("run_id", "part"), ["run_id", "part"], "left_semi")
+        rows = None
+        for d in self.datasets:
+            fact = load_rows(records, d)
+            one = fact.select("run_id", *[F.col(k) if k in fact.columns else F.lit(None).cast("string").alias(k)
+                                          for k in KEYS], "outage")
+            rows = one if rows is None else rows.unionByName(one)
+        return rows
+
+    def _merged(self, accepted: DataFrame) -> DataFrame:
+        """Per dataset and key the figure of the last accepted run that holds the key."""
+        stamped = join_small(self._fact_rows(accepted), accepted.select("run_id", "dataset", "first_fetched"), "run_id")
+        return (stamped.groupBy("dataset", *KEYS).agg(F.max(F.struct("first_fetched", "run_id", "outage")).alias("last"))
+                .select("dataset", *KEYS, "last.outage", "last.run_id"))
+
+    def lasting_facts(self) -> DataFrame:
+        """The published lasting facts of all datasets with current plant names."""
+        return join_small(self.table(LASTING), self.dimension(), "facility_id", "left").select(
+            "dataset", *KEYS, "outage", "run_id", "plant_name")
 
     def changes(self) -> DataFrame:
         """What each published run inserted, updated and deleted in its dataset's fact.
@@ -259,45 +288,39 @@ class Refresh:
         published = number_rows(self.verdicts.where("accepted").select("dataset", "first_fetched", "run_id", "part"),
                                 [F.col("dataset"), F.col("first_fetched"), F.col("run_id")], "turn")
         published = materialize(published, "published-runs")
-        parts = self._parts()
-        records = join_small(self._read("records", parts), published.select("run_id", "part"), ["run_id", "part"],
-                             "left_semi")
-        keys = ["period", "facility_id", "generator"]
-        rows = None
-        for d in self.datasets:
-            fact = load_rows(records, d)
-            one = fact.select("run_id", *[F.col(k) if k in fact.columns else F.lit(None).cast("string").alias(k)
-                                          for k in keys], F.struct("outage").alias("row"))
-            rows = one if rows is None else rows.unionByName(one)
+        rows = self._fact_rows(published).withColumn("row", F.struct("outage"))
         none = F.lit(None).cast("struct<outage: double>")
         sides = F.explode(F.array(F.struct(F.col("turn"), F.col("row").alias("new"), none.alias("old")),
                                   F.struct((F.col("turn") + 1).alias("turn"), none.alias("new"), F.col("row").alias("old"))))
         change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
                   .when(~F.col("new.outage").eqNullSafe(F.col("old.outage")), "update"))
         changed = (join_small(rows, published.select("run_id", "dataset", "turn"), "run_id")
-                   .select("dataset", *keys, sides.alias("side")).select("dataset", *keys, "side.*")
-                   .groupBy("dataset", "turn", *keys).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+                   .select("dataset", *KEYS, sides.alias("side")).select("dataset", *KEYS, "side.*")
+                   .groupBy("dataset", "turn", *KEYS).agg(F.max("new").alias("new"), F.max("old").alias("old"))
                    .withColumn("change", change).where("change is not null"))
         # A dataset's last run has no next one, which this join leaves out.
         return join_small(changed, published.select("dataset", "turn", "run_id"), ["dataset", "turn"]).select(
-            "dataset", "run_id", *keys, "change", F.col("old.outage").alias("old_outage"),
+            "dataset", "run_id", *KEYS, "change", F.col("old.outage").alias("old_outage"),
             F.col("new.outage").alias("new_outage"))
 
     # --- silver snapshots -----------------------------------------------------
 
+    def _snapshot(self, dataset: str, run_id: int, part: str) -> DataFrame:
+        """Overwrite silver/<dataset> with a run's records and read them back."""
+        path = f"{self.root}/silver/{dataset}"
+        (self._read("records").where((F.col("part") == part) & (F.col("run_id") == run_id))
+         .select("dataset", "run_id", "page", "pos", "period", "facility", "facility_name", "generator", "outage",
+                 "outage_units").write.mode("overwrite").parquet(path))
+        return self.spark.read.parquet(path)
+
     def silver_snapshots(self) -> DataFrame:
-        """Overwrite silver/<dataset> with the latest gated run's records; read them back."""
+        """Each dataset's snapshot: the records of the latest run that passed the gate."""
         gated = (self.verdicts.where("gated").groupBy("dataset")
                  .agg(F.max(F.struct("first_fetched", "run_id", "part")).alias("last"))
                  .select("dataset", "last.run_id", "last.part").collect())
         out = None
         for row in gated:
-            path = f"{self.root}/silver/{row['dataset']}"
-            (self.spark.read.parquet(f"{row['part']}/records").where(F.col("run_id") == row["run_id"])
-             .select("dataset", "run_id", "page", "pos", "period", "facility", "facility_name", "generator",
-                     "outage", "outage_units")
-             .write.mode("overwrite").parquet(path))
-            back = self.spark.read.parquet(path)
+            back = self._snapshot(row.dataset, row.run_id, row.part)
             out = back if out is None else out.unionByName(back)
         if out is None:
             out = self.spark.createDataFrame(
@@ -376,8 +399,8 @@ def write_silver_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_with_partial_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The three facts left published when runs cut short by a request error are loaded too."""
     r = Refresh.from_folder(spark, folder, allow_partial=True)
-    publishers = r.run()["runs"]                                         # one run per dataset
-    runs = r.verdicts.where(F.col("run_id").isin(*publishers.values())).select(
+    publishers = list(r.run()["runs"].values())                          # one run per dataset
+    runs = r.verdicts.where(F.col("run_id").isin(publishers)).select(
         "dataset", "run_id", (F.col("status") == R.PARTIAL).alias("partial"))
     facts = None
     for dataset in KNOWN:

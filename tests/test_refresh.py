@@ -120,6 +120,53 @@ def test_a_run_completed_by_a_later_page_is_judged_again(spark):
     assert refresh.fact(FAC).count() == 2
 
 
+def test_a_run_that_turns_out_aborted_leaves_no_trace(spark):
+    """Its refused page arrives after the run was published, first with an older run left, then with none."""
+    total, refused = 2, json.dumps({"error": {"message": "made up: key refused"}})
+    full = [rec(str(i), "2026-03-02", str(i), f"Withdrawn {i}") for i in range(1000)]
+    older, newer = run_page(80, 0, [rec("1", "2026-03-01", "10", "Kept")]), run_page(81, 1, full, total=1500)
+    late = lambda run, day: (run, FAC, 1, 0, 1000, 403, 1, dt.datetime(2026, 3, 9 + day), refused)
+    root = None
+    for rows, fact, names in [
+            ([older, newer], 1000, "Withdrawn 1"), ([older, newer, late(81, 0)], 1, "Kept"),
+            ([run_page(80, 0, [rec("1", "2026-03-01", "10", "Kept")], total=5000), newer, late(81, 0), late(80, 1)], 1, "Kept")]:
+        pages, plants = make(spark, rows)
+        step = Refresh(spark, pages, plants, root=root, datasets=(FAC,))
+        step.run()
+        root = step.root
+        replay = Refresh(spark, pages, plants, datasets=(FAC,))
+        replay.run()
+        assert tables_of(step) == tables_of(replay)
+        assert step.fact(FAC).count() == fact and dict(tables_of(step)[0])["1"] == names
+    pages, plants = make(spark, [newer, late(81, 0)])
+    only = Refresh(spark, make(spark, [newer])[0], plants, datasets=(FAC,))
+    only.run()
+    assert only.fact(FAC).count() == 1000
+    withdrawn = Refresh(spark, pages, plants, root=only.root, datasets=(FAC,))
+    withdrawn.run()
+    assert withdrawn.fact(FAC).count() == 0 and tables_of(withdrawn)[0] == [("1", "Published One")]
+
+
+def test_lasting_facts_keep_what_later_runs_leave_out(spark):
+    nation, generator = "us-nuclear-outages", "generator-nuclear-outages"
+    unit = lambda label, outage: rec("1", "2026-03-01", outage) | {"generator": label}
+    rows = [run_page(90, 0, [rec("1", "2026-03-01", "10", "Old"), rec("2", "2026-03-01", "5", "Two")]),
+            run_page(91, 1, [rec("1", "2026-03-01", None, "New"), rec("1", "2026-03-02", "1")]),
+            run_page(92, 2, [rec("1", "junk", "99")]),                  # rejected
+            run_page(93, 0, [unit("1", "4"), unit("1", "3"), unit("2", "NaN")], dataset=generator),
+            run_page(94, 3, [rec("x", "2026-03-01", "7")], dataset=nation)]
+    pages, plants = make(spark, rows)
+    refresh = Refresh(spark, pages, plants, lasting=True)
+    refresh.run()
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    found = {(r.dataset, r.period, r.facility_id, r.generator): (str(r.outage), r.run_id, r.plant_name)
+             for r in refresh.lasting_facts().collect()}
+    assert found == {
+        (FAC, first, "1", None): ("None", 91, "Plant 1"), (FAC, first, "2", None): ("5.0", 90, "Two"),
+        (FAC, second, "1", None): ("1.0", 91, "Plant 1"), (generator, first, "1", "1"): ("4.0", 93, "Plant 1"),
+        (generator, first, "1", "2"): ("nan", 93, "Plant 1"), (nation, first, None, None): ("7.0", 94, None)}
+
+
 def test_unknown_dataset_is_rejected_before_work(spark):
     from feedstar.plans.refresh import refresh_dataset
     row = refresh_dataset(spark, "/nonexistent-folder", "invalid-set").first()
