@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.datasets import NATIONAL
+from feedstar.operators.joins import join_small
 from feedstar.operators.ordering import running_sums
 from feedstar.sources.pages import computed_once
 
@@ -27,8 +28,11 @@ SAMPLE_RATE = 0.1
 #: Record count at which a capped refresh stops, at whole pages (the service client's safety brake).
 SAFETY_CAP = 5000
 
+#: Seconds that a page may take: two tries of ten.
+PAGE_SECONDS = 20
+
 #: What the cutoff needs to know of a judged page.
-SUMMARY_COLUMNS = ["run_id", "page", "dataset", "outcome", "records", "total", "page_length"]
+SUMMARY_COLUMNS = ["run_id", "page", "dataset", "outcome", "records", "total", "page_length", "fetched_at"]
 
 FORBIDDEN, REQUEST_ERROR, INVALID, EMPTY, DATA = "forbidden", "request_error", "invalid", "empty", "data"
 OK, PARTIAL, ABORTED = "ok", "partial", "aborted"
@@ -130,3 +134,22 @@ def run_cutoffs(judged: DataFrame, cap: int | None = None) -> tuple[DataFrame, D
         (last_kept + 1).cast("int").alias("pages_kept"), records_kept.cast("long").alias("records_kept"),
         last_kept.cast("int").alias("last_kept"))
     return runs, flagged
+
+
+def overdue_pages(flagged: DataFrame, seconds: int = PAGE_SECONDS) -> DataFrame:
+    """Pages that a sequential fetch called for and that came late or never.
+
+    ``flagged`` is the second table of ``run_cutoffs``.  A page that doesn't end its
+    run calls for the next one, which is due ``seconds`` after its own fetch.  A
+    missing page is overdue once any page was fetched after that.
+    """
+    now = flagged.agg(F.max("fetched_at")).first()[0]
+    ended = flagged.where("contiguous and ends").groupBy("run_id").agg(F.min("page").alias("_end"))
+    walked = join_small(flagged.where("contiguous"), ended, "run_id", "left").where("_end is null or page < _end")
+    fetched = flagged.select("run_id", "page", F.col("fetched_at").alias("arrived_at"))
+    due = F.col("fetched_at") + F.make_dt_interval(secs=F.lit(seconds))
+    called = (walked.select("run_id", (F.col("page") + 1).alias("page"), "dataset", due.alias("due_at"),
+                            F.col("records_through").cast("long").alias("records"))
+              .join(fetched, ["run_id", "page"], "left"))
+    return (called.where(F.coalesce("arrived_at", F.lit(now)) > F.col("due_at"))
+            .select("run_id", "page", "dataset", "due_at", "arrived_at", "records"))

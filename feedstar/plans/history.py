@@ -14,9 +14,14 @@ from pyspark.sql.window import Window
 from feedstar import datasets as ds
 from feedstar.functions.parse import parse_outage, parse_period
 from feedstar.operators import facts
+from feedstar.operators.joins import join_small
 from feedstar.plans.gold import Gold
+from feedstar.session import materialize
 
 SERIES = ["dataset", "facility_id", "generator"]
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+#: Values that a level of a quantile sketch holds.  This size keeps ranks within a fifth of a percent.
+SKETCH_SIZE = 2_000
 
 
 def _number(outage: str = "outage"):
@@ -104,6 +109,47 @@ def plant_name_history(spark: SparkSession, folder: str) -> DataFrame:
                            "plant_name")
 
 
+def outages_with_names_of_their_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every plant and unit outage with the name the plant carried on that day, and its current one.
+
+    Names and outages meet in one table in the order of their days, where the last
+    name before an outage is the one of its time; no range join is needed.
+    """
+    gold = Gold(spark, folder)
+    outages = (_series(gold.facility_fact(), "facility", "period", "outage")
+               .unionByName(_series(gold.generator_fact(), "generator", "period", "outage")))
+    names = plant_name_history(spark, folder).select("facility_id", F.col("valid_from").alias("period"),
+                                                     F.col("plant_name").alias("_name"))
+    # A name holds from the day it begins, so it sorts before that day's outages.
+    so_far = (Window.partitionBy("facility_id").orderBy("period", F.col("dataset").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    dated = (outages.unionByName(names, allowMissingColumns=True)
+             .withColumn("name_then", F.last("_name", ignorenulls=True).over(so_far)).where("dataset is not null"))
+    return join_small(dated, gold.dimension, "facility_id", "left").select(
+        "dataset", "period", "facility_id", "generator", "outage", "name_then", F.col("plant_name").alias("name_now"))
+
+
+def monthly_sketches(fact: DataFrame) -> DataFrame:
+    """One mergeable summary of the known outages per plant and month: their number and a quantile sketch."""
+    return (fact.withColumn("outage", _number()).where("outage is not null")
+            .groupBy("facility_id", F.year("period").alias("year"), F.month("period").alias("month"))
+            .agg(F.count("*").alias("days"), F.kll_sketch_agg_double("outage", SKETCH_SIZE).alias("sketch")))
+
+
+def yearly_percentiles(months: DataFrame) -> DataFrame:
+    """Percentiles per plant and year, and over all plants (facility_id NULL), from monthly summaries alone."""
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    every = (months.withColumn("facility_id", F.explode(F.array("facility_id", F.lit(None).cast("string"))))
+             .groupBy("facility_id", "year").agg(F.sum("days").alias("days"), merged))
+    return every.select("facility_id", "year", "days", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in PERCENTILES.items()])
+
+
+def outage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The spread of daily outages per plant and year, and over all plants, from saved monthly sketches."""
+    return yearly_percentiles(materialize(monthly_sketches(Gold(spark, folder).facility_fact()), "monthly-sketches"))
+
+
 def reconcile_outage_grains(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's reported figure beside the sum of its units, and the nation's beside the sum of all plants.
 

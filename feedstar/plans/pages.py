@@ -79,6 +79,10 @@ class PageSet:
     def run_status(self) -> DataFrame:
         return self.runs.select("run_id", "dataset", "status", "stop_page", "pages_kept", "records_kept")
 
+    def overdue_pages(self) -> DataFrame:
+        """Pages called for by the page before that came late or never."""
+        return R.overdue_pages(materialize(self._cutoffs[1], "flagged-pages"))
+
     def kept_pages(self) -> DataFrame:
         """Pages a sequential fetch keeps, for runs that are not aborted."""
         flagged = self._cutoffs[1]

@@ -21,7 +21,7 @@ from feedstar.functions.parse import display_label, grouped_megawatts, parse_per
 from feedstar.operators.joins import join_small
 from feedstar.operators.ordering import check_page_args, number_rows, page_rows
 from feedstar.plans.gold import Gold, dimension_order, facility_order, generator_order, national_order
-from feedstar.session import materialize
+from feedstar.session import materialize, new_work_dir
 from feedstar.sources import landed
 
 VALID_DATASETS = (ds.FACILITY, ds.GENERATOR, ds.NATIONAL, ds.DIMENSION)
@@ -172,7 +172,7 @@ def hot_plant_outage_history(spark: SparkSession, folder: str) -> DataFrame:
     return plant_outage_history(spark, folder, "46")
 
 
-# --- the whole request log in one batch ----------------------------------------
+# --- every page prepared, and the whole request log in one batch ----------------------------------------
 
 _OUT_TYPES = {"period": "date", "plant_name": "string", "generator": "string", "outage": "double",
               "facility_id": "string"}
@@ -185,6 +185,8 @@ _RETURNS = {
 }
 # Stand-ins for "no filter" in join keys.  No request can name this day, whose year has five digits.
 _NO_DAY, _NO_PLANT = "+10000-01-01", "\u0000"
+#: Rows of a dataset whose prepared pages share a folder.
+FOLDER_ROWS = 1_000_000
 #: Positions that a page and a day are matched by.  A page, at most 1,000 rows long, touches two blocks.
 _BLOCK = 1000
 
@@ -201,6 +203,50 @@ def _every_row(gold: Gold) -> DataFrame:
     return materialize(out, "dataset-rows")
 
 
+def _shown() -> list:
+    """The columns that a row's dataset returns, the others NULL."""
+    returned = F.create_map(*[x for d, cols in _RETURNS.items() for x in (F.lit(d), F.array(*map(F.lit, cols)))])
+    return [F.when(F.array_contains(returned[F.col("dataset")], F.lit(c)), F.col(c)).alias(c) for c in _OUT_TYPES]
+
+
+def publish_pages(gold: Gold, path: str) -> None:
+    """Write every unfiltered page of the four datasets to the new folder ``path``.
+
+    One distributed sort numbers all rows.  Folders hold neighbouring pages of one
+    dataset, sorted, so reading a page opens one folder and skips most of its
+    row groups, whatever its offset.
+    """
+    order = ["dataset", F.col("period").desc(), "facility_id", "generator"]
+    numbered = number_rows(_every_row(gold), [F.col(c) if isinstance(c, str) else c for c in order], "_number")
+    first = numbered.groupBy("dataset").agg(F.min("_number").alias("_first"))        # four rows
+    at = F.col("_number") - F.col("_first")
+    offset = at - at % ds.DEFAULT_LIMIT
+    (numbered.join(F.broadcast(first), "dataset")
+     .select("dataset", (offset - offset % FOLDER_ROWS).alias("folder"), offset.alias("page_offset"),
+             (at % ds.DEFAULT_LIMIT + 1).cast("int").alias("row_no"), *_shown())
+     .sortWithinPartitions("dataset", "folder", "page_offset", "row_no")
+     .write.partitionBy("dataset", "folder").parquet(path))
+
+
+def published_pages(spark: SparkSession, path: str, dataset: str | None = None, offset: int | None = None) -> DataFrame:
+    """All prepared pages, or the one of ``dataset`` that begins at ``offset``, a multiple of the default limit."""
+    pages = spark.read.parquet(path)
+    if offset is not None:
+        if dataset not in VALID_DATASETS or offset < 0 or offset % ds.DEFAULT_LIMIT:
+            raise ValueError(f"no page of {dataset!r} begins at {offset!r}")
+        pages = pages.where((F.col("dataset") == dataset) & (F.col("folder") == offset - offset % FOLDER_ROWS)
+                            & (F.col("page_offset") == offset))
+    return pages.select("dataset", "page_offset", "row_no", *_OUT_TYPES)
+
+
+def publish_data_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare every page that the service can serve without filters, and read them back."""
+    path = new_work_dir(spark, "data-pages")
+    publish_pages(Gold(spark, folder), path)
+    return published_pages(spark, path).select(
+        "dataset", "page_offset", "row_no", "period", "plant_name", "generator", "outage", "facility_id")
+
+
 def _day_positions(rows: DataFrame, plants: DataFrame) -> DataFrame:
     """How many rows each day holds (``n``) and how many come ``before`` it, for every filter that requests use.
 
@@ -257,9 +303,7 @@ def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     numbered = materialize(asked.withColumn("place", in_day.cast("long")), "asked-rows")
     places = taken.select("request_id", *day, "shift", F.explode(F.sequence("first", "last")).alias("place"))
     hit = join_small(places, numbered, [*day, "place"])
-    returned = F.create_map(*[x for d, cols in _RETURNS.items() for x in (F.lit(d), F.array(*map(F.lit, cols)))])
-    shown = [F.when(F.array_contains(returned[F.col("dataset")], F.lit(c)), F.col(c)).alias(c) for c in _OUT_TYPES]
-    return hit.select("request_id", (F.col("shift") + F.col("place")).cast("int").alias("row_no"), *shown)
+    return hit.select("request_id", (F.col("shift") + F.col("place")).cast("int").alias("row_no"), *_shown())
 
 
 def answer_data_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,8 @@ RECORD_COLUMNS = ["run_id", "page", "pos", "period", "facility", "facility_name"
 RECORD_SCHEMA = ("run_id bigint, page int, pos int, period string, facility string, facility_name string, "
                  "generator string, outage double, outage_units string")
 
+OVERDUE_SCHEMA = "run_id bigint, page int, dataset string, due_at timestamp, arrived_at timestamp, records bigint"
+
 
 class RunRecordsSink:
     """foreachBatch sink that appends parsed pages under ``root``."""
@@ -56,10 +58,21 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def current_records(spark: SparkSession, root: str) -> DataFrame:
-    """The records that a sequential fetch of the pages received so far would keep."""
+def received_pages(spark: SparkSession, root: str) -> PageSet | None:
+    """The pages received so far, each counted once; None before the first."""
     path = f"{root.rstrip('/')}/pages"
     if not exists(spark, path):
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    judged = latest_fetches(spark.read.parquet(path).drop("delivery"))
-    return PageSet.from_judged(spark, judged).run_records().select(*RECORD_COLUMNS)
+        return None
+    return PageSet.from_judged(spark, latest_fetches(spark.read.parquet(path).drop("delivery")))
+
+
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records that a sequential fetch of the pages received so far would keep."""
+    pages = received_pages(spark, root)
+    return pages.run_records().select(*RECORD_COLUMNS) if pages else spark.createDataFrame([], RECORD_SCHEMA)
+
+
+def overdue_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that are late or missing, as far as the pages received so far tell."""
+    pages = received_pages(spark, root)
+    return pages.overdue_pages() if pages else spark.createDataFrame([], OVERDUE_SCHEMA)

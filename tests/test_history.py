@@ -1,6 +1,7 @@
 """Series reports on hand-written feeds, with results worked out by hand.  All rows are made up for the tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -113,3 +114,40 @@ def test_every_day_out_lies_in_one_episode(spark, request, which):
     fact = Gold(spark, folder).generator_fact().where("outage > 0 and not isnan(outage)")
     episodes = history.outage_episodes(spark, folder)
     assert episodes.agg({"days": "sum"}).first()[0] == fact.count()
+
+
+def test_outages_carry_the_name_of_their_day(spark, landed):
+    folder = landed(
+        facility=[row(day(1), "1", "1"), row(day(2), "1", "2", name=" First "), row(day(4), "1", "3", name="FIRST"),
+                  row(day(6), "1", "4", name="Second"), row(day(6), "1", "4", name="Second"), row("junk", "1", "9", name="Zz"),
+                  row(day(1), "2", "5")],
+        generator=[row(day(5), "1", "6", "A"), row(day(6), "1", "7", "A", name="Also"), row(day(9), "1", "NaN", "B")],
+        plants=[("3", "Unmentioned")])
+    found = {(r.dataset, r.period, r.facility_id, r.generator): (str(r.outage), r.name_then, r.name_now)
+             for r in history.outages_with_names_of_their_day(spark, folder).collect()}
+    assert found == {
+        ("facility", day(1), "1", None): ("1.0", None, "Also"), ("facility", day(2), "1", None): ("2.0", "First", "Also"),
+        ("facility", day(4), "1", None): ("3.0", "First", "Also"), ("facility", day(6), "1", None): ("4.0", "Second", "Also"),
+        ("facility", day(1), "2", None): ("5.0", None, None), ("generator", day(5), "1", "A"): ("6.0", "First", "Also"),
+        ("generator", day(6), "1", "A"): ("7.0", "Second", "Also"), ("generator", day(9), "1", "B"): ("nan", "Second", "Also")}
+
+
+def test_percentiles_stay_within_their_error(spark, landed):
+    """Made-up outages of one plant with a full year, one with few days, and many plants together."""
+    draw = random.Random(3)
+    first = dt.date(2025, 1, 1)
+    outages = {("1", first + dt.timedelta(n)): float(draw.choice([0, draw.randint(-5, 2000)])) for n in range(400)}
+    outages |= {("2", first): 7.0, ("2", first + dt.timedelta(40)): 9.0}
+    outages |= {(f"p{k}", first + dt.timedelta(n)): float(draw.randint(0, 10**6)) for k in range(30) for n in range(365)}
+    rows = [row(d, plant, str(o)) for (plant, d), o in outages.items()] + [row(first, "3", "NaN"), row(first, "4", None)]
+    found = history.outage_percentiles(spark, landed(facility=rows + rows[:50])).collect()
+    groups = {}
+    for (plant, d), o in outages.items():
+        for key in (plant, None):
+            groups.setdefault((key, d.year), []).append(o)
+    assert {(r.facility_id, r.year): r.days for r in found} == {key: len(of) for key, of in groups.items()}
+    for r in found:
+        group = groups[r.facility_id, r.year]
+        for q, x in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            assert x in group and sum(o <= x for o in group) >= (q - 0.01) * len(group)
+            assert sum(o >= x for o in group) >= (1 - q - 0.01) * len(group)

@@ -182,3 +182,18 @@ def test_key_profile(spark):
         (plants, "extra", "array"): (*once, False), (plants, "Period", "boolean"): (*once, False),
         (plants, None, "string"): (*once, False), (plants, None, "null"): (*once, False),
         (nation, "outage", "number"): (*once, True), (nation, "outage", "string"): (*once, True)}
+
+
+def test_overdue_pages(spark):
+    """Page n of a run is fetched at second n unless stated; each may take 20 seconds."""
+    rows = [page(1, 0, two(), 9), page(1, 1, two(), 9, at=20),                  # late, then never followed
+            page(2, 0, two(), 9), page(2, 1, [rec()], 9, at=19),                # in time; a short page ends the run
+            page(3, 0, two(), 9), page(3, 1, status=403, raw="{}", at=100),     # late and refused
+            page(4, 0, two(), 9, at=100), page(4, 2, two(), 9),                 # not yet due
+            page(5, 1, two(), 9), page(6, 0, two(), 2),                         # page 0 is never called for; total reached
+            page(7, 0, two(), 9), page(7, 1, two(), 9), page(7, 1, two(), 9, at=50), page(7, 2, [rec()], 9, at=51)]
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    found = {(r.run_id, r.page): (r.due_at, r.arrived_at, r.records)
+             for r in PageSet(spark, spark.createDataFrame(rows, SCHEMA)).overdue_pages().collect()}
+    assert found == {(1, 1): (at(20), at(21), 2), (1, 2): (at(41), None, 4), (3, 1): (at(20), at(101), 2),
+                     (7, 1): (at(20), at(51), 2)}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedstar import datasets as ds
 from feedstar.plans import service
 from feedstar.plans.gold import Gold
+from feedstar.session import new_work_dir
 
 
 @pytest.mark.parametrize("kwargs", [
@@ -153,3 +154,17 @@ def test_deep_offsets_answer_nothing_without_overflow(spark, small):
 def test_day_filter_reaches_the_feed_scan(spark, small):
     plan = _plan(service.get_data(spark, small, period="2026-03-01"))
     assert "EqualTo(period,2026-03-01)" in plan
+
+
+def test_prepared_pages_equal_the_answers_to_requests(spark, small):
+    path = new_work_dir(spark, "prepared-pages")
+    service.publish_pages(Gold(spark, small), path)
+    sizes = {r.dataset: r["count"] for r in service.published_pages(spark, path).groupBy("dataset").count().collect()}
+    assert set(sizes) == set(service.VALID_DATASETS)
+    for dataset, offset in [(ds.GENERATOR, 0), (ds.FACILITY, sizes[ds.FACILITY] // 200 * 100),
+                            (ds.NATIONAL, (sizes[ds.NATIONAL] - 1) // 100 * 100), (ds.DIMENSION, 0)]:
+        want = service.get_data(spark, small, dataset, offset=offset)
+        got = service.published_pages(spark, path, dataset, offset).orderBy("row_no").select(*want.columns)
+        assert list(map(str, got.collect())) == list(map(str, want.orderBy("row_no").collect())), dataset
+    with pytest.raises(ValueError):
+        service.published_pages(spark, path, ds.FACILITY, 50)
