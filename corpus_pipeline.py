@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from feedstar.llm.decontamination import with_leaks
 from feedstar.llm.labelled import labelled_sample
 from feedstar.llm.mixing import measured, mix_sources
 from feedstar.llm.simhash import near_duplicates
-from feedstar.llm.tables import SPACE, read_table, written_rows
+from feedstar.llm.tables import read_table, written_rows
 from feedstar.llm.token_ids import default_tokenizer, read_token_index, write_token_ids
 from feedstar.llm.toxicity import TRAINING_ROWS, held_out, toxicity_scores
 from feedstar.session import materialize, new_work_dir
@@ -29,13 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id.  Documents without an id stay."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    first = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
-    chosen = (docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"))
-              .join(kept, F.col("_id") == F.col("_kept"), "left_semi")
-              .withColumn("_first", first).where("_first = 1").select("_doc.*"))
-    return chosen.unionByName(docs.where("doc_id is null"))
+    """One document of each group of near copies: that with the smallest id, documents without an id coming last."""
+    rows = written_rows(docs.select(F.struct("*").alias("_doc")), "near-copies")
+    # Ids may be missing or shared, so each row also carries a number of its own.
+    place = F.struct(F.col("_doc.doc_id").isNull().alias("unnamed"), F.col("_doc.doc_id").alias("id"), "uid")
+    found = near_duplicates(rows.select(place.alias("place"), F.col("_doc.text").alias("text")), "place")
+    kept = found.where("place.uid = component_id.uid").select("place.uid")
+    return rows.join(kept, "uid", "left_semi").select("_doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,20 +46,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, once for each time it takes them.
 
-    Where a source's share ends inside a document, that copy holds only the
-    words taken, separated by single spaces.
+    Documents stay whole.  The one in which a source's share ends is taken or left
+    out, whichever brings the source nearer to its target.
     """
     rows = written_rows(measured(docs.select(F.struct("*").alias("_doc"), "doc_id", "text", "source"))
                         .drop("doc_id", "text", "source"), "mix-documents")
     _, taken = mix_sources(rows)
-    copies = taken.groupBy("uid", "round").agg(F.min("from_word").alias("_from"), F.sum("words").alias("_words"))
-    words = F.slice(F.regexp_extract_all("_doc.text", F.lit(f"[^{SPACE}]+"), F.lit(0)),
-                    (F.col("_from") + 1).cast("int"), F.col("_words").cast("int"))
-    text = F.when(F.col("_words") == F.col("_size"), F.col("_doc.text")).otherwise(F.array_join(words, " "))
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)
-               if "n_chars" in docs.columns else None}
-    return rows.join(copies, "uid").select(
-        *[changed[c].alias(c) if changed.get(c) is not None else F.col("_doc")[c].alias(c) for c in docs.columns])
+    copies = taken.groupBy("uid", "round").agg(F.sum("words").alias("_words"))
+    return rows.join(copies, "uid").where("2 * _words >= _size").select("_doc.*")
 
 
 def write_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
