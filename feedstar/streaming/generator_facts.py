@@ -2,86 +2,44 @@
 
 Records arrive as a stream, in any batch sizes, late ones and revisions
 included.  Each micro-batch is reduced to one row per (period, facility_id,
-generator) with its greatest outage, then merged into the fact: a key keeps
-the greater of its stored and its new outage (NaN above numbers), so a late or
-smaller revision never lowers it, and merging a batch twice changes nothing.
-
-The fact is kept in parts, one per year of the day (NULL days in a part of
-their own).  A batch rewrites only the parts it touches: it merges their
-current rows with its update into new folders named by the batch id, then
-publishes a manifest naming the current folder of every part.  Work per batch
-therefore follows the touched years, not the whole fact.  The manifest is
-written by create-then-rename, so readers see the fact before or after a
-batch, never half of one.  A batch that is delivered again, by a restart or by
-a stream with a new checkpoint, is merged again and changes nothing.
+generator) with its greatest outage and appended to a plain table, partitioned
+by year.  Readers take the greatest outage per key (NaN above numbers), so a late
+or smaller revision never lowers a figure, and rows appended twice, by a restart
+or a stream with a new checkpoint, change nothing.  Work per batch follows the
+batch, not the fact.  ``compact`` writes the fact anew with one row per key, for
+a stream that goes on from there.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedstar.operators.facts import generator_fact
-from feedstar.sinks.publish import list_names, read_text, write_text_atomic
+from feedstar.operators.facts import generator_fact, keep_greatest
+from feedstar.sinks.publish import exists
 
 FACT_TABLE = "fact_generator_outages"
 KEYS = ["period", "facility_id", "generator"]
 FEED_SCHEMA = ("period string, facility string, facility_name string, generator string, outage string, "
                "outage_units string, fetched_at timestamp")
 FACT_SCHEMA = "period date, facility_id string, generator string, outage double"
-NO_DAY_PART = "none"
-
-
-def merge_greatest(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Per key (NULL parts matching each other), the greater outage of both sides."""
-    cond = [current[k].eqNullSafe(update[k]) for k in KEYS]
-    joined = current.alias("c").join(update.alias("u"), cond, "full_outer")
-    # greatest() skips NULLs and ranks NaN above every number.
-    return joined.select(*[F.coalesce(F.col(f"c.{k}"), F.col(f"u.{k}")).alias(k) for k in KEYS],
-                         F.greatest(F.col("c.outage"), F.col("u.outage")).alias("outage"))
 
 
-def _part_of(period) -> F.Column:
-    return F.coalesce(F.year(period).cast("string"), F.lit(NO_DAY_PART))
+def append_rows(fact: DataFrame, root: str) -> None:
+    """Append fact rows to the folders of their years."""
+    (fact.withColumn("year", F.year("period")).repartitionByRange("period", "facility_id")
+     .write.mode("append").partitionBy("year").parquet(f"{root.rstrip('/')}/{FACT_TABLE}"))
 
 
 class GeneratorFactSink:
-    """foreachBatch sink: merge each batch into the touched parts of the fact."""
+    """foreachBatch sink: append the greatest outage per key of each batch."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.table = f"{self.root}/{FACT_TABLE}"
+        self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Manifests are numbered by themselves: a stream with a new checkpoint counts its batches from 0 again.
-        number, parts = newest_manifest(spark, self.table)
-        update = generator_fact(batch).withColumn("part", _part_of(F.col("period")))
-        # Distinct years of one batch: a handful of values.
-        touched = sorted(r["part"] for r in update.select("part").distinct().collect())
-        current = [parts[p] for p in touched if p in parts]
-        merged = update.drop("part")
-        if current:
-            merged = merge_greatest(spark.read.schema(FACT_SCHEMA).parquet(*current), merged)
-        # A fresh folder per attempt: an interrupted attempt is never overwritten.
-        out = f"{self.table}/b={batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        (merged.withColumn("part", _part_of(F.col("period")))
-         .write.mode("overwrite").partitionBy("part").parquet(out))
-        new_parts = dict(parts)
-        new_parts.update({p: f"{out}/part={p}" for p in touched})
-        write_text_atomic(spark, f"{self.table}/_manifests/{number + 1:010d}.json", json.dumps({"parts": new_parts}, sort_keys=True))
-
-
-def newest_manifest(spark: SparkSession, table: str) -> tuple[int, dict]:
-    """Number and part folders of the newest manifest; 0 and none before the first."""
-    names = sorted(n for n in list_names(spark, f"{table}/_manifests") if n.endswith(".json"))
-    if not names:
-        return 0, {}
-    return int(names[-1][:-5]), json.loads(read_text(spark, f"{table}/_manifests/{names[-1]}"))["parts"]
+        append_rows(generator_fact(batch), self.root)
 
 
 def start(records: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -100,10 +58,15 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def current_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact as last published (empty before the first batch)."""
-    _, parts = newest_manifest(spark, f"{root.rstrip('/')}/{FACT_TABLE}")
-    paths = sorted(parts.values())
-    if not paths:
+def current_fact(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """The fact as received so far (empty before the first batch); with ``year``, only that year's folder is read."""
+    path = f"{root.rstrip('/')}/{FACT_TABLE}"
+    if not exists(spark, path):
         return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(*paths)
+    rows = spark.read.schema(f"{FACT_SCHEMA}, year int").parquet(path)
+    return keep_greatest(rows if year is None else rows.where(F.col("year") == year), KEYS)
+
+
+def compact(spark: SparkSession, root: str, new_root: str) -> None:
+    """Write the fact under ``root`` to the new folder ``new_root`` with one row per key."""
+    append_rows(current_fact(spark, root), new_root)

@@ -66,24 +66,26 @@ def test_page_records_stream_drops_runs_shown_aborted_later(spark):
     assert {r[0] for r in got} == {2} and len(got) == 6
 
 
-def test_replaying_a_batch_changes_nothing_and_touches_only_its_years(spark):
-    from feedstar.streaming.generator_facts import FACT_TABLE, GeneratorFactSink, newest_manifest
-
-    root = tempfile.mkdtemp(prefix="sink-")
-    sink = GeneratorFactSink(root)
+def test_replaying_a_batch_changes_nothing_and_touches_only_its_years(spark, tmp_path):
+    root = str(tmp_path)
+    sink = generator_facts.GeneratorFactSink(root)
+    files = lambda: {str(f.parent.name): len(list(f.parent.glob("*.parquet"))) for f in tmp_path.rglob("*.parquet")}
     first = spark.createDataFrame([("2020-01-01", "1", "A", "1", "5", "MW", at(0)),
                                    ("2026-03-01", "1", "A", "1", "7", "MW", at(0))], FEED)
     second = spark.createDataFrame([("2026-03-01", "1", "A", "1", "9", "MW", at(1)),
                                     (None, "2", "B", "1", "3", "MW", at(1))], FEED)
     sink(first, 0)
+    earlier = files()
     sink(second, 1)
+    assert set(earlier) == {"year=2020", "year=2026"} and len(files()) == 3
+    assert files()["year=2020"] == earlier["year=2020"] and files()["year=2026"] > earlier["year=2026"]
     before = sorted(map(repr, generator_facts.current_fact(spark, root).collect()))
-    _, parts = newest_manifest(spark, f"{root}/{FACT_TABLE}")
-    assert "/b=0000000000-" in parts["2020"] and parts["2020"].endswith("/part=2020")
-    assert "/b=0000000001-" in parts["2026"] and "none" in parts
     sink(second, 1)
     assert sorted(map(repr, generator_facts.current_fact(spark, root).collect())) == before
     assert sorted(map(repr, generator_fact(first.unionByName(second)).collect())) == before
+    assert [r.outage for r in generator_facts.current_fact(spark, root, 2026).collect()] == [9.0]
+    generator_facts.compact(spark, root, f"{root}/compacted")
+    assert sorted(map(repr, generator_facts.current_fact(spark, f"{root}/compacted").collect())) == before
 
 
 def test_a_new_checkpoint_on_an_existing_root_loses_nothing(spark, tmp_path):
