@@ -1,14 +1,15 @@
-"""An adaptive range coder for token ids, many blocks at a time.
-
-Ids are cut into blocks that start from a fresh model and carry a checksum, so
-each decodes on its own.  In a block, the two last ids and the last id each
-predict the next one.  How often either was right lately chooses the frequencies
-with which the coder expects a hit of the order-2 prediction, a hit of the
-order-1 prediction, or a new id of a certain magnitude (order 0).  All
-frequencies adapt to the block.  A new id's bits below its highest one are
-equally likely, so they follow the coded events as they are.
-
-One numpy step codes the next id of every block.
+"""A context-mixing range coder for token ids, many blocks at a time.
+
+Three predictions of the next id are mixed.  Order 0 is how often each id occurs
+in all; this table is saved once and shared by the blocks.  Orders 1 and 2
+remember, per block, which id last followed the same one or two ids.  Each has a
+weight that depends on how often the predictions were right lately, and moves
+towards the share that each had in foreseeing the ids so far.  An id's interval
+in the mixture takes a few operations, since orders 1 and 2 each add theirs at a
+single id.
+
+Blocks start from a fresh state and carry a checksum, so each decodes on its own
+with the shared table.  One numpy step codes the next id of every block.
 """
 
 from __future__ import annotations
@@ -19,60 +20,112 @@ import zlib
 import numpy as np
 
 #: Most blocks that are coded side by side, and the fewest ids of a block.
-BLOCKS, LEAST_IDS = 2_048, 256
-HEADER = struct.Struct("<4sII")         # mark, number of ids, ids per block
-MARK = b"IDS1"
-SLOT_BITS = 8                           # 2^SLOT_BITS predictions are kept per block and order
-TRUST = 3                               # levels of trust in a prediction
-MAGNITUDES = 33                         # bit lengths of 32-bit ids
-EVENTS = 2 + MAGNITUDES
-SCALE = 15                              # frequencies add up to 2^SCALE
+BLOCKS, LEAST_IDS = 1_024, 4_096
+HEADER = struct.Struct("<4sIIII")       # mark, number of ids, ids per block, size and checksum of the table
+MARK = b"IDS2"
+SLOT_BITS = 10                          # 2^SLOT_BITS predictions are kept per block and order
+TRUST = 4                               # 0: no prediction yet; then one more than its latest hits
+LEAST_TABLE_BITS = 18                   # the ids' frequencies add up to 2^18, or more if there are many ids
+SPARE_BITS = 4                          # order 0 keeps at least 1/16 of the mixture
+RATE = np.float32(1 / 24)
+#: Weights that orders 2 and 1 start with, by their trust.
+FIRST_WEIGHTS = np.array([[0.0, 0.25, 0.5, 0.7], [0.0, 0.1, 0.25, 0.4]], np.float32)
 U = np.uint64
+#: Ids below this are counted in a vector, others by sorting.
+MOST_COUNTED = 1 << 22
 #: Once a range is narrower than 2^32, 32 bits of it are settled and written.
 NARROW = U(1 << 32)
 
 
+class _Table:
+    """The ids that occur and their frequencies, scaled to add up to 2^bits."""
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray):
+        self.ids, self.counts = ids, counts
+        self.bits = max(LEAST_TABLE_BITS, len(ids).bit_length() + 1)
+        # Every id gets 1, and the rest is shared by frequency.
+        upto = np.concatenate([[0], np.cumsum(counts)]).astype(np.float64)
+        spare = (1 << self.bits) - len(ids)
+        self.upto = np.floor(upto * (spare / upto[-1])).astype(np.int64) + np.arange(len(ids) + 1)
+        self.upto[-1] = 1 << self.bits
+
+    def packed(self) -> bytes:
+        gaps = np.diff(self.ids, prepend=np.uint32(0)).astype("<u4")
+        return zlib.compress(np.concatenate([gaps, self.counts.astype("<u4")]).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> _Table:
+        values = np.frombuffer(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+        gaps, counts = values.reshape(2, -1)
+        return cls(np.cumsum(gaps, dtype=np.uint64).astype(np.uint32), counts)
+
+
 class _Model:
-    """The adaptive state of all blocks, the same for coder and decoder."""
+    """The adaptive state of all blocks, the same for coder and decoder.  Ids are numbers of the table's entries."""
 
-    def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.guess = np.zeros((2, blocks << SLOT_BITS), np.uint32)
+    def __init__(self, blocks: int, table: _Table):
+        self.table, self.scale = table, table.bits + SPARE_BITS
+        self.base = np.arange(blocks) << SLOT_BITS
+        self.guess = np.zeros((2, blocks << SLOT_BITS), np.int32)
         self.trust = np.zeros((2, blocks << SLOT_BITS), np.int8)
+        self.rows = np.arange(blocks) * TRUST * TRUST
+        trusts = np.divmod(np.arange(TRUST * TRUST), TRUST)
+        self.weight = [np.tile(FIRST_WEIGHTS[k][trusts[k]] * np.float32(0.9), blocks) for k in (0, 1)]
         self.last, self.before = np.zeros(blocks, np.uint32), np.zeros(blocks, np.uint32)
-        self.counts = np.ones((blocks * TRUST * TRUST, EVENTS), np.int32)
-        self.counts[:, :2] = 8
-        self.counts[:, 10:18] = 4
-        self.step = 0
-        self.refresh()
-
-    def refresh(self) -> None:
-        sums = np.cumsum(self.counts, axis=1, dtype=np.float32)
-        sums *= ((1 << SCALE) - EVENTS) / sums[:, -1:]
-        self.upto = np.zeros((len(sums), EVENTS + 1), np.int32)
-        self.upto[:, 1:] = sums
-        self.upto[:, 1:] += np.arange(1, EVENTS + 1, dtype=np.int32)
-        self.upto[:, -1] = 1 << SCALE
 
     def predict(self) -> None:
         one = self.last * np.uint32(2_654_435_761)
         two = (one ^ self.before) * np.uint32(2_246_822_519)
         drop = np.uint32(32 - SLOT_BITS)
-        base = self.rows << SLOT_BITS
-        self.at = base + (two >> drop), base + (one >> drop)
-        self.guesses = self.guess[0][self.at[0]], self.guess[1][self.at[1]]
-        self.trusts = self.trust[0][self.at[0]], self.trust[1][self.at[1]]
-        self.context = (self.rows * TRUST + self.trusts[0]) * TRUST + self.trusts[1]
-
-    def learn(self, ids: np.ndarray, events: np.ndarray) -> None:
-        self.counts[self.context, events] += 24
-        for order in (0, 1):
-            self.guess[order][self.at[order]] = ids
-            self.trust[order][self.at[order]] = np.minimum(self.trusts[order] + 1, TRUST - 1) * (self.guesses[order] == ids)
-        self.last, self.before = ids, self.last
-        self.step += 1
-        if self.step % 256 == 0 or self.step in (16, 32, 64, 128):
-            self.refresh()
+        self.at = self.base + (two >> drop), self.base + (one >> drop)
+        self.guesses = [self.guess[k][self.at[k]] for k in (0, 1)]
+        self.trusts = [self.trust[k][self.at[k]] for k in (0, 1)]
+        self.context = self.rows + self.trusts[0] * TRUST + self.trusts[1]
+        self.weights = [w[self.context] for w in self.weight]
+        most = np.float32((1 << self.scale) * (1 - 2.0 ** -SPARE_BITS))
+        self.shares = [(w * most).astype(np.int64) for w in self.weights]
+        self.rest = (1 << self.scale) - self.shares[0] - self.shares[1]
+
+    def plain(self, upto: np.ndarray) -> np.ndarray:
+        """Order 0's part of the mixture below a sum of frequencies."""
+        return upto * self.rest >> self.table.bits
+
+    def interval(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of these entries' intervals."""
+        below, upto = self.table.upto[numbers], self.table.upto[numbers + 1]
+        start = self.plain(below)
+        width = self.plain(upto) - start
+        self.hits = [numbers == guess for guess in self.guesses]
+        self.chance = upto - below
+        for guess, hit, share in zip(self.guesses, self.hits, self.shares):
+            start += share * (numbers > guess)
+            width += share * hit
+        return start.astype(U), width.astype(U)
+
+    def entry(self, values: np.ndarray) -> np.ndarray:
+        """The entries whose intervals hold these values."""
+        first, second = np.minimum(*self.guesses), np.maximum(*self.guesses)
+        both = self.shares[0] + self.shares[1]
+        share = np.where(self.guesses[0] > self.guesses[1], self.shares[1], self.shares[0])
+        upto = self.table.upto
+        past_first = values >= self.plain(upto[first + 1]) + share
+        past_second = values >= self.plain(upto[second + 1]) + both
+        plain = np.minimum(values - share * past_first - (both - share) * past_second, self.rest - 1)
+        found = self.entry_at[np.maximum((plain + 1 << self.table.bits) - 1, 0) // self.rest]
+        found = np.where(past_first & ~past_second & (values >= self.plain(upto[second]) + share), second, found)
+        return np.where(~past_first & (values >= self.plain(upto[first])), first, found)
+
+    def learn(self, numbers: np.ndarray) -> None:
+        """Take in the entries that ``interval`` was last asked for."""
+        parts = [w * hit for w, hit in zip(self.weights, self.hits)]
+        chance = self.chance.astype(np.float32) * np.float32(2.0 ** -self.table.bits)
+        whole = parts[0] + parts[1] + (np.float32(1) - self.weights[0] - self.weights[1]) * chance
+        for k in (0, 1):
+            known = self.trusts[k] > 0
+            self.weight[k][self.context] = (self.weights[k] + (parts[k] / whole - self.weights[k]) * RATE) * known
+            self.guess[k][self.at[k]] = numbers
+            self.trust[k][self.at[k]] = np.minimum(self.trusts[k] * self.hits[k] + 1, TRUST - 1)
+        self.last, self.before = numbers.astype(np.uint32) + np.uint32(1), self.last
 
 
 def _narrowed(low: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -88,118 +141,98 @@ def _narrowed(low: np.ndarray, size: np.ndarray) -> np.ndarray:
     return narrow
 
 
-def _pack(values: np.ndarray, widths: np.ndarray) -> list[bytes]:
-    """Each row's lowest ``widths`` bits of its ``values``, one after the other, lowest bit first, in whole words."""
-    ends = np.cumsum(widths, axis=1)
-    words = (ends[:, -1] + 31) // 32
-    first = np.cumsum(words) - words
-    at = (ends - widths + 32 * first[:, None]).ravel()
-    shifted = (values & ((np.uint32(1) << widths.astype(np.uint32)) - np.uint32(1))).ravel().astype(U) << (at & 31).astype(U)
-    # The bits of different values don't overlap, so their sum is exact.
-    total = int(words.sum()) + 2
-    lower = np.bincount(at >> 5, (shifted & (NARROW - U(1))).astype(np.float64), total)
-    upper = np.bincount((at >> 5) + 1, (shifted >> U(32)).astype(np.float64), total)
-    packed = (lower + upper).astype("<u4")
-    return [packed[a:a + n].tobytes() for a, n in zip(first, words)]
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, each id's number among them, and how often each occurs."""
+    if ids.max() >= MOST_COUNTED:
+        known, numbers, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        return known, numbers.astype(np.int32), counts
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    return known.astype(np.uint32), (np.cumsum(counts > 0, dtype=np.int32) - 1)[ids], counts[known]
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """The ids (unsigned 32 bits) as a header, a directory of the blocks' sizes and checksums, and the blocks."""
+    """The ids (unsigned 32 bits) as a header, their table, the blocks' sizes and checksums, and the blocks."""
     n = len(ids)
-    length = max(LEAST_IDS, -(-n // BLOCKS))
+    if not n:
+        return HEADER.pack(MARK, 0, LEAST_IDS, 0, 0)
+    length = max(min(LEAST_IDS, n), -(-n // BLOCKS))
     blocks = -(-n // length)
-    padded = np.zeros(length * blocks, np.uint32)
-    padded[:n] = ids
-    table = np.ascontiguousarray(padded.reshape(blocks, length).T)
-    bits = np.frexp(table.astype(np.float64))[1]
-    free = np.maximum(bits - 1, 0)
+    known, numbers, counts = _numbered(ids)
+    table = _Table(known, counts)
+    padded = np.zeros(length * blocks, np.int32)
+    padded[:n] = numbers
     low, size = np.zeros(blocks, U), np.full(blocks, ~U(0))
     out, used = np.zeros((blocks, length + 2), np.uint32), np.zeros(blocks, np.int64)
-    model = _Model(blocks)
-    for row, magnitude, width in zip(table, bits, free):
+    model = _Model(blocks, table)
+    scale = U(model.scale)
+    for row in np.ascontiguousarray(padded.reshape(blocks, length).T):
         model.predict()
-        events = np.where(row == model.guesses[0], 0, np.where(row == model.guesses[1], 1, 2 + magnitude))
-        width[events < 2] = 0
-        start, end = model.upto[model.context, events], model.upto[model.context, events + 1]
-        size >>= U(SCALE)
-        low += size * start.astype(U)
-        size *= (end - start).astype(U)
+        start, width = model.interval(row)
+        size >>= scale
+        low += size * start
+        size *= width
         ready = _narrowed(low, size)
         out[ready, used[ready]] = low[ready] >> U(32)
         used[ready] += 1
         low[ready] <<= U(32)
         size[ready] <<= U(32)
-        model.learn(row, events)
+        model.learn(row)
     for _ in range(2):
         out[np.arange(blocks), used] = low >> U(32)
         used += 1
         low <<= U(32)
-    plain = _pack(table.T, free.T) if n else []
-    coded = [struct.pack("<I", 4 * used[b]) + out[b, :used[b]].astype("<u4").tobytes() + plain[b] for b in range(blocks)]
+    coded = [out[b, :used[b]].astype("<u4").tobytes() for b in range(blocks)]
     directory = np.array([[len(c), zlib.crc32(c)] for c in coded], "<u4").tobytes()
-    return HEADER.pack(MARK, n, length) + directory + b"".join(coded)
+    packed = table.packed()
+    return HEADER.pack(MARK, n, length, len(packed), zlib.crc32(packed)) + packed + directory + b"".join(coded)
 
 
-def _blocks(data: bytes, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The checked blocks' coded events and plain bits, each padded to one width."""
-    directory = np.frombuffer(data, "<u4", 2 * blocks, HEADER.size).reshape(-1, 2).tolist()
-    at = HEADER.size + 8 * blocks
-    events, plain = [], []
+def _blocks(data: bytes, at: int, blocks: int) -> np.ndarray:
+    """The checked blocks, each padded to one width."""
+    directory = np.frombuffer(data, "<u4", 2 * blocks, at).reshape(-1, 2).tolist()
+    at += 8 * blocks
+    parts = []
     for b, (size, check) in enumerate(directory):
-        part = data[at:at + size]
+        parts.append(data[at:at + size])
         at += size
-        if len(part) != size or zlib.crc32(part) != check:
+        if len(parts[-1]) != size or zlib.crc32(parts[-1]) != check:
             raise ValueError(f"block {b} is damaged")
-        end = 4 + int.from_bytes(part[:4], "little")
-        events.append(part[4:end])
-        plain.append(part[end:])
-    return (np.frombuffer(_padded(events), "<u4").reshape(blocks, -1),
-            np.frombuffer(_padded(plain), np.uint8).reshape(blocks, -1))
-
-
-def _padded(parts: list[bytes]) -> bytes:
-    width = max(map(len, parts)) + 16
-    return b"".join(part.ljust(width, b"\0") for part in parts)
+    width = max(map(len, parts)) + 8
+    return np.frombuffer(b"".join(part.ljust(width, b"\0") for part in parts), "<u4").reshape(blocks, -1)
 
 
 def decode(data: bytes) -> np.ndarray:
-    """The ids that ``encode`` was given; ValueError if a block is damaged."""
-    mark, n, length = HEADER.unpack_from(data)
+    """The ids that ``encode`` was given; ValueError if the table or a block is damaged."""
+    mark, n, length, table_size, check = HEADER.unpack_from(data)
     if mark != MARK:
         raise ValueError("these are not coded ids")
     if not n:
         return np.zeros(0, np.uint32)
+    packed = data[HEADER.size:HEADER.size + table_size]
+    if zlib.crc32(packed) != check:
+        raise ValueError("the table is damaged")
+    table = _Table.unpacked(packed)
     blocks = -(-n // length)
-    source, plain = _blocks(data, blocks)
-    # Five neighbouring bytes at every place hold any 32 bits that begin in the first.
-    flat, row_bits = plain.ravel(), np.arange(blocks) * plain.shape[1] * 8
-    windows = flat[:-7].astype(U)
-    for k in range(1, 5):
-        windows |= flat[k:len(flat) - 7 + k].astype(U) << U(8 * k)
+    source = _blocks(data, HEADER.size + table_size, blocks)
     low, size = np.zeros(blocks, U), np.full(blocks, ~U(0))
     code = source[:, 0].astype(U) << U(32) | source[:, 1]
     used = np.full(blocks, 2)
-    model = _Model(blocks)
-    table = np.zeros((length, blocks), np.uint32)
-    for row in table:
+    model = _Model(blocks, table)
+    model.entry_at = np.repeat(np.arange(len(table.ids)), np.diff(table.upto))
+    scale = U(model.scale)
+    out = np.zeros((length, blocks), np.int32)
+    for row in out:
         model.predict()
-        size >>= U(SCALE)
-        value = np.minimum((code - low) // size, U((1 << SCALE) - 1)).astype(np.int32)
-        upto = model.upto[model.context]
-        events = (upto[:, 1:] <= value[:, None]).sum(axis=1)
-        start, end = upto[model.rows, events], upto[model.rows, events + 1]
-        low += size * start.astype(U)
-        size *= (end - start).astype(U)
+        size >>= scale
+        row[:] = model.entry(np.minimum((code - low) // size, U((1 << model.scale) - 1)).astype(np.int64))
+        start, width = model.interval(row)
+        low += size * start
+        size *= width
         ready = _narrowed(low, size)
         code[ready] = code[ready] << U(32) | source[ready, used[ready]]
         used[ready] += 1
         low[ready] <<= U(32)
         size[ready] <<= U(32)
-        width = np.maximum(events - 3, 0)
-        top = U(1) << width.astype(U)
-        rest = (windows[row_bits >> 3] >> (row_bits & 7).astype(U)) & (top - U(1))
-        row_bits += width
-        new = np.where(events > 2, top | rest, U(0)).astype(np.uint32)
-        row[:] = np.where(events == 0, model.guesses[0], np.where(events == 1, model.guesses[1], new))
-        model.learn(row, events)
-    return table.T.reshape(-1)[:n]
+        model.learn(row)
+    return table.ids[out.T.reshape(-1)[:n]]

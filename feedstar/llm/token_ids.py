@@ -25,7 +25,7 @@ from feedstar.llm.tables import read_table, text_or_empty
 from feedstar.session import new_work_dir
 
 #: A segment ends with the document that brings it to this many ids.
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 22
 #: Characters that are tokenized at a time, to bound a task's memory.
 CHARS_AT_ONCE = 1 << 18
 END_ID = 2

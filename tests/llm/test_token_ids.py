@@ -31,6 +31,28 @@ def test_repetitive_ids_shrink_and_damage_is_noticed():
         id_coder.decode(b"XXXX" + data[4:])
 
 
+def test_mixed_predictions_beat_plain_frequencies():
+    """Made-up ids where each pair often calls for the same next id."""
+    draw = np.random.default_rng(3)
+    follows = draw.integers(0, 300, (300, 300))
+    ids = draw.integers(0, 300, 200_000)
+    for n in np.flatnonzero(draw.random(len(ids)) < 0.7):
+        if n > 1:
+            ids[n] = follows[ids[n - 2] % 20, ids[n - 1] % 20]
+    ids = ids.astype(np.uint32)
+    share = np.bincount(ids) / len(ids)
+    plain = -(share[share > 0] * np.log2(share[share > 0])).sum()
+    data = id_coder.encode(ids)
+    assert 8 * len(data) / len(ids) < 0.9 * plain and (id_coder.decode(data) == ids).all()
+
+
+def test_damage_to_the_table_is_noticed():
+    data = bytearray(id_coder.encode(np.arange(5_000, dtype=np.uint32)))
+    data[id_coder.HEADER.size + 3] ^= 1
+    with pytest.raises(ValueError):
+        id_coder.decode(bytes(data))
+
+
 def test_index_matches_the_tokenizer(spark, folder, corpus_rows):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     start, expected = 0, []
