@@ -173,6 +173,39 @@ def reconcile_outage_grains(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("difference", F.round(F.col("reported") - F.col("summed"), 3)))
 
 
+def national_peak_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which plants were out on each year's worst day for the nation, and their shares of what was out."""
+    gold = Gold(spark, folder)
+    year = F.year("period").alias("year")
+    # The greatest outage, then the earliest day; one row per year.
+    worst = F.max(F.struct("outage", (-F.unix_date("period")).alias("day")))
+    peaks = (gold.national_fact().withColumn("outage", _number()).where("outage is not null").groupBy(year)
+             .agg(worst.alias("peak")).select("year", F.date_from_unix_date(-F.col("peak.day")).alias("peak_day"),
+                                              F.col("peak.outage").alias("national_outage")))
+    out = (gold.facility_fact().where(_number() > 0)
+           .join(F.broadcast(peaks), F.col("period") == F.col("peak_day")))
+    of_year = Window.partitionBy("year")
+    ranked = (out.withColumn("share", F.col("outage") / F.sum("outage").over(of_year))
+              .withColumn("rank_no", F.row_number().over(of_year.orderBy(F.desc("outage"), "facility_id"))))
+    return join_small(ranked, gold.dimension, "facility_id", "left").select(
+        "year", "facility_id", "peak_day", "national_outage", "plant_name", "outage", "share", "rank_no")
+
+
+def national_seasonal_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's national outage beside the range of the same day in the five years before."""
+    fact = materialize(Gold(spark, folder).national_fact().withColumn("outage", _number()), "national-days")
+    # A 29 February is compared with the 28th where a year has no 29th.
+    earlier = F.explode(F.array(*[F.add_months("period", -12 * n) for n in range(1, 6)]))
+    past = fact.select(F.col("period").alias("_day"), F.col("outage").alias("_outage"))
+    ranges = (fact.withColumn("_day", earlier).join(past, "_day", "left").groupBy("period")
+              .agg(F.max("outage").alias("outage"), F.count("_outage").cast("int").alias("years"),
+                   F.min("_outage").alias("low"), F.max("_outage").alias("high"), F.avg("_outage").alias("mean")))
+    position = (F.when(F.col("outage").isNull() | (F.col("years") == 0), None)
+                .when(F.col("outage") > F.col("high"), "above").when(F.col("outage") < F.col("low"), "below")
+                .otherwise("within"))
+    return ranges.withColumn("position", position)
+
+
 def outage_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every figure, with the fetch that brought it and the one that replaced it."""
     gold = Gold(spark, folder)

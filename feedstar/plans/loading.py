@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar import datasets as ds
-from feedstar.functions.parse import parse_outage
+from feedstar.functions.parse import parse_outage, parse_period
 from feedstar.operators import dimension, facts
 from feedstar.operators.checks import repeated_keys
 from feedstar.operators.joins import join_small
@@ -27,6 +27,9 @@ from feedstar.sources import landed
 SNAPSHOT_SCHEMA = ("dataset string, period string, facility string, facility_name string, generator string, "
                    "outage double, outage_units string, fetched_at timestamp")
 
+#: The table of rows that a load set aside.
+QUARANTINE = "quarantine"
+
 _COUNTS = ["fact_rows", "null_keys", "repeated_keys", "overlong", "orphans"]
 
 
@@ -117,6 +120,58 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
     return report, store
 
 
+def with_reasons(feed: DataFrame) -> DataFrame:
+    """Add ``reasons``: why the gold tables can't take a feed's row; empty for good rows."""
+    too_long = F.lit(False)
+    for column, width in (("facility", ds.FACILITY_ID_MAX), ("generator", ds.GENERATOR_MAX), ("facility_name", ds.PLANT_NAME_MAX)):
+        if column in feed.columns:
+            too_long = too_long | F.coalesce(F.char_length(column) > width, F.lit(False))
+    found = [F.when(parse_period("period").isNull(), "bad_period")]
+    found += [F.when(F.col(c).isNull(), f"no_{c}") for c in ("facility", "generator") if c in feed.columns]
+    return feed.withColumn("reasons", F.array_compact(F.array(*found, F.when(too_long, "too_long"))))
+
+
+def load_good_rows(spark: SparkSession, folder: str, root: str | None = None) -> TableStore:
+    """Load every row that the gold tables can take, and set the others aside in the table ``quarantine``.
+
+    Dimension, facts and quarantine are written, the written facts' keys checked,
+    and all published by one commit.
+    """
+    g = Gold(spark, folder)
+    store = TableStore(spark, root or new_work_dir(spark, "star"))
+    state = store.last_commit() or {"seq": 0, "tables": {}}
+    seq = state["seq"] + 1
+    feeds = {"facility": with_reasons(g.facility_feed), "generator": with_reasons(g.generator_feed),
+             "national": with_reasons(g.national_feed)}
+    bad = None
+    for name, feed in feeds.items():
+        one = feed.where(F.size("reasons") > 0).select(F.lit(name).alias("dataset"), "*")
+        bad = one if bad is None else bad.unionByName(one, allowMissingColumns=True)
+    good = {name: feed.where(F.size("reasons") == 0) for name, feed in feeds.items()}
+    names = [dimension.plant_names(good[name]) for name in ("facility", "generator")]
+    tables = {QUARANTINE: store.publish(QUARANTINE, bad, seq),
+              ds.DIMENSION: store.publish(ds.DIMENSION, dimension.upsert_plants(g.published_plants, names), seq)}
+    candidates = {ds.FACILITY: facts.facility_fact(good["facility"]), ds.GENERATOR: facts.generator_fact(good["generator"]),
+                  ds.NATIONAL: facts.gold_national_fact(good["national"])}
+    for dataset, fact in candidates.items():
+        spec = ds.spec(dataset)
+        path = store.publish(spec.fact_table, fact.sortWithinPartitions("period"), seq)
+        written, keys = spark.read.parquet(path), list(spec.key)
+        if not (written.count() == facts.without_null_keys(written, keys).count()
+                and repeated_keys(written, keys).isEmpty()):
+            raise ValueError(f"{spec.fact_table} has missing or repeated keys; nothing was published")
+        tables[spec.fact_table] = path
+    store.commit({"seq": seq, "tables": state["tables"] | tables, "rows": state.get("rows", {}) | store.rows})
+    return store
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the good rows of the landed feeds and return the others with their reasons."""
+    tables = load_good_rows(spark, folder).last_commit()["tables"]
+    return spark.read.parquet(tables[QUARANTINE]).select(
+        "dataset", "reasons", "period", "facility", "facility_name", "generator", "outage", "outage_units", "fetched_at")
+
+
 def published_gold(store: TableStore) -> PublishedGold:
     """The gold tables of the last committed star-schema load."""
     state = store.last_commit()

@@ -151,3 +151,44 @@ def test_percentiles_stay_within_their_error(spark, landed):
         for q, x in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
             assert x in group and sum(o <= x for o in group) >= (q - 0.01) * len(group)
             assert sum(o >= x for o in group) >= (1 - q - 0.01) * len(group)
+
+
+def test_causes_of_the_national_peak(spark, landed):
+    folder = landed(
+        facility=[row(day(1), "1", "9"), row(day(2), "1", "30"), row(day(2), "2", "10"), row(day(2), "3", "10", name="Three"),
+                  row(day(2), "4", "0"), row(day(2), "5", "NaN"), row(day(3), "1", "99")],
+        national=[row(day(1), outage="5"), row(day(2), outage="70"), row(day(3), outage="70"), row(day(4), outage="NaN"),
+                  row("2025-01-01"), row("2024-01-01", outage="3")])
+    assert result(history.national_peak_causes(spark, folder)) == [
+        (2026, "1", day(2), 70.0, None, 30.0, 0.6, 1), (2026, "2", day(2), 70.0, None, 10.0, 0.2, 2),
+        (2026, "3", day(2), 70.0, "Three", 10.0, 0.2, 3)]
+
+
+def test_seasonal_range_of_five_years(spark, landed):
+    figures = {"2019-02-28": "1", "2020-02-29": "5", "2021-02-28": "NaN", "2023-02-28": "3", "2024-02-29": "9", "2024-02-28": "2",
+               "2025-02-28": "2.5", "2026-02-28": None}
+    found = {str(r.period): (r.outage, r.years, r.low, r.high, r["mean"], r.position) for r in history.national_seasonal_range(
+        spark, landed(national=[row(d, outage=o) for d, o in figures.items()])).collect()}
+    assert found == {
+        "2019-02-28": (1.0, 0, None, None, None, None), "2020-02-29": (5.0, 1, 1.0, 1.0, 1.0, "above"),
+        "2021-02-28": (None, 1, 1.0, 1.0, 1.0, None), "2023-02-28": (3.0, 1, 1.0, 1.0, 1.0, "above"),
+        "2024-02-29": (9.0, 3, 1.0, 5.0, 3.0, "above"), "2024-02-28": (2.0, 2, 1.0, 3.0, 2.0, "within"),
+        "2025-02-28": (2.5, 2, 2.0, 3.0, 2.5, "within"), "2026-02-28": (None, 3, 2.0, 3.0, 2.5, None)}
+
+
+def test_bad_rows_are_set_aside_and_the_others_loaded(spark, landed):
+    from feedstar.plans import loading
+
+    folder = landed(
+        facility=[row(day(1), "1", "n/a", name="One"), row("2026-3-1", None, "1", name="x" * 256), row(day(1), "", "2")],
+        generator=[row(day(1), "1", "3", "A"), row(day(1), "1", "3"), row(day(1), "9" * 51, "1", "A", name="Unloaded")],
+        national=[row(day(1), outage="1"), row(day(1), outage="NaN"), row("junk"), row("junk")], plants=[("7", "Seven")])
+    store = loading.load_good_rows(spark, folder)
+    gold = loading.published_gold(store)
+    bad = spark.read.parquet(store.last_commit()["tables"][loading.QUARANTINE])
+    assert sorted((r.dataset, r.reasons, r.period) for r in bad.collect()) == [
+        ("facility", ["bad_period", "no_facility", "too_long"], "2026-3-1"), ("generator", ["no_generator"], "2026-03-01"),
+        ("generator", ["too_long"], "2026-03-01"), ("national", ["bad_period"], "junk"), ("national", ["bad_period"], "junk")]
+    assert result(gold.dimension) == [("", None), ("1", None), ("7", "Seven")]
+    assert result(gold.facility_fact()) == [(day(1), "", 2.0), (day(1), "1", None)]
+    assert result(gold.generator_fact()) == [(day(1), "1", "A", 3.0)] and str(result(gold.national_fact())[0][1]) == "nan"
