@@ -30,6 +30,8 @@ CHUNK = 256
 CHUNKS_AT_ONCE = 4_096
 EPOCHS = 30
 BATCH = 2_048
+#: Chunks that one text lends to a step of the fitting, drawn anew each time.  Scores always read whole texts.
+CHUNKS_PER_STEP = 16
 
 
 class ByteNetwork:
@@ -71,8 +73,7 @@ class ByteNetwork:
             per_batch = max(8, int(len(texts) * BATCH / max(len(chunks), BATCH)))
             for at in range(0, len(order), per_batch):
                 rows = order[at:at + per_batch]
-                # A long text lends at most 16 random chunks to one step.
-                own = [draw.permutation(np.arange(starts[r], ends[r]))[:16] for r in rows]
+                own = [draw.permutation(np.arange(starts[r], ends[r]))[:CHUNKS_PER_STEP] for r in rows]
                 n = np.array([len(o) for o in own])
                 text_of = np.repeat(np.arange(len(rows)), n)
                 part = chunks[np.concatenate(own)]
@@ -131,6 +132,7 @@ def chunked(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def quality_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from THRESHOLD on), other columns untouched.
 
+    Columns that already have these two names are replaced.  Repeated rows each get their score.
     ``training`` has ``text`` and ``label`` and is bounded.  With labels of one
     kind only, every text gets that label's share.  NULL counts as the empty text.
     """

@@ -94,6 +94,7 @@ def with_features(docs: DataFrame, text: Column, lexicon: frozenset[str], stems:
 def toxicity_scores(docs: DataFrame, training: DataFrame, text_col: str = "text", seed: int = 7) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from THRESHOLD on), other columns untouched.
 
+    Columns that already have these two names are replaced.  Repeated rows each get their score.
     ``training`` has ``doc_id``, ``text`` and ``label`` and is bounded.  A third of it isn't
     seen by the lexicon or the trees and calibrates them.  With labels of one
     kind only, every text gets that label's share as its score.  NULL counts
@@ -112,13 +113,13 @@ def toxicity_scores(docs: DataFrame, training: DataFrame, text_col: str = "text"
                           predictionCol="_tree").setRawPredictionCol("_raw").setProbabilityCol("_probability")
     model = trees.fit(rows.where("part > 0").coalesce(1))
     raw = vector_to_array(F.col("_probability"))[1]
-    curve = IsotonicRegression(featuresCol="_chance", labelCol="label", predictionCol="score").fit(
+    curve = IsotonicRegression(featuresCol="_chance", labelCol="label", predictionCol="_calibrated").fit(
         model.transform(rows.where("part = 0")).withColumn("_chance", raw))
     scored = curve.transform(model.transform(with_features(docs, text_or_empty(text_col), lexicon, stems))
                              .withColumn("_chance", raw))
-    return (scored.withColumn("score", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)))
+    return (scored.withColumn("score", F.least(F.greatest("_calibrated", F.lit(0.0)), F.lit(1.0)))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-            .drop("_features", "_tree", "_raw", "_probability", "_chance"))
+            .drop("_features", "_tree", "_raw", "_probability", "_chance", "_calibrated"))
 
 
 def held_out() -> Column:

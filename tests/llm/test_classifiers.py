@@ -23,18 +23,20 @@ def test_held_out_accuracy(spark, data_root, score, label, least):
 
 @pytest.mark.parametrize("scores", [toxicity_scores, quality_scores])
 def test_odd_texts_and_columns(spark, docs, corpus_rows, no_docs, scores):
-    """Made-up labels: texts with an insult are bad.  Other columns, even one named label, stay as they are."""
+    """Made-up labels: texts with an insult are bad.
+
+    A column named score is replaced; others, even one named label, stay as they are.
+    """
     training = spark.range(300).select(
         F.col("id").alias("doc_id"),
         F.concat(F.lit("some words here "), F.when(F.col("id") % 3 == 0, "you IDIOT !!!").otherwise("and there")).alias("text"),
         (F.col("id") % 3 == 0).cast("double").alias("label"))
-    kept = docs.drop("score")
-    rows = scores(kept, training).collect()
+    rows = scores(docs, training).collect()
     assert len(rows) == len(corpus_rows) and all(0 <= r.score <= 1 for r in rows)
     assert {r.label for r in rows} == {"z", None}
-    assert scores(no_docs.drop("score"), training).count() == 0
-    assert {r.score for r in scores(kept, training.where("label = 1")).collect()} == {1.0}
-    assert scores(kept, training.where("label > 1")).count() == len(corpus_rows)
+    assert scores(no_docs, training).count() == 0
+    assert {r.score for r in scores(docs, training.where("label = 1")).collect()} == {1.0}
+    assert scores(docs, training.where("label > 1")).count() == len(corpus_rows)
 
 
 def test_sample_is_bounded_and_skips_unlabelled_rows(spark, docs):
@@ -45,6 +47,18 @@ def test_sample_is_bounded_and_skips_unlabelled_rows(spark, docs):
     assert len(rows) == 20 and all(r.doc_id % 4 and r.doc_id % 5 for r in rows)
 
 
+def test_sample_counts_each_id_once_and_bounds_its_bytes(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (2, None), (3, "x" * 50), (4, "y" * 20)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(1, 5)] + [(1, 0)], "doc_id long, toxic int")
+    held_out = F.lit(False)
+    rows = {r.doc_id: (r.text[:1], r.label) for r in labelled_sample(docs, labels, "toxic", held_out, 10).collect()}
+    assert rows == {1: ("a", 1.0), 2: ("", 0.0), 3: ("x", 1.0), 4: ("y", 0.0)}
+    short = labelled_sample(docs, labels, "toxic", held_out, 10, most_bytes=30)
+    assert {r.doc_id for r in short.collect()} == {1, 2, 4}
+    assert labelled_sample(docs, labels, "toxic", held_out, 2).count() == 2
+
+
 def test_features_of_a_disguised_insult():
     plain, disguised = features("you id1ot", frozenset(), frozenset()), features("", frozenset(), frozenset())
     assert plain[9] == 1 and not any(disguised)
