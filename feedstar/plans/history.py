@@ -16,7 +16,8 @@ from feedstar.functions.parse import parse_outage, parse_period
 from feedstar.operators import facts
 from feedstar.operators.joins import join_small
 from feedstar.plans.gold import Gold
-from feedstar.session import materialize
+from feedstar.session import materialize, new_work_dir
+from feedstar.sinks.monthly import month_of, read_by_month, write_by_month
 
 SERIES = ["dataset", "facility_id", "generator"]
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -191,6 +192,31 @@ def national_peak_causes(spark: SparkSession, folder: str) -> DataFrame:
         "year", "facility_id", "peak_day", "national_outage", "plant_name", "outage", "share", "rank_no")
 
 
+def worst_month_outages(generator_fact: DataFrame, national_fact: DataFrame) -> DataFrame:
+    """The units that were out in each year's worst month for the nation; ``generator_fact`` is stored by month."""
+    months = (national_fact.withColumn("outage", _number()).where("outage is not null")
+              .groupBy(month_of().alias("month")).agg(F.avg("outage").alias("national_mean")))
+    year = F.floor(F.col("month") / 100).cast("int")
+    # The greatest average, then the earliest month; one row per year.
+    ranked = months.withColumn("_rank", F.row_number().over(
+        Window.partitionBy(year).orderBy(F.desc("national_mean"), "month")))
+    worst = F.broadcast(ranked.where("_rank = 1").drop("_rank"))
+    return (generator_fact.where(_number() > 0).join(worst, "month")
+            .groupBy("month", "facility_id", "generator")
+            .agg(F.first("national_mean").alias("national_mean"), F.count("*").cast("int").alias("days_out"),
+                 F.avg("outage").alias("mean_outage"), F.max("outage").alias("peak_outage")))
+
+
+def worst_month_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Which units were out in each year's worst month for the nation, from a fact that is stored by month."""
+    gold = Gold(spark, folder)
+    fact, path = gold.generator_fact(), new_work_dir(spark, "generator-fact-by-month")
+    write_by_month(fact, path)
+    units = worst_month_outages(read_by_month(spark, path, fact.schema), gold.national_fact())
+    return join_small(units, gold.dimension, "facility_id", "left").select(
+        "month", "facility_id", "generator", "plant_name", "national_mean", "days_out", "mean_outage", "peak_outage")
+
+
 def national_seasonal_range(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's national outage beside the range of the same day in the five years before."""
     fact = materialize(Gold(spark, folder).national_fact().withColumn("outage", _number()), "national-days")

@@ -6,6 +6,8 @@ import random
 import pytest
 
 from feedstar.plans import history
+from feedstar.plans.gold import Gold
+from feedstar.sinks.monthly import read_by_month, write_by_month
 
 FEED = "period string, facility string, facility_name string, generator string, outage string, outage_units string, fetched_at timestamp"
 
@@ -164,6 +166,34 @@ def test_causes_of_the_national_peak(spark, landed):
         (2026, "3", day(2), 70.0, "Three", 10.0, 0.2, 3)]
 
 
+def test_units_out_in_the_worst_month_of_each_year(spark, landed):
+    """March and April tie in 2026, so the earlier month counts; 2025 has one known figure."""
+    folder = landed(
+        generator=[row(day(1), "1", "4", "A", "One"), row(day(2), "1", "8", "A"), row(day(3), "1", "0", "A"),
+                   row(day(4), "1", "NaN", "A"), row(day(1), "2", "5", "B"), row(day(1, 4), "1", "99", "A"),
+                   row("2025-07-09", "1", "3", "A"), row("2025-08-09", "1", "7", "A"), row("junk", "1", "7", "A")],
+        national=[row(day(1), outage="10"), row(day(2), outage="20"), row(day(3), outage="NaN"),
+                  row(day(1, 4), outage="15"), row("2025-07-01", outage="1"), row("2025-08-01")])
+    assert result(history.worst_month_units(spark, folder)) == [
+        (202507, "1", "A", "One", 1.0, 1, 3.0, 3.0),
+        (202603, "1", "A", "One", 15.0, 2, 6.0, 8.0), (202603, "2", "B", None, 15.0, 1, 5.0, 5.0)]
+
+
+def test_worst_month_reads_only_the_months_it_needs(spark, landed, tmp_path):
+    folder = landed(generator=[row(f"2026-{m:02}-01", "1", "4", "A") for m in range(1, 13)],
+                    national=[row(day(1), outage="10"), row(day(1, 4), outage="9")])
+    gold, path = Gold(spark, folder), f"{tmp_path}/by-month"
+    fact = gold.generator_fact()
+    write_by_month(fact, path)
+    units = history.worst_month_outages(read_by_month(spark, path, fact.schema), gold.national_fact())
+    assert [r.month for r in units.collect()] == [202603]
+    assert "dynamicpruning" in units._jdf.queryExecution().executedPlan().toString()
+
+
+def test_worst_month_of_empty_feeds(spark, landed):
+    assert result(history.worst_month_units(spark, landed())) == []
+
+
 def test_seasonal_range_of_five_years(spark, landed):
     figures = {"2019-02-28": "1", "2020-02-29": "5", "2021-02-28": "NaN", "2023-02-28": "3", "2024-02-29": "9", "2024-02-28": "2",
                "2025-02-28": "2.5", "2026-02-28": None}
