@@ -67,16 +67,23 @@ def _fact_metrics(name: str, fact: DataFrame, keys: list[str], dim_ids: DataFram
     return out
 
 
-def load_report(g: Gold) -> DataFrame:
+def candidate_facts(g: Gold) -> dict[str, DataFrame]:
+    """The three facts as the feeds give them, written once, so that what is checked is what is published."""
+    found = {"facility": facts.facility_fact(g.facility_feed), "generator": facts.generator_fact(g.generator_feed),
+             "national": facts.national_fact(g.national_feed)}
+    return {name: materialize(fact, f"candidate-{name}") for name, fact in found.items()}
+
+
+def load_report(g: Gold, candidates: dict[str, DataFrame]) -> DataFrame:
     """Per dataset: fact_rows, null_keys, repeated_keys, overlong, orphans, accepted."""
     dim_ids = g.dimension.select("facility_id")
     parts = []
-    parts += _fact_metrics("facility", facts.facility_fact(g.facility_feed), ["period", "facility_id"],
+    parts += _fact_metrics("facility", candidates["facility"], ["period", "facility_id"],
                            dim_ids, dimension.plant_names(g.facility_feed), True)
-    parts += _fact_metrics("generator", facts.generator_fact(g.generator_feed),
+    parts += _fact_metrics("generator", candidates["generator"],
                            ["period", "facility_id", "generator"], dim_ids,
                            dimension.plant_names(g.generator_feed), True)
-    parts += _fact_metrics("national", facts.national_fact(g.national_feed), ["period"], None, None, False)
+    parts += _fact_metrics("national", candidates["national"], ["period"], None, None, False)
     metrics = parts[0]
     for p in parts[1:]:
         metrics = metrics.unionByName(p)
@@ -92,7 +99,8 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
     """Check, then publish accepted facts and their plant names under one commit; if all are rejected, nothing."""
     g = Gold(spark, folder)
     store = TableStore(spark, root or new_work_dir(spark, "star"))
-    report = materialize(load_report(g), "load-report")
+    candidates = candidate_facts(g)
+    report = materialize(load_report(g, candidates), "load-report")
     verdicts = {r["dataset"]: r["accepted"] for r in report.select("dataset", "accepted").collect()}
     state = store.last_commit() or {"seq": 0, "tables": {}}
     seq = state["seq"] + 1
@@ -106,14 +114,11 @@ def load_star(spark: SparkSession, folder: str, root: str | None = None) -> tupl
         current = (spark.read.parquet(tables[ds.DIMENSION]) if ds.DIMENSION in tables
                    else landed.published_plants(spark, folder))
         tables[ds.DIMENSION] = store.publish(ds.DIMENSION, dimension.upsert_plants(current, names), seq)
-    candidates = {"facility": (ds.FACILITY, facts.facility_fact(g.facility_feed)),
-                  "generator": (ds.GENERATOR, facts.generator_fact(g.generator_feed)),
-                  "national": (ds.NATIONAL, facts.national_fact(g.national_feed))}
-    for short, (dataset, fact) in candidates.items():
+    for short, dataset in (("facility", ds.FACILITY), ("generator", ds.GENERATOR), ("national", ds.NATIONAL)):
         if verdicts.get(short):
             # Sorting by day inside each file lets day filters skip row groups.
             tables[ds.spec(dataset).fact_table] = store.publish(
-                ds.spec(dataset).fact_table, fact.sortWithinPartitions("period"), seq)
+                ds.spec(dataset).fact_table, candidates[short].sortWithinPartitions("period"), seq)
     rows = dict(state.get("rows", {}))
     rows.update(store.rows)
     store.commit({"seq": seq, "tables": tables, "rows": rows})
