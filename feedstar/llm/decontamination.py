@@ -336,8 +336,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
     Its entries have ``item_id``, ``first_word`` (where the matching passage
     begins), ``cosine`` and ``in_order`` (share of the item's words found in
-    order).  Texts or items without words match nothing; other columns are
-    untouched.
+    order).  Texts or items without words match nothing.  A column that
+    already has that name is replaced; others are untouched.  Repeated rows each get their leaks.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
     entry = ArrayType(StructType([StructField("item_id", benchmark.schema[item_col].dataType),
