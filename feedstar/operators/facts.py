@@ -3,9 +3,9 @@
 A fact keeps one row per key, the greatest outage among the rows of that key
 (NaN ranks above every number; NULL only when every figure is NULL).  Values
 are never summed: repeats and later revisions of the same day collapse into
-their key.  The grouping runs as a partial (map-side) plus final hash
-aggregate, so a plant holding a large share of the rows is pre-reduced in every
-task before the shuffle.
+their key.  Rows are grouped by day and plant, never by plant alone, so a plant
+holding a large share of the rows is spread over all tasks.  A large feed is dealt
+by key first, which bounds the rows that a task groups.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.functions.parse import parse_outage, parse_period
+from feedstar.operators.dealing import deal
 
 
 def typed_records(feed: DataFrame, with_generator: bool = False, with_facility: bool = True) -> DataFrame:
@@ -34,13 +35,14 @@ def keep_greatest(df: DataFrame, keys: list[str], value: str = "outage") -> Data
 
 def facility_fact(feed: DataFrame) -> DataFrame:
     """(period, facility_id, outage), one row per day and plant."""
-    return keep_greatest(typed_records(feed), ["period", "facility_id"])
+    keys = ["period", "facility_id"]
+    return keep_greatest(deal(typed_records(feed), keys), keys)
 
 
 def generator_fact(feed: DataFrame) -> DataFrame:
     """(period, facility_id, generator, outage), one row per day, plant and unit."""
-    return keep_greatest(typed_records(feed, with_generator=True),
-                         ["period", "facility_id", "generator"])
+    keys = ["period", "facility_id", "generator"]
+    return keep_greatest(deal(typed_records(feed, with_generator=True), keys), keys)
 
 
 def generator_fact_one_unit(feed: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def generator_fact_one_unit(feed: DataFrame) -> DataFrame:
     The kept row has the greatest outage (NaN above numbers, NULL lowest),
     ties going to the greatest generator label (NULL lowest).
     """
-    best = (typed_records(feed, with_generator=True)
+    best = (deal(typed_records(feed, with_generator=True), ["period", "facility_id"])
             .groupBy("period", "facility_id")
             .agg(F.max(F.struct("outage", "generator")).alias("best")))
     return best.select("period", "facility_id", "best.generator", "best.outage")

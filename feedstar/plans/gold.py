@@ -45,6 +45,11 @@ class Gold:
     def published_plants(self) -> DataFrame:
         return landed.published_plants(self.spark, self.folder)
 
+    @cached_property
+    def feed_rows(self) -> int:
+        """Rows of the three feeds together: no series or fact made of them has more."""
+        return self.facility_feed.count() + self.generator_feed.count() + self.national_feed.count()
+
     def upserted_dimension(self) -> DataFrame:
         """published_plants, upserted with the facility feed, then the generator feed."""
         return dimension.upsert_plants(

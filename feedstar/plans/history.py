@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from feedstar import datasets as ds
 from feedstar.functions.parse import parse_outage, parse_period
 from feedstar.operators import facts
+from feedstar.operators.dealing import deal
 from feedstar.operators.joins import join_small
 from feedstar.plans.gold import Gold
 from feedstar.session import materialize, new_work_dir
@@ -40,7 +41,7 @@ def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each unit's outages: longest stretches of consecutive days with a figure above 0."""
     gold = Gold(spark, folder)
     unit = ["facility_id", "generator"]
-    out = gold.generator_fact().where(_number() > 0)
+    out = deal(gold.generator_fact().where(_number() > 0), unit, gold.feed_rows)
     # Consecutive days keep the same distance to their row number.
     stretch = F.date_sub("period", F.row_number().over(Window.partitionBy(*unit).orderBy("period")))
     episodes = out.withColumn("_stretch", stretch).groupBy(*unit, "_stretch").agg(
@@ -59,7 +60,7 @@ def find_missing_days(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(_series(gold.national_fact(), "national", "period")))
     last = days.groupBy("dataset").agg(F.max("period").alias("_last"))   # three rows
     following = F.lead("period").over(Window.partitionBy(*SERIES).orderBy("period"))
-    gaps = (days.withColumn("_next", following)
+    gaps = (deal(days, SERIES, gold.feed_rows).withColumn("_next", following)
             .where(F.col("_next").isNull() | (F.datediff("_next", "period") > 1))
             .join(F.broadcast(last), "dataset")
             .select(*SERIES, F.date_add("period", 1).alias("first_missing"),
@@ -95,10 +96,12 @@ def plant_name_history(spark: SparkSession, folder: str) -> DataFrame:
     name = F.trim("facility_name")
     feeds = [f.select(F.col("facility").alias("facility_id"), parse_period("period").alias("period"),
                       name.alias("plant_name")) for f in (gold.facility_feed, gold.generator_feed)]
-    days = (feeds[0].unionByName(feeds[1])
-            .where(F.col("period").isNotNull() & F.col("facility_id").isNotNull()
-                   & F.char_length("plant_name").between(1, ds.PLANT_NAME_MAX))
+    named = (feeds[0].unionByName(feeds[1])
+             .where(F.col("period").isNotNull() & F.col("facility_id").isNotNull()
+                    & F.char_length("plant_name").between(1, ds.PLANT_NAME_MAX)))
+    days = (deal(named, ["facility_id", "period"], gold.feed_rows)
             .groupBy("facility_id", "period").agg(F.max("plant_name").alias("plant_name")))
+    days = deal(days, ["facility_id"], gold.feed_rows)
     in_order = Window.partitionBy("facility_id").orderBy("period")
     changed = ~F.lower("plant_name").eqNullSafe(F.lag(F.lower("plant_name")).over(in_order))
     versions = (days.withColumn("_changed", changed.cast("int"))
@@ -124,7 +127,7 @@ def outages_with_names_of_their_day(spark: SparkSession, folder: str) -> DataFra
     # A name holds from the day it begins, so it sorts before that day's outages.
     so_far = (Window.partitionBy("facility_id").orderBy("period", F.col("dataset").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, 0))
-    dated = (outages.unionByName(names, allowMissingColumns=True)
+    dated = (deal(outages.unionByName(names, allowMissingColumns=True), ["facility_id"], gold.feed_rows)
              .withColumn("name_then", F.last("_name", ignorenulls=True).over(so_far)).where("dataset is not null"))
     return join_small(dated, gold.dimension, "facility_id", "left").select(
         "dataset", "period", "facility_id", "generator", "outage", "name_then", F.col("plant_name").alias("name_now"))
