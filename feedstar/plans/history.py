@@ -157,8 +157,8 @@ def outage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_outage_grains(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's reported figure beside the sum of its units, and the nation's beside the sum of all plants.
 
-    Reported and summed figures meet in one aggregate, so days or plants that
-    only one side knows stay.
+    Reported and summed figures of a level meet in one aggregate, so days or plants
+    that only one side knows stay.
     """
     gold = Gold(spark, folder)
     plants, units, nation = (f.withColumn("outage", _number()) for f in
@@ -170,11 +170,14 @@ def reconcile_outage_grains(spark: SparkSession, folder: str) -> DataFrame:
         return df.select(F.lit(level).alias("level"), "period", plant.alias("facility_id"),
                          (outage if reported else none).alias("reported"), (none if reported else outage).alias("part"))
 
-    rows = (side(plants, "plant", True).unionByName(side(units, "plant", False))
-            .unionByName(side(nation, "national", True)).unionByName(side(plants, "national", False)))
-    return (rows.groupBy("level", "period", "facility_id")
-            .agg(F.max("reported").alias("reported"), F.sum("part").alias("summed"), F.count("part").alias("parts"))
-            .withColumn("difference", F.round(F.col("reported") - F.col("summed"), 3)))
+    def compared(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("level", "period", "facility_id")
+                .agg(F.max("reported").alias("reported"), F.sum("part").alias("summed"), F.count("part").alias("parts"))
+                .withColumn("difference", F.round(F.col("reported") - F.col("summed"), 3)))
+
+    by_plant = side(plants, "plant", True).unionByName(side(units, "plant", False))
+    by_day = side(nation, "national", True).unionByName(side(plants, "national", False))
+    return compared(deal(by_plant, ["period", "facility_id"], gold.feed_rows)).unionByName(compared(by_day))
 
 
 def national_peak_causes(spark: SparkSession, folder: str) -> DataFrame:

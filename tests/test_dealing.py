@@ -12,6 +12,7 @@ JOBS = [
     history.outages_with_names_of_their_day,
     history.outage_episodes,
     history.find_missing_days,
+    history.reconcile_outage_grains,
 ]
 
 
