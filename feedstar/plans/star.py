@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedstar.functions.parse import parse_outage, parse_period
 from feedstar.operators import checks, dimension, facts
+from feedstar.operators.dealing import deal
 from feedstar.plans.gold import Gold
 
 
@@ -89,7 +90,7 @@ def find_repeated_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
-    return (df.groupBy(*keys)
+    return (deal(df, keys).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("outage").alias("distinct_outages"))
             .where(F.col("copies") > 1))
 

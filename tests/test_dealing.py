@@ -13,6 +13,7 @@ JOBS = [
     history.outage_episodes,
     history.find_missing_days,
     history.reconcile_outage_grains,
+    star.find_repeated_feed_keys,
 ]
 
 
