@@ -203,7 +203,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
             "dataset",
             "stack(5, 'rows', rows, 'bad_period', bad_period, 'null_key_rows', null_key_rows, "
             "'bad_outage', bad_outage, 'overlong', overlong) as (metric, value)"))
-        parts.append(_metric(feed.distinct(), name, "distinct_rows"))
+        parts.append(_metric(deal(feed, feed.columns).distinct(), name, "distinct_rows"))
         if gen is None:
             keyed = feed.select(parse_period("period").alias("period"))
             parts.append(_metric(checks.repeated_keys(keyed, ["period"]), name, "repeated_keys"))

@@ -14,6 +14,7 @@ JOBS = [
     history.find_missing_days,
     history.reconcile_outage_grains,
     star.find_repeated_feed_keys,
+    star.data_quality_report,
 ]
 
 
