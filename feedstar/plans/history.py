@@ -251,7 +251,7 @@ def outage_revision_history(spark: SparkSession, folder: str) -> DataFrame:
         known = facts.without_null_keys(typed, [c for c in typed.columns if c not in ("fetched_at", "outage")])
         one = _series(known, name, "period", "fetched_at", "outage")
         fetched = one if fetched is None else fetched.unionByName(one)
-    figures = fetched.groupBy(*key, "fetched_at").agg(F.max("outage").alias("outage"))
+    figures = deal(fetched, key, gold.feed_rows).groupBy(*key, "fetched_at").agg(F.max("outage").alias("outage"))
     in_time = Window.partitionBy(*key).orderBy("fetched_at")
     changes = (figures.withColumn("_first", F.row_number().over(in_time) == 1)
                .withColumn("_before", F.lag("outage").over(in_time))

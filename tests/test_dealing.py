@@ -15,6 +15,7 @@ JOBS = [
     history.reconcile_outage_grains,
     star.find_repeated_feed_keys,
     star.data_quality_report,
+    history.outage_revision_history,
 ]
 
 
