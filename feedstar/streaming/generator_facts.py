@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedstar.operators.dealing import deal
 from feedstar.operators.facts import generator_fact, keep_greatest
 from feedstar.sinks.publish import exists
 
 FACT_TABLE = "fact_generator_outages"
+#: Bytes of landed files that one batch takes.
+BATCH_BYTES = 1 << 30
 KEYS = ["period", "facility_id", "generator"]
 FEED_SCHEMA = ("period string, facility string, facility_name string, generator string, outage string, "
                "outage_units string, fetched_at timestamp")
@@ -51,11 +54,14 @@ def start(records: DataFrame, root: str, checkpoint: str, available_now: bool =
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream generator feed rows from Parquet files as they land in a folder."""
+    """Stream generator feed rows from Parquet files as they land in a folder.
+
+    A batch takes up to ``BATCH_BYTES`` of files, so that many small files need few
+    batches and all cores; ``files_per_batch`` bounds their number instead.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*limit).parquet(landing)
 
 
 def current_fact(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
@@ -64,7 +70,7 @@ def current_fact(spark: SparkSession, root: str, year: int | None = None) -> Dat
     if not exists(spark, path):
         return spark.createDataFrame([], FACT_SCHEMA)
     rows = spark.read.schema(f"{FACT_SCHEMA}, year int").parquet(path)
-    return keep_greatest(rows if year is None else rows.where(F.col("year") == year), KEYS)
+    return keep_greatest(deal(rows if year is None else rows.where(F.col("year") == year), KEYS), KEYS)
 
 
 def compact(spark: SparkSession, root: str, new_root: str) -> None:

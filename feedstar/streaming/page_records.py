@@ -20,6 +20,8 @@ from feedstar.plans.pages import PageSet, judged_records
 from feedstar.sinks.publish import exists, list_names
 from feedstar.sources.pages import PAGE_COLUMNS, latest_fetches, parse_envelopes
 
+#: Bytes of landed files that one batch takes.
+BATCH_BYTES = 1 << 30
 PAGE_SCHEMA = ("run_id bigint, dataset string, page int, page_offset bigint, page_length int, status int, "
                "attempts int, fetched_at timestamp, body string")
 RECORD_COLUMNS = ["run_id", "page", "pos", "period", "facility", "facility_name", "generator", "outage",
@@ -51,11 +53,14 @@ def start(pages: DataFrame, root: str, checkpoint: str, available_now: bool = Tr
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream page rows from Parquet files as they land in a folder."""
+    """Stream page rows from Parquet files as they land in a folder.
+
+    A batch takes up to ``BATCH_BYTES`` of files, so that many small files need few
+    batches and all cores; ``files_per_batch`` bounds their number instead.
+    """
     reader = spark.readStream.schema(PAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*limit).parquet(landing)
 
 
 def received_pages(spark: SparkSession, root: str) -> PageSet | None:

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
 
+import pytest
+
 from feedstar.operators.facts import generator_fact
 from feedstar.plans.pages import PageSet
 from feedstar.streaming import generator_facts, page_records
@@ -107,3 +110,18 @@ def test_a_new_checkpoint_on_an_existing_root_loses_nothing(spark, tmp_path):
         row = (run, "facility-nuclear-outages", 0, 0, 1000, 200, 1, at, body)
         sink(spark.createDataFrame([row], page_records.PAGE_SCHEMA), 0)
     assert sorted(r.run_id for r in page_records.current_records(spark, str(tmp_path / "records")).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("job, schema, row", [
+    (generator_facts, generator_facts.FEED_SCHEMA, ("2026-03-01", "1", "North", "A", "5", "megawatts", dt.datetime(2026, 6, 1))),
+    (page_records, page_records.PAGE_SCHEMA, (1, "us-nuclear-outages", 0, 0, 10, 200, 1, dt.datetime(2026, 6, 1), "{}")),
+], ids=["generator_facts", "page_records"])
+def test_batches_follow_the_bytes_of_files_not_their_number(spark, tmp_path, monkeypatch, job, schema, row):
+    """Made-up rows in three small files: one batch, or one each where a file fills a batch."""
+    for _ in range(3):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    for limit, batches in ((job.BATCH_BYTES, 1), (1, 3)):
+        monkeypatch.setattr(job, "BATCH_BYTES", limit)
+        work = f"{tmp_path}/{batches}"
+        job.start(job.read_landing(spark, f"{tmp_path}/landing"), f"{work}/root", f"{work}/checkpoint").awaitTermination()
+        assert len([n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()]) == batches
