@@ -253,10 +253,9 @@ def _day_positions(rows: DataFrame, plants: DataFrame) -> DataFrame:
     ``plants`` are the requested (dataset, key_plant).  Days count from the
     newest; a request for one day (``key_day``) starts at that day.
     """
-    counts = rows.groupBy("dataset", "facility_id", "period").agg(F.count("*").alias("n"))
-    keyed = counts.select("dataset", "period", "n", F.explode(F.array(F.lit(_NO_PLANT), "facility_id")).alias("key_plant"))
+    keyed = rows.select("dataset", "period", F.explode(F.array(F.lit(_NO_PLANT), "facility_id")).alias("key_plant"))
     days = (join_small(keyed, plants, ["dataset", "key_plant"], "left_semi")
-            .groupBy("dataset", "key_plant", "period").agg(F.sum("n").alias("n")))
+            .groupBy("dataset", "key_plant", "period").agg(F.count("*").alias("n")))
     newer = (Window.partitionBy("dataset", "key_plant").orderBy(F.col("period").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     none = F.lit(0).cast("long")
@@ -266,6 +265,21 @@ def _day_positions(rows: DataFrame, plants: DataFrame) -> DataFrame:
             .select("dataset", "key_plant", "period", "n", F.inline(starts)))
 
 
+def _numbered_days(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of the ``asked`` (dataset, key_plant, period), each with its ``place`` in that day.
+
+    Whole days are no more than the calendar has, so their list goes to the rows.
+    Days of single plants can be as many as the rows, which are dealt once for
+    both the search and the numbering.
+    """
+    day = ["dataset", "key_plant", "period"]
+    whole = join_small(rows, asked.where(F.col("key_plant") == _NO_PLANT), ["dataset", "period"])
+    single = rows.withColumn("key_plant", F.col("facility_id")).join(
+        asked.where(F.col("key_plant") != _NO_PLANT), day, "left_semi")
+    place = F.row_number().over(Window.partitionBy(*day).orderBy("facility_id", "generator")).cast("long")
+    return whole.withColumn("place", place).unionByName(single.withColumn("place", place))
+
+
 def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     """Answer every valid request: its filtered, ordered page of rows.
 
@@ -297,10 +311,7 @@ def answer_requests(requests: DataFrame, gold: Gold) -> DataFrame:
     taken = materialize(taken, "request-days")
 
     day = ["dataset", "key_plant", "period"]
-    keyed = rows.withColumn("key_plant", F.explode(F.array(F.lit(_NO_PLANT), "facility_id")))
-    asked = join_small(keyed, materialize(taken.select(*day).distinct(), "asked-days"), day, "left_semi")
-    in_day = F.row_number().over(Window.partitionBy(*day).orderBy("facility_id", "generator"))
-    numbered = materialize(asked.withColumn("place", in_day.cast("long")), "asked-rows")
+    numbered = materialize(_numbered_days(rows, materialize(taken.select(*day).distinct(), "asked-days")), "asked-rows")
     places = taken.select("request_id", *day, "shift", F.explode(F.sequence("first", "last")).alias("place"))
     hit = join_small(places, numbered, [*day, "place"])
     return hit.select("request_id", (F.col("shift") + F.col("place")).cast("int").alias("row_no"), *_shown())

@@ -168,3 +168,17 @@ def test_prepared_pages_equal_the_answers_to_requests(spark, small):
         assert list(map(str, got.collect())) == list(map(str, want.orderBy("row_no").collect())), dataset
     with pytest.raises(ValueError):
         service.published_pages(spark, path, ds.FACILITY, 50)
+
+
+def test_requests_deal_the_rows_once_to_count_their_days(spark, small):
+    """One exchange groups the rows by day and plant, the other orders each plant's days."""
+    asked = spark.createDataFrame([(ds.GENERATOR, "46")], "dataset string, key_plant string")
+    days = service._day_positions(service._every_row(Gold(spark, small)), asked)
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_answers_do_not_depend_on_what_is_broadcast(spark, small, monkeypatch):
+    answers = lambda: sorted(map(str, service.answer_data_requests(spark, small).collect()))
+    expected = answers()
+    monkeypatch.setattr("feedstar.operators.joins.has_at_most", lambda df, rows: False)
+    assert expected and answers() == expected
