@@ -20,14 +20,15 @@ import zlib
 import numpy as np
 
 #: Most blocks that are coded side by side, and the fewest ids of a block.
-BLOCKS, LEAST_IDS = 1_024, 4_096
+BLOCKS, LEAST_IDS = 4_096, 2_048
 HEADER = struct.Struct("<4sIIII")       # mark, number of ids, ids per block, size and checksum of the table
-MARK = b"IDS2"
+MARK = b"IDS3"
 SLOT_BITS = 10                          # 2^SLOT_BITS predictions are kept per block and order
 TRUST = 4                               # 0: no prediction yet; then one more than its latest hits
 LEAST_TABLE_BITS = 18                   # the ids' frequencies add up to 2^18, or more if there are many ids
 SPARE_BITS = 4                          # order 0 keeps at least 1/16 of the mixture
-RATE = np.float32(1 / 24)
+#: Weights move after every so many ids of a block, by this rate.
+WEIGH_EVERY, RATE = 4, 1 / 12
 #: Weights that orders 2 and 1 start with, by their trust.
 FIRST_WEIGHTS = np.array([[0.0, 0.25, 0.5, 0.7], [0.0, 0.1, 0.25, 0.4]], np.float32)
 U = np.uint64
@@ -61,71 +62,83 @@ class _Table:
 
 
 class _Model:
-    """The adaptive state of all blocks, the same for coder and decoder.  Ids are numbers of the table's entries."""
+    """The adaptive state of all blocks, the same for coder and decoder.  Ids are numbers of the table's entries.
+
+    Arrays of two rows hold order 2, then order 1.  A slot is four times its guess, plus its trust.
+    """
 
     def __init__(self, blocks: int, table: _Table):
-        self.table, self.scale = table, table.bits + SPARE_BITS
-        self.base = np.arange(blocks) << SLOT_BITS
-        self.guess = np.zeros((2, blocks << SLOT_BITS), np.int32)
-        self.trust = np.zeros((2, blocks << SLOT_BITS), np.int8)
-        self.rows = np.arange(blocks) * TRUST * TRUST
-        trusts = np.divmod(np.arange(TRUST * TRUST), TRUST)
-        self.weight = [np.tile(FIRST_WEIGHTS[k][trusts[k]] * np.float32(0.9), blocks) for k in (0, 1)]
-        self.last, self.before = np.zeros(blocks, np.uint32), np.zeros(blocks, np.uint32)
+        self.upto, self.bits, self.scale = table.upto, table.bits, table.bits + SPARE_BITS
+        self.whole, self.most = 1 << self.scale, (1 << self.scale) * (1 - 2.0 ** -SPARE_BITS)
+        self.base = np.arange(2 * blocks).reshape(2, -1) << SLOT_BITS
+        self.slots = np.zeros(2 * blocks << SLOT_BITS, np.int32)
+        contexts = TRUST * TRUST
+        self.rows = np.arange(2 * blocks).reshape(2, -1) * contexts
+        trusts = np.divmod(np.arange(contexts), TRUST)
+        self.share = np.concatenate([np.tile(FIRST_WEIGHTS[k][trusts[k]] * 0.9 * self.most, blocks)
+                                     for k in (0, 1)]).astype(np.int64)
+        self.hashes = np.zeros((2, blocks), np.uint32)
+        self.last, self.before, self.steps = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32), 0
 
     def predict(self) -> None:
-        one = self.last * np.uint32(2_654_435_761)
-        two = (one ^ self.before) * np.uint32(2_246_822_519)
-        drop = np.uint32(32 - SLOT_BITS)
-        self.at = self.base + (two >> drop), self.base + (one >> drop)
-        self.guesses = [self.guess[k][self.at[k]] for k in (0, 1)]
-        self.trusts = [self.trust[k][self.at[k]] for k in (0, 1)]
-        self.context = self.rows + self.trusts[0] * TRUST + self.trusts[1]
-        self.weights = [w[self.context] for w in self.weight]
-        most = np.float32((1 << self.scale) * (1 - 2.0 ** -SPARE_BITS))
-        self.shares = [(w * most).astype(np.int64) for w in self.weights]
-        self.rest = (1 << self.scale) - self.shares[0] - self.shares[1]
+        two, one = self.hashes
+        np.multiply(self.last.view(np.uint32), np.uint32(2_654_435_761), out=one)
+        np.bitwise_xor(one, self.before.view(np.uint32), out=two)
+        two *= np.uint32(2_246_822_519)
+        self.at = self.base + (self.hashes >> np.uint32(32 - SLOT_BITS))
+        slots = self.slots[self.at]
+        self.trusts, self.guesses = slots & (TRUST - 1), slots >> 2
+        self.context = self.rows + (self.trusts[0] * TRUST + self.trusts[1])
+        self.shares = self.share[self.context]
+        self.rest = self.whole - self.shares[0] - self.shares[1]
 
     def plain(self, upto: np.ndarray) -> np.ndarray:
         """Order 0's part of the mixture below a sum of frequencies."""
-        return upto * self.rest >> self.table.bits
+        return upto * self.rest >> self.bits
 
     def interval(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of these entries' intervals."""
-        below, upto = self.table.upto[numbers], self.table.upto[numbers + 1]
-        start = self.plain(below)
-        width = self.plain(upto) - start
-        self.hits = [numbers == guess for guess in self.guesses]
-        self.chance = upto - below
-        for guess, hit, share in zip(self.guesses, self.hits, self.shares):
-            start += share * (numbers > guess)
-            width += share * hit
-        return start.astype(U), width.astype(U)
+        start = self.plain(self.upto[numbers])
+        width = self.plain(self.upto[numbers + 1])
+        width -= start
+        self.hits = numbers == self.guesses
+        self.foreseen = self.shares * self.hits
+        before = self.shares * (numbers > self.guesses)
+        start += before[0]
+        start += before[1]
+        width += self.foreseen[0]
+        width += self.foreseen[1]
+        self.width = width
+        return start.view(U), width.view(U)
 
     def entry(self, values: np.ndarray) -> np.ndarray:
         """The entries whose intervals hold these values."""
-        first, second = np.minimum(*self.guesses), np.maximum(*self.guesses)
-        both = self.shares[0] + self.shares[1]
-        share = np.where(self.guesses[0] > self.guesses[1], self.shares[1], self.shares[0])
-        upto = self.table.upto
-        past_first = values >= self.plain(upto[first + 1]) + share
-        past_second = values >= self.plain(upto[second + 1]) + both
-        plain = np.minimum(values - share * past_first - (both - share) * past_second, self.rest - 1)
-        found = self.entry_at[np.maximum((plain + 1 << self.table.bits) - 1, 0) // self.rest]
-        found = np.where(past_first & ~past_second & (values >= self.plain(upto[second]) + share), second, found)
-        return np.where(~past_first & (values >= self.plain(upto[first])), first, found)
+        guesses, others, shares = self.guesses, self.guesses[::-1], self.shares[::-1]
+        start = self.plain(self.upto[guesses]) + shares * (guesses > others)
+        end = self.plain(self.upto[guesses + 1]) + self.shares + shares * (guesses >= others)
+        past = values >= end
+        inside = (values >= start) ^ past
+        before = self.shares * past
+        plain = np.minimum(values - before[0] - before[1], self.rest - 1)
+        plain += 1
+        plain <<= self.bits
+        plain -= 1
+        found = self.entry_at[plain // self.rest]
+        np.copyto(found, guesses[0], where=inside[0])
+        np.copyto(found, guesses[1], where=inside[1])
+        return found
 
     def learn(self, numbers: np.ndarray) -> None:
         """Take in the entries that ``interval`` was last asked for."""
-        parts = [w * hit for w, hit in zip(self.weights, self.hits)]
-        chance = self.chance.astype(np.float32) * np.float32(2.0 ** -self.table.bits)
-        whole = parts[0] + parts[1] + (np.float32(1) - self.weights[0] - self.weights[1]) * chance
-        for k in (0, 1):
-            known = self.trusts[k] > 0
-            self.weight[k][self.context] = (self.weights[k] + (parts[k] / whole - self.weights[k]) * RATE) * known
-            self.guess[k][self.at[k]] = numbers
-            self.trust[k][self.at[k]] = np.minimum(self.trusts[k] * self.hits[k] + 1, TRUST - 1)
-        self.last, self.before = numbers.astype(np.uint32) + np.uint32(1), self.last
+        if self.steps % WEIGH_EVERY == 0:
+            self.share[self.context] = self.shares * (1 - RATE) + self.foreseen / self.width * (self.most * RATE)
+        self.steps += 1
+        trusts = self.trusts * self.hits
+        trusts += 1
+        np.minimum(trusts, TRUST - 1, out=trusts)
+        trusts += numbers << 2
+        self.slots[self.at] = trusts
+        self.last, self.before = numbers, self.last
 
 
 def _narrowed(low: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -219,13 +232,13 @@ def decode(data: bytes) -> np.ndarray:
     code = source[:, 0].astype(U) << U(32) | source[:, 1]
     used = np.full(blocks, 2)
     model = _Model(blocks, table)
-    model.entry_at = np.repeat(np.arange(len(table.ids)), np.diff(table.upto))
+    model.entry_at = np.repeat(np.arange(len(table.ids), dtype=np.int32), np.diff(table.upto))
     scale = U(model.scale)
     out = np.zeros((length, blocks), np.int32)
     for row in out:
         model.predict()
         size >>= scale
-        row[:] = model.entry(np.minimum((code - low) // size, U((1 << model.scale) - 1)).astype(np.int64))
+        row[:] = model.entry(np.minimum((code - low) // size, U((1 << model.scale) - 1)).view(np.int64))
         start, width = model.interval(row)
         low += size * start
         size *= width

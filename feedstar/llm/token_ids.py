@@ -8,11 +8,15 @@ so a lost executor costs only its unfinished tasks.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +29,118 @@ from feedstar.llm.tables import read_table, text_or_empty
 from feedstar.session import new_work_dir
 
 #: A segment ends with the document that brings it to this many ids.
-SEGMENT_IDS = 1 << 22
-#: Characters that are tokenized at a time, to bound a task's memory.
-CHARS_AT_ONCE = 1 << 18
+SEGMENT_IDS = 1 << 23
+#: Bytes of text whose words are gathered at a time, to bound a task's memory.
+BYTES_AT_ONCE = 1 << 25
+#: Words that the tokenizer gets in one string, and characters that it gets at a time.
+WORDS_IN_RUN, CHARS_AT_ONCE = 256, 1 << 18
+#: White space as tokenizers see it.  Python's own class has four characters more.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+BEFORE_WORD = re.compile(f" (?=[^{SPACE}])")
 END_ID = 2
 
 
-def tokenized(texts: list[str], tokenizer: Tokenizer, end_id: int):
+def keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of a text are those of its parts, if it is cut before spaces that precede a word.
+
+    This holds for byte-level vocabularies that split texts by the usual pattern,
+    which takes such a space together with the word.
+    """
+    saved = json.loads(tokenizer.to_str())
+    split = saved["pre_tokenizer"] or {}
+    return (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+            and not (saved["normalizer"] or saved["truncation"] or saved["padding"] or saved["model"].get("dropout"))
+            and all(token["special"] for token in saved["added_tokens"]))
+
+
+class Encoder:
+    """The ids of texts by a tokenizer file.
+
+    Most words of a text occur again in it or in others, so the tokenizer gets
+    each word once and every place takes the word's ids.  Vocabularies that
+    don't keep words apart get whole texts.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.apart = keeps_words_apart(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab() if self.apart else {}
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]      # a character for each byte
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        found, some, length = [np.zeros(0, np.uint32)], [], 0
+        for n, text in enumerate(texts):
+            some.append(text)
+            length += len(text)
+            if length >= CHARS_AT_ONCE or n == len(texts) - 1:
+                batch = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                found.extend(np.array(encoding.ids, np.uint32) for encoding in batch)
+                some, length = [], 0
+        return np.concatenate(found), np.array([len(f) for f in found[1:]], np.int64)
+
+    def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words with a space before each: where each one's start, and how many it has.
+
+        Words are tokenized in long runs, which is faster, and told apart by the bytes that ids stand for.
+        """
+        in_run = pc.match_substring_regex(words, f"^[^{SPACE}]").to_numpy(zero_copy_only=False)
+        listed = words.filter(pa.array(in_run))
+        values = listed.to_pylist()
+        ids, _ = self.whole([" " + " ".join(values[n:n + WORDS_IN_RUN]) for n in range(0, len(values), WORDS_IN_RUN)])
+        ends = np.cumsum(pc.binary_length(listed).to_numpy() + np.int64(1))
+        others, n_others = self.whole([" " + word for word in words.filter(pa.array(~in_run)).to_pylist()])
+        lengths = np.empty(len(words), np.int64)
+        lengths[in_run] = np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "right"), prepend=0)
+        lengths[~in_run] = n_others
+        starts = np.empty(len(words), np.int64)
+        starts[in_run] = np.cumsum(lengths[in_run]) - lengths[in_run]
+        starts[~in_run] = len(ids) + np.cumsum(n_others) - n_others
+        return np.concatenate([ids, others]), starts, lengths
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        if not self.apart:
+            return self.whole(texts.to_pylist())
+        if pc.any(pc.match_substring_regex(texts, f"[{SPACE}] ([{SPACE}]|$)")).as_py():
+            parts = pa.array([BEFORE_WORD.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            parts = pc.split_pattern(texts, " ")                    # the same ids, since no white space is longer
+        coded = parts.flatten().dictionary_encode()
+        at = coded.indices.to_numpy().astype(np.int64)
+        ids, starts, lengths = self.words(coded.dictionary)
+        # The first part of a text has no space before it.
+        first = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
+        distinct, number = np.unique(at[first], return_inverse=True)
+        more, n_more = self.whole(coded.dictionary.take(pa.array(distinct)).to_pylist())
+        at[first] = len(starts) + number
+        starts = np.concatenate([starts, len(ids) + np.cumsum(n_more) - n_more])[at]
+        lengths = np.concatenate([lengths, n_more])[at]
+        ends = np.cumsum(lengths)
+        places = np.repeat(starts - ends + lengths, lengths)
+        places += np.arange(len(places))
+        return np.concatenate([ids, more])[places], np.add.reduceat(lengths, first)
+
+
+@lru_cache
+def encoder(path: str) -> Encoder:
+    return Encoder(path)
+
+
+def tokenized(texts: pa.Array, encoder: Encoder, end_id: int):
     """Yield the ids of each text, the end id included."""
-    some, length = [], 0
-    for n, text in enumerate(texts):
-        some.append(text)
-        length += len(text)
-        if length >= CHARS_AT_ONCE or n == len(texts) - 1:
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array([*encoding.ids, end_id], np.uint32)
-            some, length = [], 0
+    upto = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    done = 0
+    while done < len(texts):
+        before = upto[done - 1] if done else 0
+        n = max(int(np.searchsorted(upto, before + BYTES_AT_ONCE, "right")) - done, 1)
+        ids, lengths = encoder.encode(texts.slice(done, n))
+        ends = np.cumsum(lengths)
+        yield from np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, n + 1))[:-1])
+        done += n
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id",
@@ -57,9 +157,6 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     names = ["part", "segment", "ids", "lengths", "coded"]
 
     def segments(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         part, number, owners, found, total = TaskContext.get().partitionId(), 0, [], [], 0
 
         def segment():
@@ -69,7 +166,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                  pa.array([id_coder.encode(np.concatenate(found))], pa.binary())], names)
 
         for batch in batches:
-            for owner, ids in zip(batch.column(0).to_pylist(), tokenized(batch.column(1).to_pylist(), tokenizer, end_id)):
+            for owner, ids in zip(batch.column(0).to_pylist(), tokenized(batch.column(1), encoder(tokenizer_file), end_id)):
                 owners.append(owner)
                 found.append(ids)
                 total += len(ids)

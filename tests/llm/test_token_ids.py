@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers
 
-from feedstar.llm import id_coder
-from feedstar.llm.token_ids import default_tokenizer, encode_documents, read_token_index, write_token_ids
+from feedstar.llm import id_coder, token_ids
+from feedstar.llm.token_ids import Encoder, default_tokenizer, encode_documents, read_token_index, write_token_ids
 
 
 @pytest.mark.parametrize("n", [0, 1, 255, 257, 5_000, 600_000])
@@ -53,6 +55,41 @@ def test_damage_to_the_table_is_noticed():
         id_coder.decode(bytes(data))
 
 
+@pytest.mark.parametrize("most_bytes", [50, 1 << 24])
+@pytest.mark.parametrize("spaces", [" ", " \t\n\x0b\x1c\x1f\x85\xa0\u2003\u2028\u3000\u200b    "])
+def test_ids_are_those_of_whole_texts(spaces, most_bytes, monkeypatch):
+    """Made-up texts with all kinds of white space, and special tokens spelled out."""
+    monkeypatch.setattr(token_ids, "BYTES_AT_ONCE", most_bytes)
+    draw = random.Random(5)
+    parts = [*"ab1!é字'", "'ll", "<|endoftext|>", *spaces, *spaces]
+    texts = ["", *("".join(draw.choices(parts, k=draw.randint(0, 15))) for _ in range(3_000)), ""]
+    encoder = Encoder(default_tokenizer())
+    whole = [[*e.ids, 7] for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in token_ids.tokenized(pa.array(texts), encoder, 7)] == whole
+
+
+def test_a_repeated_word_is_tokenized_once():
+    encoder = Encoder(default_tokenizer())
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counting()
+    list(token_ids.tokenized(pa.array(["some words come again and again " * 1_000] * 3), encoder, 2))
+    assert sum(map(len, given)) < 100
+
+
+def test_vocabularies_that_change_texts_get_them_whole(tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, " ": 2, "b ": 3, "b a": 4}, [("b", " "), ("b ", "a")]))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.save(f"{tmp_path}/small.json")
+    found = token_ids.tokenized(pa.array(["B a b", "", "a"]), Encoder(f"{tmp_path}/small.json"), 9)
+    assert [ids.tolist() for ids in found] == [[4, 2, 1, 9], [9], [0, 9]]
+
+
 def test_index_matches_the_tokenizer(spark, folder, corpus_rows):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     start, expected = 0, []
