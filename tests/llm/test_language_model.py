@@ -26,30 +26,30 @@ def test_word_model_matches_plain_counts(spark, folder, corpus_rows):
     assert found == sorted(expected, key=lambda e: e[:5])
 
 
-def tree_of(train: Counter, words: list[bytes]) -> dict[tuple[bytes, int], float]:
-    """log10 of every byte of ``words``, evaluated as one subtree per pair of nearest bytes."""
-    counts = Counter({w: train[w] for w in words} | train)
+def tree_of(train: Counter, texts: list[bytes]) -> dict[bytes, float]:
+    """log10 of the probability of each of ``texts``, evaluated as one subtree per pair of nearest bytes."""
+    counts = Counter({t: train[t] for t in texts} | train)
     listed = list(counts)
     seen = Counter()
     for keys, owner in context_tree.windows(listed):
-        for key, word in zip(keys.tolist(), owner.tolist()):
-            seen[key] += counts[listed[word]]
+        for key, text in zip(keys.tolist(), owner.tolist()):
+            seen[key] += counts[listed[text]]
     parts, above = [], Counter()
     for root in {key >> 48 for key in seen}:
         keys = np.array([k for k in seen if k >> 48 == root], np.uint64)
-        chances, rows = context_tree.subtree(keys, np.array([seen[k] for k in keys.tolist()]))
+        chances, rows = context_tree.subtrees(keys, np.array([seen[k] for k in keys.tolist()]))
         parts.append((keys, chances))
         for number, *values in zip(*rows):
             for column, value in enumerate(values):
-                above[256 * (root >> 8) + int(number), column] += value
+                above[int(number), column] += value
     at = sorted({number for number, _ in above})
     top = context_tree.Top(np.array(at), *[np.array([above[a, c] for a in at]) for c in range(3)])
     logs = {k: v for keys, chances in parts for k, v in zip(keys.tolist(), top.log10(keys, chances))}
-    return {w: sum(logs[k] for keys, _ in context_tree.windows([w]) for k in keys.tolist()) for w in words}
+    return {t: sum(logs[k] for keys, _ in context_tree.windows([t]) for k in keys.tolist()) for t in texts}
 
 
 def test_probabilities_of_a_context_add_up_to_one():
-    """All bytes that may follow "ab" at the start of a word: their windows share a context, whatever follows."""
+    """All bytes that may follow "ab" at the start of a text: their windows share a context, whatever follows."""
     train = Counter({b"abc": 3, b"abd": 1, b"xab": 2, context_tree.END: 2})
     (start, _), = context_tree.windows([b"ab?"])
     context = start[2] >> np.uint64(8) << np.uint64(8)
@@ -60,26 +60,26 @@ def test_probabilities_of_a_context_add_up_to_one():
     for byte in range(256):
         seen[int(context) | byte] += 0
     keys = np.array([k for k in seen if k >> 48 == int(context) >> 48], np.uint64)
-    chances, (number, zeros, ones, weighted) = context_tree.subtree(keys, np.array([seen[k] for k in keys.tolist()]))
-    top = context_tree.Top(256 * ord("b") + number, zeros, ones, weighted)
+    chances, roots = context_tree.subtrees(keys, np.array([seen[k] for k in keys.tolist()]))
+    top = context_tree.Top(*roots)
     logs = top.log10(keys, chances)
     assert (10.0 ** logs[keys >> np.uint64(8) == context >> np.uint64(8)]).sum() == pytest.approx(1)
 
 
 def test_scores_match_a_tree_built_node_by_node():
     """The same mixture, written as a recursion over contexts."""
-    train = Counter({b"banana": 3, b"bandana": 1, b"a": 2, b"band": 1, context_tree.END: 2})
-    words = [b"banan", b"band", b"zebra", context_tree.END]
+    train = Counter({b"a banana \xff": 3, b"a bandana band \xff": 1, b"a \xff": 2, b"band \xff": 1, b"\xff": 2})
+    texts = [b"a banan band \xff", b"band a \xff", b"banana a \xff", b"zebra \xff", b"\xff"]
 
-    def steps(word):
-        data = context_tree.START * 7 + word + (b"" if word == context_tree.END else b" ")
+    def steps(text):
+        data = context_tree.START * 7 + text
         for i in range(7, len(data)):
             for bit in range(8):
                 yield data[i - 7:i][::-1], (bit, data[i] >> (8 - bit)), data[i] >> (7 - bit) & 1
 
     seen, longer = Counter(), {}
-    for word, n in train.items():
-        for context, node, bit in steps(word):
+    for text, n in train.items():
+        for context, node, bit in steps(text):
             for depth in range(8):
                 seen[context[:depth], node, bit] += n
                 longer.setdefault((context[:depth], node), set()).add(context[:depth + 1])
@@ -95,24 +95,27 @@ def test_scores_match_a_tree_built_node_by_node():
     def chance(context, node, bit, depth=0):
         here = context[:depth]
         own = (seen[here, node, bit] + .5) / (seen[here, node, 0] + seen[here, node, 1] + 1)
-        if depth == 7 or (context[:depth + 1], node) not in longer:
+        if depth == 7 or not (seen[here, node, 0] or seen[here, node, 1]):
             return own
         share = weighted(here, node)[1]
         return share * own + (1 - share) * chance(context, node, bit, depth + 1)
 
-    found = tree_of(train, words)
-    for word in words:
-        assert found[word] == pytest.approx(sum(math.log10(chance(*step)) for step in steps(word))), word
+    found = tree_of(train, texts)
+    for text in texts:
+        assert found[text] == pytest.approx(sum(math.log10(chance(*step)) for step in steps(text))), text
 
 
-def test_scores_are_those_of_the_words(spark, folder, corpus_rows, monkeypatch):
-    """Each text's score sums its words', whether they are looked up or joined."""
+def test_scores_are_those_of_whole_texts(spark, folder, corpus_rows, monkeypatch):
+    """Each text's score is the tree's, whether its windows are looked up or joined."""
     held = lambda d: d is not None and zlib.crc32(str(d).encode()) % 7 == 2
-    texts = [(d, [*(t or "").encode().lower().split(), context_tree.END]) for d, t, *_ in corpus_rows]
-    logs = tree_of(Counter(w for d, words in texts if not held(d) for w in words), list({w for _, ws in texts for w in ws}))
-    expected = sorted((str(d), sum(logs[w] for w in words)) for d, words in texts)
-    for frequent in (100, 65_536):
+    texts = [(d, b" ".join([*(t or "").encode().lower().split(), context_tree.END])) for d, t, *_ in corpus_rows]
+    logs = tree_of(Counter(t for d, t in texts if not held(d)), list({t for _, t in texts}))
+    expected = sorted((str(d), logs[t]) for d, t in texts)
+    for frequent, windows, at_once in ((100, 1000, 5000), (65_536, 1 << 23, 1 << 23)):
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+        monkeypatch.setattr(language_model, "FREQUENT_WINDOWS", windows)
+        monkeypatch.setattr(language_model, "WINDOWS_AT_ONCE", at_once)
+        monkeypatch.setattr(language_model, "GROUP_BYTES", 10 * at_once)
         rows = score_documents(spark, folder).collect()
         found = sorted((str(r.doc_id), r.score) for r in rows)
         assert [d for d, _ in found] == [d for d, _ in expected]
@@ -120,6 +123,24 @@ def test_scores_are_those_of_the_words(spark, folder, corpus_rows, monkeypatch):
         assert all(r.bits_per_byte > 0 for r in rows)
 
 
+def test_order_of_words_counts(spark):
+    """The same words score higher in the order that the training texts have."""
+    rows = [(n, "one two three four", False) for n in range(20)]
+    rows += [(20, "one two three four", True), (21, "four two one three", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r for r in language_model.score_texts(docs, docs.held_out).collect()}
+    assert scores[20].base_score == pytest.approx(scores[21].base_score)
+    assert scores[20].score > scores[21].score + 1
+
+
+def test_lookup_finds_all_keys_and_no_others():
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64))
+    lookup = language_model.Lookup(keys[::2], np.arange(len(keys[::2]), dtype=np.float32))
+    found = lookup.find(keys)
+    assert found[::2].tolist() == list(range(len(keys[::2])))
+    assert np.isnan(found[1::2]).all()
+
+
 def test_windows_are_the_same_in_runs(monkeypatch):
     words = [b"short", b"along" * 100, b"x", context_tree.END]
     (keys, owner), = context_tree.windows(words)
