@@ -27,9 +27,9 @@ FREQUENT_WORDS = 65_536
 FREQUENT_WINDOWS = 1 << 23
 #: Distinct words, and windows, that a task counts before it passes them on.
 WORDS_AT_ONCE = 400_000
-WINDOWS_AT_ONCE = 1 << 23
+WINDOWS_AT_ONCE = 1 << 22
 #: Bytes of text whose windows are merged in one group.
-GROUP_BYTES = 1 << 26
+GROUP_BYTES = 1 << 24
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _merged(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys)
     keys = keys[order]
     first = _firsts(keys)
-    return [keys[first], *[np.add.reduceat(c[order], first) if len(keys) else c for c in counts]]
+    return [keys[first], *[np.add.reduceat(c[order], first, dtype=np.int64) if len(keys) else c for c in counts]]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -125,25 +125,28 @@ def count_windows(texts: DataFrame, groups: int) -> DataFrame:
                     parts.clear()
                     keys.sort()
                     first = _firsts(keys)
-                    n = np.diff(first, append=len(keys))
+                    n = np.diff(first, append=len(keys)).astype(np.int32)
                     found.append((keys[first], n * (not held_out), n))
 
         def counted():
-            columns = _merged(*[np.concatenate(c) for c in zip(*found)])
+            columns = [np.concatenate(c) for c in zip(*found)]
             found.clear()
+            columns = _merged(*columns)
             group = (columns[0] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
             order = np.argsort(group, kind="stable")
             return packed_rows(group[order], *[c[order] for c in columns], "part").to_batches()
 
         for batch in batches:
-            held_out = np.array(batch.column("held_out").to_pylist(), bool)
-            for keys, owner in context_tree.windows([coded(text.as_py()) for text in batch.column("_text")]):
-                for held in (True, False):
-                    waiting[held].append(keys[held_out[owner] == held])
-                if sum(map(len, waiting[True])) + sum(map(len, waiting[False])) > WINDOWS_AT_ONCE:
-                    settle()
-                    if sum(len(k) for k, *_ in found) > WINDOWS_AT_ONCE:
-                        yield from counted()
+            texts_of = {True: [], False: []}
+            for text, held_out in zip(batch.column("_text"), batch.column("held_out").to_pylist()):
+                texts_of[held_out].append(coded(text.as_py()))
+            for held_out, whole in texts_of.items():
+                for keys, _ in context_tree.windows(whole):
+                    waiting[held_out].append(keys)
+                    if sum(map(len, waiting[True])) + sum(map(len, waiting[False])) > WINDOWS_AT_ONCE:
+                        settle()
+                        if sum(len(k) for k, *_ in found) > WINDOWS_AT_ONCE:
+                            yield from counted()
         settle()
         if found:
             yield from counted()
