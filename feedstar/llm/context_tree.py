@@ -15,6 +15,8 @@ What lies above, at most 257 contexts, is mixed in by ``Top``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 DEPTH = 7
@@ -27,7 +29,7 @@ BYTES_AT_ONCE = 1 << 17
 HALF = np.log(0.5)
 
 
-def windows(texts: list[bytes]):
+def windows(texts: Iterable[bytes]):
     """Yield the windows of all bytes of ``texts`` in runs, and for each the number of its text."""
     pieces, owners, length = [], [], 0
     for n, text in enumerate(texts):

@@ -80,7 +80,7 @@ def _merged(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
 
 def _packed(values: np.ndarray) -> bytes:
     """Sorted or small numbers, compressed byte by byte: the high bytes hardly change."""
-    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(packed: bytes, length: int, kind: type) -> np.ndarray:
@@ -137,10 +137,9 @@ def count_windows(texts: DataFrame, groups: int) -> DataFrame:
             return packed_rows(group[order], *[c[order] for c in columns], "part").to_batches()
 
         for batch in batches:
-            texts_of = {True: [], False: []}
-            for text, held_out in zip(batch.column("_text"), batch.column("held_out").to_pylist()):
-                texts_of[held_out].append(coded(text.as_py()))
-            for held_out, whole in texts_of.items():
+            held = batch.column("held_out").to_pylist()
+            for held_out in waiting:
+                whole = (coded(text.as_py()) for text, h in zip(batch.column("_text"), held) if h == held_out)
                 for keys, _ in context_tree.windows(whole):
                     waiting[held_out].append(keys)
                     if sum(map(len, waiting[True])) + sum(map(len, waiting[False])) > WINDOWS_AT_ONCE:
